@@ -1,17 +1,579 @@
-"""Entry points: each job takes a session and the folder of landed inputs.
+"""Jobs: each takes a session and the folder of landed inputs and returns a DataFrame.
 
-These are what a scheduler or notebook calls. Each builds the warehouse's plans over
-the landed tables and returns the job's result as a DataFrame.
+These are what a scheduler or notebook calls. A job builds the warehouse's plans over
+the landed tables (price_feed, company_profiles, vendor_profiles, profile_amendments,
+load_runs, quote_grid); jobs that store tables write them to a new warehouse folder
+under the session's warehouse directory unless ``warehouse_dir`` is given.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockyard import schemas
+from stockyard.operators import dashboard as B
+from stockyard.operators import dimensions as D
+from stockyard.operators import facts as FX
+from stockyard.operators import maintenance as MT
+from stockyard.operators import prepare as P
+from stockyard.operators import quality as Q
 from stockyard.operators import reports as R
-from stockyard.plans.warehouse import Warehouse
+from stockyard.operators import scd
+from stockyard.operators import summaries as S
+from stockyard.plans import load as L
+from stockyard.plans.warehouse import AS_OF, Warehouse
+from stockyard.session import fresh_run_root
+from stockyard.sources.staging_files import read_csv, write_csv, write_json_records
+from stockyard.sources.tables import TableStore
+
+# ---------------------------------------------------------------- staging
+
+
+def stage_price_feed(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Coerce the landed feed, derive daily measures and store the staged table sorted by symbol and day."""
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    staged = store.publish("staged_prices", w.staged, sort_within=["symbol", "trade_date"])
+    return staged.select(*P.STAGED_PRICE_COLUMNS)
+
+
+def stage_company_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned profile rows: trimmed text, defaults, numbers, tier and country code."""
+    return Warehouse(spark, root).clean_profiles
+
+
+def price_feed_profile(spark: SparkSession, root: str, target_rows: int = 100_000) -> DataFrame:
+    return P.price_feed_profile(Warehouse(spark, root).staged, target_rows)
+
+
+def sector_company_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.sector_company_counts(Warehouse(spark, root).landed.company_profiles())
+
+
+def unpivot_quote_grid(spark: SparkSession, root: str) -> DataFrame:
+    from stockyard.sources.raw import quote_grid_tickers
+
+    grid = Warehouse(spark, root).landed.quote_grid()
+    return P.unpivot_quote_grid(grid, quote_grid_tickers(grid.columns))
+
+
+def stage_watchlist_download(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Unpivot the vendor download, derive measures, write one headered CSV and read it back."""
+    long = unpivot_quote_grid(spark, root)
+    staged = P.derive_staged_measures(long)
+    path = fresh_run_root(spark, warehouse_dir) + "/staged_prices_csv"
+    write_csv(staged, path, sort_by=["symbol", "date"])
+    return read_csv(spark, path, schemas.STAGED_PRICE_CSV)
+
+
+def project_vendor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return P.project_vendor_profiles(Warehouse(spark, root).landed.vendor_profiles())
+
+
+def staged_profile_round_trip(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the profiles as one headered CSV in profile_id order and read them back."""
+    profiles = Warehouse(spark, root).landed.company_profiles()
+    path = fresh_run_root(spark, warehouse_dir) + "/staged_profiles_csv"
+    write_csv(profiles, path, sort_by=["profile_id"])
+    return read_csv(spark, path, schemas.COMPANY_PROFILES)
+
+
+# ---------------------------------------------------------------- dimensions and history
+
+
+def sector_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).sectors.select("sector_name", "industry_group")
+
+
+def exchange_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).exchanges.select("exchange_code", "exchange_name", "country", "timezone", "currency")
+
+
+def country_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).countries
+
+
+def company_history(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """All company versions; keyed and published only after the whole history is built."""
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    published = store.publish("company", L.keyed_history(w.history))
+    return published.select(*scd.HISTORY_COLUMNS)
+
+
+def load_dimensions(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every dimension from the profile feeds as one unit and report row counts."""
+    w = Warehouse(spark, root)
+    return L.load_dimensions(TableStore(spark, fresh_run_root(spark, warehouse_dir)), w)
+
+
+def company_change_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Newest feed against the history of the earlier feeds: new, changed or unchanged."""
+    w = Warehouse(spark, root)
+    clean = w.clean_profiles
+    newest = clean.agg(F.max("feed_date").alias("_newest"))
+    tagged = clean.crossJoin(newest)
+    earlier = tagged.filter(F.col("feed_date") < F.col("_newest")).drop("_newest")
+    latest = scd.latest_rows_per_feed(tagged.filter(F.col("feed_date") == F.col("_newest")).drop("_newest"))
+    history = scd.build_history(earlier)
+    return scd.scd2_classify(history, latest).select("symbol", "status", "changed_columns")
+
+
+def apply_profile_amendments(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    history, _skipped = scd.apply_amendments(w.history, w.landed.profile_amendments())
+    return history.select(
+        "symbol", "version", "effective_from", "effective_to", "is_current", "company_name", "sector", "industry",
+        "market_cap", "market_cap_tier",
+    )
+
+
+def current_companies(
+    spark: SparkSession, root: str, symbols: list[str] | None = None, current_only: bool = True
+) -> DataFrame:
+    w = Warehouse(spark, root)
+    return scd.current_versions(w.history, symbols, current_only).select(
+        "symbol", "version", "company_name", "sector", "industry", "market_cap_tier", "effective_from",
+        "effective_to", "is_current",
+    )
+
+
+# ---------------------------------------------------------------- facts
+
+
+def load_price_facts(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Resolve, validate and publish the fact table by year; returns the published facts."""
+    w = Warehouse(spark, root)
+    facts, _rejected = L.load_facts(TableStore(spark, fresh_run_root(spark, warehouse_dir)), w)
+    return facts.select(*FX.FACT_COLUMNS)
+
+
+def rejected_prices(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).rejected
+
+
+def fact_load_report(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return FX.load_report(w.facts, w.rejected)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return FX.constraint_violations(w.history, w.facts)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def total_return_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.total_return_leaders(w.facts, w.history, top)
 
 
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
+    return R.sector_performance(Warehouse(spark, root).facts)
+
+
+def monthly_sector_volume(spark: SparkSession, root: str, from_year: int = 2023) -> DataFrame:
+    return R.monthly_sector_volume(Warehouse(spark, root).facts, from_year)
+
+
+def most_volatile_stocks(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.most_volatile_stocks(w.facts, w.history, top)
+
+
+def sector_yoy(spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
+    return R.sector_yoy(Warehouse(spark, root).facts, first_year, last_year)
+
+
+def top_volume_days(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.top_volume_days(w.facts, w.history, top)
+
+
+def tier_risk_return(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.tier_risk_return(w.facts, w.cap_tiers)
+
+
+def quarterly_summary(spark: SparkSession, root: str, from_year: int = 2024) -> DataFrame:
+    return R.quarterly_summary(Warehouse(spark, root).facts, from_year)
+
+
+def moving_averages(
+    spark: SparkSession, root: str, sector: str = "Technology", symbols: list[str] | None = None, from_year: int = 2024
+) -> DataFrame:
+    return R.moving_averages(Warehouse(spark, root).facts, sector, symbols, from_year)
+
+
+def country_exchange_mix(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.country_exchange_mix(w.facts, w.countries)
+
+
+def sector_year_rollup(spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
+    return R.sector_year_rollup(Warehouse(spark, root).facts, first_year, last_year)
+
+
+def sector_year_region_cube(spark: SparkSession, root: str, first_year: int = 2023, last_year: int = 2026) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.sector_year_region_cube(w.facts, w.countries, first_year, last_year)
+
+
+def business_insights_report(spark: SparkSession, root: str) -> DataFrame:
+    """The five findings: return leaders, sector performance, monthly volume, tier risk and YoY.
+
+    One row per finding row: the question, its position in that finding's order, and the
+    row as JSON.
+    """
+    w = Warehouse(spark, root)
+    parts = {
+        "total_return_leaders": (R.total_return_leaders(w.facts, w.history),
+                                 [F.desc_nulls_last("total_return_pct"), F.col("symbol")]),
+        "sector_performance": (R.sector_performance(w.facts),
+                               [F.desc_nulls_last("avg_daily_return_pct"), F.col("sector")]),
+        "monthly_sector_volume": (R.monthly_sector_volume(w.facts),
+                                  [F.col("year"), F.col("month"), F.desc("total_volume_millions"), F.col("sector")]),
+        "tier_risk_return": (R.tier_risk_return(w.facts, w.cap_tiers),
+                             [F.desc_nulls_first("min_cap_billion"), F.col("market_cap_tier")]),
+        "sector_yoy": (R.sector_yoy(w.facts), [F.col("sector"), F.col("year")]),
+    }
+    return _numbered_json(parts, "question")
+
+
+def _numbered_json(parts: dict, label: str) -> DataFrame:
+    from pyspark.sql import Window
+
+    out = None
+    for name, (df, order) in parts.items():
+        w = Window.partitionBy(label).orderBy(*order)
+        rows = df.withColumn(label, F.lit(name)).select(
+            label, F.row_number().over(w).alias("position"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+# ---------------------------------------------------------------- stored summaries
+
+
+def _stored(spark, name: str, df: DataFrame, parts, warehouse_dir) -> DataFrame:
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    return store.publish(name, df, partition_by=parts).select(*df.columns)
+
+
+def mv_sector_performance_daily(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return _stored(spark, "mv_sector_performance_daily", S.sector_performance_daily(w.facts), ["year"], warehouse_dir)
+
+
+def mv_stock_monthly_summary(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return _stored(spark, "mv_stock_monthly_summary", S.stock_monthly_summary(w.facts, w.history), ["year"],
+                   warehouse_dir)
+
+
+def mv_market_cap_tier_quarterly(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return _stored(spark, "mv_market_cap_tier_quarterly", S.market_cap_tier_quarterly(w.facts, w.cap_tiers), None,
+                   warehouse_dir)
+
+
+def refresh_summaries(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    return L.refresh_summaries(store, w.facts, w.history, w.cap_tiers)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    w = Warehouse(spark, root)
+    return B.kpis(w.facts, w.history, as_of)
+
+
+def dashboard_price_trend(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return B.price_trend(Warehouse(spark, root).facts, as_of)
+
+
+def dashboard_top_stocks(spark: SparkSession, root: str) -> DataFrame:
+    return B.top_stocks(Warehouse(spark, root).facts)
+
+
+def dashboard_sector_risk_return(spark: SparkSession, root: str) -> DataFrame:
+    return B.sector_risk_return(Warehouse(spark, root).facts)
+
+
+def dashboard_top_volume_stocks(spark: SparkSession, root: str) -> DataFrame:
+    return B.top_volume_stocks(Warehouse(spark, root).facts)
+
+
+def dashboard_price_trend_filtered(
+    spark: SparkSession, root: str, start_year: str | None = "2021", end_year: str | None = "2026",
+    sector: str | None = None,
+) -> DataFrame:
+    return B.price_trend_filtered(Warehouse(spark, root).facts, start_year, end_year, sector)
+
+
+def dashboard_exchange_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return B.exchange_breakdown(w.facts, w.exchanges)
+
+
+def dashboard_cap_tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return B.cap_tier_breakdown(Warehouse(spark, root).facts)
+
+
+def dashboard_sector_list(spark: SparkSession, root: str) -> DataFrame:
+    return B.sector_list(Warehouse(spark, root).sectors)
+
+
+def dashboard_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return B.quality_summary(Warehouse(spark, root).facts)
+
+
+def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    return B.run_log_summary(Warehouse(spark, root).landed.load_runs())
+
+
+def insight_top_stocks(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return B.insight_top_stocks(w.facts, w.history, start_year, end_year, sector)
+
+
+def insight_sector_ranking(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+    return B.insight_sector_ranking(Warehouse(spark, root).facts, start_year, end_year, sector)
+
+
+def insight_tier_sharpe(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+    return B.insight_tier_sharpe(Warehouse(spark, root).facts, start_year, end_year, sector)
+
+
+def insight_year_trend(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+    return B.insight_year_trend(Warehouse(spark, root).facts, start_year, end_year, sector)
+
+
+def dashboard_insights_request(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+    """One insights request: the four panels under the same filters, one row per panel row."""
+    w = Warehouse(spark, root)
+    f = w.facts
+    parts = {
+        "top_stocks": (B.insight_top_stocks(f, w.history, start_year, end_year, sector),
+                       [F.desc_nulls_last("total_return"), F.col("symbol")]),
+        "sector_ranking": (B.insight_sector_ranking(f, start_year, end_year, sector),
+                           [F.desc_nulls_last("avg_return"), F.col("sector")]),
+        "tier_sharpe": (B.insight_tier_sharpe(f, start_year, end_year, sector),
+                        [F.desc_nulls_last("sharpe_proxy"), F.col("market_cap_tier")]),
+        "year_trend": (B.insight_year_trend(f, start_year, end_year, sector), [F.col("year"), F.col("sector")]),
+    }
+    return _numbered_json(parts, "panel")
+
+
+def export_dashboard_charts(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Chart series as label and value arrays, written as JSON objects."""
+    series = B.chart_series(Warehouse(spark, root).facts, as_of)
+    path = fresh_run_root(spark, warehouse_dir) + "/dashboard_charts"
+    write_json_records(series, path)
+    return spark.read.schema("chart string, labels array<string>, data array<double>").json(path)
+
+
+def dashboard_refresh(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compute every dashboard dataset and publish them together as JSON; one row per dataset."""
+    w = Warehouse(spark, root)
+    f = w.facts
+    datasets = {
+        "kpis": B.kpis(f, w.history, as_of),
+        "price_trend": B.price_trend(f, as_of),
+        "top_stocks": B.top_stocks(f),
+        "sector_risk_return": B.sector_risk_return(f),
+        "top_volume_stocks": B.top_volume_stocks(f),
+        "price_trend_filtered": B.price_trend_filtered(f),
+        "exchange_breakdown": B.exchange_breakdown(f, w.exchanges),
+        "cap_tier_breakdown": B.cap_tier_breakdown(f),
+        "sector_list": B.sector_list(w.sectors),
+        "quality_summary": B.quality_summary(f),
+        "run_log_summary": B.run_log_summary(w.landed.load_runs()),
+        "insight_top_stocks": B.insight_top_stocks(f, w.history),
+        "insight_sector_ranking": B.insight_sector_ranking(f),
+        "insight_tier_sharpe": B.insight_tier_sharpe(f),
+        "insight_year_trend": B.insight_year_trend(f),
+        "charts": B.chart_series(f, as_of),
+    }
+    base = fresh_run_root(spark, warehouse_dir) + "/dashboard"
+    import uuid
+
+    version = f"{base}/v-{uuid.uuid4().hex[:8]}"
+    counts = []
+    for name, df in datasets.items():
+        write_json_records(df.coalesce(1), f"{version}/{name}")
+        counts.append((name, spark.read.json(f"{version}/{name}").count()))
+    # The version becomes visible to the page only once every dataset is written.
+    spark.createDataFrame([(version,)], "current string").coalesce(1).write.mode("append").json(f"{base}/_current")
+    return spark.createDataFrame(counts, "dataset string, row_count long")
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _checks(spark, root):
+    w = Warehouse(spark, root)
+    return w, w.facts
+
+
+def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    w, f = _checks(spark, root)
+    return Q.check_row_counts({
+        "calendar": w.calendar, "sector": w.sectors, "exchange": w.exchanges, "country": w.countries,
+        "cap_tier": w.cap_tiers, "company": w.history, "fact": f,
+    })
+
+
+def check_fact_volume(spark: SparkSession, root: str, min_rows: int = 100_000) -> DataFrame:
+    return Q.check_fact_volume(_checks(spark, root)[1], min_rows)
+
+
+def check_orphans(spark: SparkSession, root: str) -> DataFrame:
+    w, f = _checks(spark, root)
+    return Q.check_orphans(f, w.calendar, w.history, w.sectors, w.countries)
+
+
+def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_duplicates(_checks(spark, root)[1])
+
+
+def check_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_nulls(_checks(spark, root)[1])
+
+
+def check_price_rules(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_price_rules(_checks(spark, root)[1])
+
+
+def check_date_coverage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Q.check_date_coverage(_checks(spark, root)[1], as_of)
+
+
+def check_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_scd2(Warehouse(spark, root).history)
+
+
+def check_symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
+    w, f = _checks(spark, root)
+    return Q.check_symbol_coverage(f, w.history)
+
+
+def check_dimension_completeness(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return Q.check_dimension_completeness(w.history, w.exchanges, w.cap_tiers)
+
+
+def verify_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    w = Warehouse(spark, root)
+    return L.run_checks(w, w.facts, as_of)
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def find_duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
+    return MT.find_duplicates(Warehouse(spark, root).facts)
+
+
+DEDUP_COLUMNS = ["price_key", "record_id", "symbol", "trade_date", "open", "high", "low", "close", "volume",
+                 "daily_return_pct"]
+
+
+def remove_duplicate_facts(
+    spark: SparkSession, root: str, dry_run: bool = True, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Facts left after keeping the earliest delivered row per stock-day; rewrites only when not a dry run."""
+    kept = MT.keep_earliest(Warehouse(spark, root).facts)
+    if dry_run:
+        return kept.select(*DEDUP_COLUMNS)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    return store.publish("fact", kept, partition_by=["year"]).select(*DEDUP_COLUMNS)
+
+
+def retention_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5) -> DataFrame:
+    return MT.retention_preview(Warehouse(spark, root).facts, as_of, retain_years)
+
+
+def apply_retention(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the facts, then rewrite them without expired rows; returns the kept facts."""
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    facts = store.publish("fact", w.facts, partition_by=["year"])
+    kept, _deleted = L.apply_retention(store, facts, as_of, retain_years)
+    return kept.select("price_key", "symbol", "trade_date", "close", "volume")
+
+
+def fact_range(spark: SparkSession, root: str) -> DataFrame:
+    return MT.fact_range(Warehouse(spark, root).facts)
+
+
+def optimize_fact_table(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the facts, rewrite them clustered and compacted, and refresh their statistics."""
+    from stockyard.plans.maintenance import optimize_facts
+
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    store.publish("fact", w.facts, partition_by=["year"])
+    out = optimize_facts(store)
+    return out.select("price_key", "symbol", "trade_date", "close", "volume")
+
+
+def storage_report(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load a warehouse, then report rows, files and bytes per stored table."""
+    from stockyard.plans.maintenance import storage_report as report
+
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    L.load_dimensions(store, w)
+    facts, _ = L.load_facts(store, w)
+    store.publish("load_runs", w.landed.load_runs())
+    L.refresh_summaries(store, facts, store.read("company"), w.cap_tiers)
+    return report(store)
+
+
+def run_maintenance(
+    spark: SparkSession, root: str, clean: bool = False, retain_years: int = 5, as_of: dt.date = AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    from stockyard.plans.maintenance import run_maintenance as run
+
+    w = Warehouse(spark, root)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    L.load_dimensions(store, w)
+    L.load_facts(store, w)
+    store.publish("load_runs", w.landed.load_runs())
+    return run(store, w, clean=clean, retain_years=retain_years, as_of=as_of)
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def warehouse_daily_load(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    return L.daily_load(spark, root, fresh_run_root(spark, warehouse_dir), as_of)
+
+
+def load_log_and_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 5, 5),
+                         retain_years: int = 5, warehouse_dir: str | None = None) -> DataFrame:
+    """Load facts, log the run and, on every fourth run, apply retention and compact."""
+    from stockyard.plans.maintenance import load_and_log
+
     w = Warehouse(spark, root)
-    return R.sector_performance(w.facts)
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    return load_and_log(store, w, as_of, retain_years)
