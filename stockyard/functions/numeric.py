@@ -102,3 +102,46 @@ def scaled_round(c: Column | str, divisor: int, places: int) -> Column:
     """An exact decimal value divided by a power of ten, rounded half away from zero, as double."""
     col = col_of(c).cast(WIDE_SUM)
     return F.round(col / F.lit(divisor).cast(DecimalType(19, 0)), places).cast("double")
+
+
+def exact_sd_parts(c: Column | str, scale: int, prefix: str) -> list[Column]:
+    """Partial aggregates for an exactly rounded sample deviation: count, sum and sum of squares.
+
+    Values are taken as integers in units of their last digit; the sums are exact decimals
+    and become NULL instead of overflowing.
+    """
+    col = col_of(c)
+    u = (col * F.lit(10 ** scale)).cast(DecimalType(38, 0))
+    return [
+        F.count(col).alias(f"{prefix}_n"),
+        F.try_sum(u).alias(f"{prefix}_s"),
+        F.try_sum(F.try_multiply(u, u)).alias(f"{prefix}_q"),
+        F.stddev_samp(col.cast("double")).alias(f"{prefix}_sd"),
+    ]
+
+
+def exact_sd_final(prefix: str, scale: int, places: int) -> Column:
+    """Sample deviation rounded half away from zero, decided with integers.
+
+    With n values, sum S and sum of squares Q (in units), the variance is
+    A / B with A = nQ - S^2 and B = n(n-1); the rounded deviation r satisfies
+    (2r-1)^2 B <= 4A < (2r+1)^2 B, which fixes the double estimate where it lands on
+    the wrong side of a tie. Falls back to the double when the sums overflow.
+    """
+    n, s, q, sd = (f"`{prefix}_{x}`" for x in ("n", "s", "q", "sd"))
+    shift = 10 ** (2 * (scale - places))
+    a = f"try_subtract(try_multiply(CAST({n} AS DECIMAL(38,0)), {q}), try_multiply({s}, {s}))"
+    b = f"(CAST({n} AS DECIMAL(38,0)) * ({n} - 1) * {shift})"
+    r0 = f"CAST(round(sqrt(CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE))) AS DECIMAL(38,0))"
+    lo = f"try_multiply(try_multiply(2 * {r0} - 1, 2 * {r0} - 1), {b})"
+    hi = f"try_multiply(try_multiply(2 * {r0} + 1, 2 * {r0} + 1), {b})"
+    four_a = f"try_multiply(4, {a})"
+    exact = (
+        f"CASE WHEN {r0} > 0 AND {four_a} < {lo} THEN {r0} - 1"
+        f" WHEN {four_a} >= {hi} THEN {r0} + 1 ELSE {r0} END"
+    )
+    checked = f"CASE WHEN {a} IS NULL OR {lo} IS NULL OR {hi} IS NULL OR {four_a} IS NULL THEN NULL ELSE {exact} END"
+    return F.expr(
+        f"CASE WHEN {n} < 2 THEN NULL ELSE coalesce(CAST({checked} AS DOUBLE) / {10 ** places},"
+        f" round({sd}, {places})) END"
+    )

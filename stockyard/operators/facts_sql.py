@@ -43,8 +43,30 @@ def pct_r(part: str, whole: str, places: int) -> str:
     return f"(CASE WHEN ({whole}) = 0 THEN NULL ELSE CAST({hdiv(f'({part}) * {100 * 10 ** places}', whole)} AS DOUBLE) / {10 ** places} END)"
 
 
-def sd_r(col: str, places: int) -> str:
-    return f"round(stddev_samp(CAST({col} AS DOUBLE)), {places})"
+def dbl_r(expr: str, places: int) -> str:
+    """SQL: a double rounded half away from zero on its shortest decimal form."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,17)), {places}) AS DOUBLE)"
+
+
+def sd_r(col: str, places: int, scale: int = 4) -> str:
+    """SQL aggregate: sample deviation rounded half away from zero, decided with integers."""
+    u = units(col, scale)
+    n = f"CAST(count({col}) AS HUGEINT)"
+    a = f"({n} * sum({u} * {u}) - sum({u}) * sum({u}))"
+    b = f"({n} * ({n} - 1) * {10 ** (2 * (scale - places))})"
+    r0 = f"CAST(round(sqrt(CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE))) AS HUGEINT)"
+    r = (
+        f"CASE WHEN {r0} > 0 AND 4 * {a} < (2 * {r0} - 1) * (2 * {r0} - 1) * {b} THEN {r0} - 1"
+        f" WHEN 4 * {a} >= (2 * {r0} + 1) * (2 * {r0} + 1) * {b} THEN {r0} + 1 ELSE {r0} END"
+    )
+    return f"(CASE WHEN count({col}) < 2 THEN NULL ELSE CAST({r} AS DOUBLE) / {10 ** places} END)"
+
+
+def sharpe_r(col: str, places: int) -> str:
+    """SQL aggregate: unrounded mean over sample deviation, NULL when the deviation is NULL or 0."""
+    sd = f"stddev_samp(CAST({col} AS DOUBLE))"
+    ratio = f"(CAST(sum({units(col)}) AS DOUBLE) / 10000 / count({col})) / {sd}"
+    return f"CASE WHEN {sd} IS NULL OR {sd} = 0 THEN NULL ELSE {dbl_r(ratio, places)} END"
 
 
 def dec_r(col: str, places: int) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import (
+    exact_sd_final,
+    exact_sd_parts,
     exact_sum,
     round_to_double,
     rounded_quotient,
@@ -50,9 +52,9 @@ def mean(name: str, col: str | Column, places: int, divisor: int = 1, scale: int
 
 
 def sd(name: str, col: str, places: int) -> Measure:
-    """Sample standard deviation; NULL for fewer than two values."""
-    p = f"_{name}_sd"
-    return Measure(name, [F.stddev_samp(F.col(col).cast("double")).alias(p)], round_to_double(p, places).alias(name))
+    """Sample standard deviation, exactly rounded; NULL for fewer than two values."""
+    p = f"_{name}"
+    return Measure(name, exact_sd_parts(col, SCALE[col], p), exact_sd_final(p, SCALE[col], places).alias(name))
 
 
 def maximum(name: str, col: str, places: int) -> Measure:

@@ -10,6 +10,7 @@ from stockyard.operators.facts_sql import (
     mean_r,
     pct_r,
     sd_r,
+    sharpe_r,
     total_r,
     units,
 )
@@ -94,19 +95,13 @@ bounds(market_cap_tier, min_cap) AS (VALUES ('Mega-cap', 200000000000), ('Large-
   ('Mid-cap', 2000000000), ('Small-cap', 300000000), ('Micro-cap', 0), ('Unknown', NULL))"""
 
 
-def _sharpe(col: str, places: int) -> str:
-    sd = f"stddev_samp(CAST({col} AS DOUBLE))"
-    return (
-        f"CASE WHEN {sd} IS NULL OR {sd} = 0 THEN NULL ELSE "
-        f"round((CAST(sum({units(col)}) AS DOUBLE) / 10000 / count({col})) / {sd}, {places}) END"
-    )
 
 
 TIER_RISK_RETURN_SQL = WAREHOUSE_CTE + "," + _TIER_BOUNDS + f"""
 SELECT f.market_cap_tier, CAST(any_value(b.min_cap) AS DOUBLE) / 1e9 AS min_cap_billion,
        count(DISTINCT symbol) AS num_stocks, count(*) AS trading_day_records,
        {mean_r('daily_return_pct', 4)} AS avg_daily_return_pct, {sd_r('daily_return_pct', 4)} AS risk_stddev,
-       {_sharpe('daily_return_pct', 4)} AS sharpe_ratio_proxy,
+       {sharpe_r('daily_return_pct', 4)} AS sharpe_ratio_proxy,
        {mean_r('volume', 2, scale=0, divisor=10**6)} AS avg_volume_millions,
        {mean_r('high_low_spread', 2)} AS avg_price_spread
 FROM facts f LEFT JOIN bounds b ON f.market_cap_tier = b.market_cap_tier
