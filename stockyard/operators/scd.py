@@ -21,6 +21,18 @@ OPEN_END = dt.date(9999, 12, 31)
 
 HISTORY_COLUMNS = ["symbol", "version", "effective_from", "effective_to", "is_current", *TRACKED, *UNTRACKED]
 
+HISTORY_SCHEMA = (
+    "symbol string, version short, effective_from date, effective_to date, is_current boolean, "
+    "company_name string, sector string, industry string, market_cap_tier string, exchange string, "
+    "country string, country_code string, currency string, market_cap long, employees long, website string, "
+    "description string"
+)
+
+
+def empty_history(spark) -> DataFrame:
+    """A history with no companies yet."""
+    return spark.createDataFrame([], HISTORY_SCHEMA)
+
 
 def latest_rows_per_feed(clean_profiles: DataFrame) -> DataFrame:
     """One row per (feed_date, symbol): the one with the highest profile_id."""
@@ -98,35 +110,47 @@ def scd2_merge(
     """Merge one feed (one row per symbol) into the history as of a day.
 
     New symbols open version 1, changed ones close their open version the day before and
-    open the next, unchanged and absent symbols keep their rows.
+    open the next, unchanged and absent symbols keep their rows. The open versions and
+    the feed meet in one outer join on symbol; closed versions pass through untouched.
     """
-    classified = scd2_classify(history, feed_rows)
-    changed = classified.filter(F.col("status") == "changed").select("symbol")
-    new_open = classified.filter(F.col("status").isin("new", "changed"))
-    cur_version = history.filter("is_current").select("symbol", F.col("version").alias("_cur_version"))
-    opened = new_open.join(cur_version, "symbol", "left").select(
+    cur = history.filter("is_current")
+    closed = history.filter(~F.col("is_current"))
+    feed = feed_rows.select("symbol", *[F.col(c).alias(f"_f_{c}") for c in TRACKED + UNTRACKED])
+    j = cur.join(feed, "symbol", "full")
+    has_cur = F.col("version").isNotNull()
+    has_feed = F.col("_f_company_name").isNotNull()
+    changed = has_cur & has_feed & _differs("", "_f_", TRACKED)
+    j = j.withColumn("_changed", changed).withColumn("_new", ~has_cur & has_feed)
+    kept_current = j.filter(has_cur).select(
         "symbol",
-        (F.coalesce(F.col("_cur_version"), F.lit(0)) + 1).cast("short").alias("version"),
-        F.when(F.col("_cur_version").isNull(), F.lit(first_effective_from)).otherwise(F.lit(as_of)).alias(
-            "effective_from"
+        "version",
+        "effective_from",
+        F.when(F.col("_changed"), F.lit(as_of - dt.timedelta(days=1))).otherwise(F.col("effective_to")).alias(
+            "effective_to"
         ),
-        F.lit(OPEN_END).alias("effective_to"),
-        F.lit(True).alias("is_current"),
+        F.when(F.col("_changed"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         *TRACKED,
         *UNTRACKED,
     )
-    flagged = history.join(changed.withColumn("_closing", F.lit(True)), "symbol", "left")
-    closing = F.col("is_current") & F.col("_closing").isNotNull()
-    kept = flagged.select(
+    opened = j.filter(F.col("_changed") | F.col("_new")).select(
         "symbol",
-        "version",
-        "effective_from",
-        F.when(closing, F.lit(as_of - dt.timedelta(days=1))).otherwise(F.col("effective_to")).alias("effective_to"),
-        F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-        *TRACKED,
-        *UNTRACKED,
+        (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("short").alias("version"),
+        F.when(F.col("_new"), F.lit(first_effective_from)).otherwise(F.lit(as_of)).alias("effective_from"),
+        F.lit(OPEN_END).alias("effective_to"),
+        F.lit(True).alias("is_current"),
+        *[F.col(f"_f_{c}").alias(c) for c in TRACKED + UNTRACKED],
     )
-    return kept.unionByName(opened.select(*kept.columns))
+    return closed.select(*HISTORY_COLUMNS).unionByName(kept_current).unionByName(opened)
+
+
+def apply_feeds(history: DataFrame, clean_profiles: DataFrame, feeds: list[dt.date]) -> DataFrame:
+    """Apply feeds one at a time in date order, cutting the lineage after each merge."""
+    from stockyard.session import cut_lineage
+
+    latest = latest_rows_per_feed(clean_profiles)
+    for feed in sorted(feeds):
+        history = cut_lineage(scd2_merge(history, latest.filter(F.col("feed_date") == F.lit(feed)), feed))
+    return history
 
 
 def latest_applied_date(history: DataFrame) -> DataFrame:
