@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing spaces and tabs; Spark's trim() removes spaces only.
-_EDGE_WHITESPACE = r"^[ \t]+|[ \t]+$"
+# Characters stripped from both ends of text; Spark's one-argument trim() removes spaces only.
+_EDGE_CHARS = " \t"
 
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing spaces and tabs, keeping inner text and case."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
+    return F.btrim(col, F.lit(_EDGE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

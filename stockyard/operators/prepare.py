@@ -23,14 +23,22 @@ STAGED_PRICE_COLUMNS = [
     "price_change", "daily_return_pct", "high_low_spread", "received_at",
 ]
 
-# Largest magnitude a daily return may have to fit decimal(8,4).
-MAX_RETURN_PCT = 9999.9999
+def daily_return_pct(close: str = "close", open_: str = "open") -> Column:
+    """(close - open) / open * 100 to 4 places; NULL for a NULL or zero open or an overflow.
 
-
-def daily_return_pct(close: Column, open_: Column) -> Column:
-    """(close - open) / open * 100 to 4 places; NULL for a NULL or zero open or an overflow."""
-    raw = F.round((close - open_) * F.lit(100) / F.when(open_ != 0, open_), 4)
-    return F.when(F.abs(raw) <= F.lit(MAX_RETURN_PCT).cast(DecimalType(8, 4)), raw).cast(RETURN_PCT)
+    Prices are decimal(12,4), so in units of 0.0001 they fit a long, and the return in
+    units of 0.0001 is (C - O) * 10^6 / O, rounded half away from zero with long
+    arithmetic (|C - O| * 4 * 10^6 stays below 2^63). Names the two price columns.
+    """
+    c, o = f"CAST(`{close}` * 10000 AS BIGINT)", f"CAST(`{open_}` * 10000 AS BIGINT)"
+    n = f"(({c} - {o}) * 1000000)"
+    q = f"((2 * abs({n}) + abs({o})) div (2 * abs({o})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({o} < 0) THEN -{q} ELSE {q} END)"
+    return F.expr(
+        f"CASE WHEN `{open_}` IS NULL OR `{close}` IS NULL OR `{open_}` = 0 THEN NULL"
+        f" WHEN abs({signed}) > 99999999 THEN NULL"
+        f" ELSE CAST(CAST({signed} AS DECIMAL(10,0)) / 10000 AS DECIMAL(8,4)) END"
+    )
 
 
 def stage_prices(feed: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def stage_prices(feed: DataFrame) -> DataFrame:
         *extra,
         *STAGED_PRICE_COLUMNS[:9],
         (F.col("close") - F.col("open")).try_cast(PRICE).alias("price_change"),
-        daily_return_pct(F.col("close"), F.col("open")).alias("daily_return_pct"),
+        daily_return_pct("close", "open").alias("daily_return_pct"),
         (F.col("high") - F.col("low")).try_cast(PRICE).alias("high_low_spread"),
         "received_at",
     )

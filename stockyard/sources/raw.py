@@ -26,8 +26,17 @@ class LandedTables:
         return self._read("price_feed", schemas.PRICE_FEED)
 
     def price_feed_keyed(self) -> DataFrame:
-        """The price feed with ``landing_key``, a unique long naming each landed row by position."""
-        return with_landing_key(self.price_feed())
+        """The price feed with ``landing_key``, a unique long naming each landed row by position.
+
+        When the landed files give fewer read tasks than the cluster has cores (a few
+        large row groups), rows are spread round-robin so that coercion runs on every
+        core; with many splits the scan is already parallel and nothing moves.
+        """
+        keyed = with_landing_key(self.price_feed())
+        cores = self.spark.sparkContext.defaultParallelism
+        if keyed.rdd.getNumPartitions() < cores:
+            keyed = keyed.repartition(cores)
+        return keyed
 
     def company_profiles(self) -> DataFrame:
         return self._read("company_profiles", schemas.COMPANY_PROFILES)
