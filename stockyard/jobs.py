@@ -577,3 +577,42 @@ def load_log_and_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = dt
     w = Warehouse(spark, root)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
     return load_and_log(store, w, as_of, retain_years)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def price_feed_stream_ingest(
+    spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Drain the landed price deliveries through the ingest stream; returns the ingested facts.
+
+    Calling it again with the same ``warehouse_dir`` resumes from the stream's checkpoint.
+    """
+    from stockyard.streaming.prices import ingested_facts, start_price_ingest
+
+    w = Warehouse(spark, root)
+    out = fresh_run_root(spark, warehouse_dir)
+    landing = landing_dir or w.landed.path("price_feed")
+    query = start_price_ingest(spark, landing, w.history, f"{out}/price_stream", f"{out}/_checkpoints/price_stream",
+                               max_files_per_trigger)
+    query.awaitTermination()
+    return ingested_facts(spark, f"{out}/price_stream")
+
+
+def company_history_stream(
+    spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Apply the landed profile files feed by feed through the history stream; returns the history."""
+    from stockyard.streaming.history import current_history, start_history_stream
+
+    w = Warehouse(spark, root)
+    out = fresh_run_root(spark, warehouse_dir)
+    landing = landing_dir or w.landed.path("company_profiles")
+    query = start_history_stream(spark, landing, f"{out}/history_stream", f"{out}/_checkpoints/history_stream")
+    query.awaitTermination()
+    return current_history(spark, f"{out}/history_stream").select(
+        "symbol", "version", "effective_from", "effective_to", "is_current", "company_name", "sector", "industry",
+        "market_cap_tier",
+    )
