@@ -39,6 +39,70 @@ def check_row_counts(tables: dict[str, DataFrame], calendar_min_rows: int = 4748
     return _rows(counts, checks)
 
 
+def fact_profile(facts: DataFrame, calendar: DataFrame, history: DataFrame, sectors: DataFrame,
+                 countries: DataFrame) -> DataFrame:
+    """One row of every count the fact checks need, from a single scan of the facts.
+
+    The four lookups are dimensions (bounded by days and companies), joined left, so
+    the planner broadcasts them; all counts are conditional aggregates of that scan.
+    """
+    f = (
+        facts.select("trade_date", "symbol", "version", "sector", "country_code", *NULL_CHECKS)
+        .join(calendar.select(F.col("full_date").alias("trade_date"), F.lit(1).alias("_d")), "trade_date", "left")
+        .join(history.select("symbol", "version", F.lit(1).alias("_s")), ["symbol", "version"], "left")
+        .join(sectors.select(F.col("sector_name").alias("sector"), F.lit(1).alias("_sec")), "sector", "left")
+        .join(countries.select("country_code", F.lit(1).alias("_c")), "country_code", "left")
+    )
+    return f.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.min("trade_date").alias("_lo"),
+        F.max("trade_date").alias("_hi"),
+        F.count_if(F.col("_d").isNull()).alias("orphan_date"),
+        F.count_if(F.col("_s").isNull()).alias("orphan_stock"),
+        F.count_if(F.col("sector").isNotNull() & F.col("_sec").isNull()).alias("orphan_sector"),
+        F.count_if(F.col("country_code").isNotNull() & F.col("_c").isNull()).alias("orphan_country"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in NULL_CHECKS],
+        F.count_if(F.col("high") < F.col("low")).alias("high_below_low"),
+        F.count_if(F.col("close") <= 0).alias("close_not_positive"),
+        F.count_if(F.col("volume") < 0).alias("negative_volume"),
+        F.count_if((F.col("open") <= 0) | (F.col("high") <= 0) | (F.col("low") <= 0)).alias("ohl_not_positive"),
+    )
+
+
+def fact_volume_rows(profile: DataFrame, min_rows: int = 100_000) -> DataFrame:
+    return _rows(profile, [("fact_volume", F.col("fact_rows"), F.col("fact_rows") >= min_rows)])
+
+
+ORPHAN_CHECKS = ["orphan_date", "orphan_stock", "orphan_sector", "orphan_country"]
+PRICE_CHECKS = ["high_below_low", "close_not_positive", "negative_volume", "ohl_not_positive"]
+
+
+def orphan_rows(profile: DataFrame) -> DataFrame:
+    return _rows(profile, [(n, F.col(n), F.col(n) == 0) for n in ORPHAN_CHECKS])
+
+
+def null_rows(profile: DataFrame) -> DataFrame:
+    names = [f"null_{c}" for c in NULL_CHECKS]
+    return _rows(profile, [(n, F.col(n), F.col(n) == 0) for n in names])
+
+
+def price_rule_rows(profile: DataFrame) -> DataFrame:
+    return _rows(profile, [(n, F.col(n), F.col(n) == 0) for n in PRICE_CHECKS])
+
+
+def date_coverage_rows(profile: DataFrame, as_of: dt.date, min_span_days: int = 1095,
+                       max_age_days: int = 30) -> DataFrame:
+    span = F.datediff("_hi", "_lo")
+    age = F.datediff(F.lit(as_of), F.col("_hi"))
+    return _rows(
+        profile,
+        [
+            ("date_span", span, F.coalesce(span >= min_span_days, F.lit(False))),
+            ("recent_data", F.date_format("_hi", "yyyy-MM-dd"), F.coalesce(age <= max_age_days, F.lit(False))),
+        ],
+    )
+
+
 def check_fact_volume(facts: DataFrame, min_rows: int = 100_000) -> DataFrame:
     n = facts.agg(F.count(F.lit(1)).alias("n"))
     return _rows(n, [("fact_volume", F.col("n"), F.col("n") >= min_rows)])
@@ -173,6 +237,26 @@ def check_dimension_completeness(history: DataFrame, exchanges: DataFrame, tiers
     )
 
 
+def all_checks(tables: dict[str, DataFrame], facts: DataFrame, calendar: DataFrame, history: DataFrame,
+               sectors: DataFrame, countries: DataFrame, exchanges: DataFrame, tiers: DataFrame,
+               as_of: dt.date) -> list[DataFrame]:
+    """The 31 checks, with the fact checks sharing one scan of the facts."""
+    profile = fact_profile(facts, calendar, history, sectors, countries)
+    return [
+        check_row_counts({**{k: v for k, v in tables.items() if k != "fact"}}, calendar_min_rows=4748)
+        .unionByName(_rows(profile, [("fact_row_count", F.col("fact_rows"), F.col("fact_rows") >= 1)])),
+        fact_volume_rows(profile),
+        orphan_rows(profile),
+        check_duplicates(facts),
+        null_rows(profile),
+        price_rule_rows(profile),
+        date_coverage_rows(profile, as_of),
+        check_scd2(history),
+        check_symbol_coverage(facts, history),
+        check_dimension_completeness(history, exchanges, tiers),
+    ]
+
+
 def verify_warehouse(results: list[DataFrame]) -> DataFrame:
     """All check rows with the pass and fail totals and the list of failed checks."""
     allrows = results[0]

@@ -38,6 +38,22 @@ def dimension_tables(w: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def init_warehouse(store: TableStore, spark: SparkSession) -> list[str]:
+    """Create the calendar, the tier table and the seeded exchanges and countries.
+
+    Existing tables keep their rows: the seeds are added only where absent.
+    """
+    seeds = {
+        "calendar": D.build_calendar(spark),
+        "cap_tier": D.cap_tier_dimension(spark),
+        "exchange": D.assign_surrogate_keys(D.exchange_seeds(spark), ["exchange_code"], "exchange_key"),
+        "country": D.assign_surrogate_keys(D.country_seeds(spark), ["country_code"], "country_key"),
+    }
+    created = [name for name in seeds if not store.exists(name)]
+    store.publish_all({name: seeds[name] for name in created})
+    return created
+
+
 def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
     """Write sector, exchange, country, tier, calendar and company tables, then publish them together."""
     tables = dimension_tables(w)
@@ -119,23 +135,14 @@ def refresh_summaries(store: TableStore, facts: DataFrame, history: DataFrame, t
 
 
 def run_checks(w: Warehouse, facts: DataFrame, as_of: dt.date) -> DataFrame:
-    """The 31 warehouse checks over one load."""
+    """The 31 warehouse checks over one load, with their totals."""
     tables = {
         "calendar": w.calendar, "sector": w.sectors, "exchange": w.exchanges, "country": w.countries,
         "cap_tier": w.cap_tiers, "company": w.history, "fact": facts,
     }
-    return Q.verify_warehouse([
-        Q.check_row_counts(tables),
-        Q.check_fact_volume(facts),
-        Q.check_orphans(facts, w.calendar, w.history, w.sectors, w.countries),
-        Q.check_duplicates(facts),
-        Q.check_nulls(facts),
-        Q.check_price_rules(facts),
-        Q.check_date_coverage(facts, as_of),
-        Q.check_scd2(w.history),
-        Q.check_symbol_coverage(facts, w.history),
-        Q.check_dimension_completeness(w.history, w.exchanges, w.cap_tiers),
-    ])
+    return Q.verify_warehouse(Q.all_checks(
+        tables, facts, w.calendar, w.history, w.sectors, w.countries, w.exchanges, w.cap_tiers, as_of
+    ))
 
 
 def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of: dt.date) -> DataFrame:

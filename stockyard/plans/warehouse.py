@@ -73,3 +73,50 @@ class Warehouse:
     @cached_property
     def rejected(self) -> DataFrame:
         return FX.rejected_from_classified(self.classified)
+
+
+class PublishedWarehouse(Warehouse):
+    """The same tables read from a stored warehouse instead of rebuilt from landed inputs.
+
+    Reports run against this read the published fact table, partitioned by year, so a
+    year predicate prunes whole partitions at the scan.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, as_of: dt.date = AS_OF):
+        from stockyard.sources.tables import TableStore
+
+        self.spark = spark
+        self.store = TableStore(spark, warehouse_dir)
+        self.as_of = as_of
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.store.read("company").drop("stock_key")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self.store.read("calendar")
+
+    @cached_property
+    def cap_tiers(self) -> DataFrame:
+        return self.store.read("cap_tier")
+
+    @cached_property
+    def sectors(self) -> DataFrame:
+        return self.store.read("sector").drop("sector_key")
+
+    @cached_property
+    def exchanges(self) -> DataFrame:
+        return self.store.read("exchange").drop("exchange_key")
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return self.store.read("country").drop("country_key")
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.store.read("fact")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return self.store.read("rejected_prices")
