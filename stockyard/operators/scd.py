@@ -57,21 +57,25 @@ def build_history(clean_profiles: DataFrame, first_effective_from: dt.date = FIR
     A feed row opens a version when it is the symbol's first row or a tracked attribute
     differs from the symbol's previous feed row (an unchanged row carries the open
     version's values, so comparing neighbours is the same as comparing with the open
-    version). Each symbol has one row per feed, so windows per symbol stay small.
+    version). All three windows are partitioned by symbol alone, so the profiles are
+    shuffled once; each symbol holds a handful of rows per feed.
     """
-    rows = latest_rows_per_feed(clean_profiles)
-    w = Window.partitionBy("symbol").orderBy("feed_date")
+    by_symbol = Window.partitionBy("symbol")
+    w_rows = by_symbol.orderBy("feed_date", "profile_id")
+    # The last row of each (symbol, feed) is the one with the highest profile_id.
+    last_in_feed = F.coalesce(F.lead("feed_date").over(w_rows) != F.col("feed_date"), F.lit(True))
+    rows = clean_profiles.withColumn("_last", last_in_feed).filter("_last").drop("_last")
+    w = by_symbol.orderBy("feed_date")
     prev = rows.select(
         "*",
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in TRACKED],
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
     )
     opens = prev.filter(F.col("_first") | _differs("", "_prev_", TRACKED))
-    wv = Window.partitionBy("symbol").orderBy("feed_date")
     versions = opens.select(
         "*",
-        F.row_number().over(wv).cast("short").alias("version"),
-        F.lead("feed_date").over(wv).alias("_next_from"),
+        F.row_number().over(w).cast("short").alias("version"),
+        F.lead("feed_date").over(w).alias("_next_from"),
     )
     return versions.select(
         "symbol",
