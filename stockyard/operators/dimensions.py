@@ -43,6 +43,20 @@ EXCHANGE_COLUMNS = "exchange_code string, exchange_name string, country string,
 COUNTRY_COLUMNS = "country_code string, country_name string, region string, sub_region string, currency string, market_type string"
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small fixed table as literals in the plan, so the optimizer knows its size.
+
+    A frame made from a local Python list is an RDD of unknown size to the planner, which
+    then avoids broadcasting it and shuffles the other side of a join instead.
+    """
+    fields = [f.strip().split(" ", 1) for f in ddl.split(",")]
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, row)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per day from start to end inclusive with its calendar attributes."""
     days = spark.range(1).select(
@@ -70,9 +84,7 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
 def cap_tier_dimension(spark: SparkSession) -> DataFrame:
     """The six market-cap tiers with half-open [min, max) bounds in USD."""
     rows = [(i + 1, name, low, high) for i, (name, low, high) in enumerate(CAP_TIERS)]
-    return spark.createDataFrame(
-        rows, "cap_tier_key int, tier_name string, min_market_cap long, max_market_cap long"
-    )
+    return literal_rows(spark, rows, "cap_tier_key int, tier_name string, min_market_cap long, max_market_cap long")
 
 
 def add_missing(existing: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
@@ -118,7 +130,7 @@ def sector_dimension(clean_profiles: DataFrame) -> DataFrame:
 
 
 def exchange_seeds(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(EXCHANGE_SEEDS, EXCHANGE_COLUMNS)
+    return literal_rows(spark, EXCHANGE_SEEDS, EXCHANGE_COLUMNS)
 
 
 def exchange_dimension(clean_profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -142,7 +154,7 @@ def exchange_dimension(clean_profiles: DataFrame, existing: DataFrame | None = N
 
 
 def country_seeds(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(COUNTRY_SEEDS, COUNTRY_COLUMNS)
+    return literal_rows(spark, COUNTRY_SEEDS, COUNTRY_COLUMNS)
 
 
 def country_dimension(clean_profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
