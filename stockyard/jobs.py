@@ -388,38 +388,23 @@ def export_dashboard_charts(
 def dashboard_refresh(
     spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compute every dashboard dataset and publish them together as JSON; one row per dataset."""
-    w = Warehouse(spark, root)
-    f = w.facts
-    datasets = {
-        "kpis": B.kpis(f, w.history, as_of),
-        "price_trend": B.price_trend(f, as_of),
-        "top_stocks": B.top_stocks(f),
-        "sector_risk_return": B.sector_risk_return(f),
-        "top_volume_stocks": B.top_volume_stocks(f),
-        "price_trend_filtered": B.price_trend_filtered(f),
-        "exchange_breakdown": B.exchange_breakdown(f, w.exchanges),
-        "cap_tier_breakdown": B.cap_tier_breakdown(f),
-        "sector_list": B.sector_list(w.sectors),
-        "quality_summary": B.quality_summary(f),
-        "run_log_summary": B.run_log_summary(w.landed.load_runs()),
-        "insight_top_stocks": B.insight_top_stocks(f, w.history),
-        "insight_sector_ranking": B.insight_sector_ranking(f),
-        "insight_tier_sharpe": B.insight_tier_sharpe(f),
-        "insight_year_trend": B.insight_year_trend(f),
-        "charts": B.chart_series(f, as_of),
-    }
-    base = fresh_run_root(spark, warehouse_dir) + "/dashboard"
-    import uuid
-
-    version = f"{base}/v-{uuid.uuid4().hex[:8]}"
-    counts = []
-    for name, df in datasets.items():
-        write_json_records(df.coalesce(1), f"{version}/{name}")
-        counts.append((name, spark.read.json(f"{version}/{name}").count()))
-    # The version becomes visible to the page only once every dataset is written.
-    spark.createDataFrame([(version,)], "current string").coalesce(1).write.mode("append").json(f"{base}/_current")
-    return spark.createDataFrame(counts, "dataset string, row_count long")
+    """Compute every dashboard dataset and publish them together as JSON; one row per dataset.
+
+    The facts and dimensions are loaded once into the warehouse folder, and every
+    dataset is computed from the published tables rather than from the landed inputs.
+    """
+    from stockyard.plans.publish import publish_dashboard
+    from stockyard.plans.warehouse import PublishedWarehouse
+
+    out = fresh_run_root(spark, warehouse_dir)
+    store = TableStore(spark, out)
+    w = Warehouse(spark, root, as_of)
+    if not store.exists("fact"):
+        L.load_dimensions(store, w)
+        L.load_facts(store, w)
+    if not store.exists("load_runs"):
+        store.publish("load_runs", w.landed.load_runs())
+    return publish_dashboard(PublishedWarehouse(spark, out, as_of), store.read("load_runs"), f"{out}/dashboard")
 
 
 # ---------------------------------------------------------------- checks

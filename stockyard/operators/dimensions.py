@@ -98,26 +98,24 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Give every new row a unique long key above ``start_after``.
 
-    Rows are hashed into buckets by natural key, numbered by natural key within their
-    bucket, and offset by the sizes of the buckets before them. Only the bucket sizes
-    reach the driver, so no single task sees all rows, and the keys depend only on the
-    data, so recomputing the frame gives the same keys.
+    Rows are hashed into buckets by natural key and numbered by natural key within their
+    bucket (a window partitioned by bucket, so no task sees all rows); each bucket is
+    offset by the sizes of the buckets before it, from a table of at most ``buckets``
+    rows. The keys depend only on the data, so recomputing the frame gives the same keys.
     """
-    bucket = F.pmod(F.xxhash64(*natural_key), F.lit(buckets)).cast("int")
-    tagged = new_rows.withColumn("_bucket", bucket)
-    counts = {r["_bucket"]: r["n"] for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for b in range(buckets):
-        offsets.append(running)
-        running += counts.get(b, 0)
     from pyspark.sql import Window
 
+    tagged = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(*natural_key), F.lit(buckets)).cast("int"))
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per non-empty bucket: a window over it is bounded by the bucket count.
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     w = Window.partitionBy("_bucket").orderBy(*natural_key)
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<long>"), F.col("_bucket") + 1)
-    return tagged.withColumn(key_col, (base.cast(LongType()) + offset + F.row_number().over(w)).cast(LongType())).drop(
-        "_bucket"
+    keyed = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
+        key_col, (base.cast(LongType()) + F.col("_offset") + F.row_number().over(w)).cast(LongType())
     )
+    return keyed.drop("_bucket", "_offset").select(key_col, *new_rows.columns)
 
 
 def sector_dimension(clean_profiles: DataFrame) -> DataFrame:

@@ -58,9 +58,8 @@ def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
     """Write sector, exchange, country, tier, calendar and company tables, then publish them together."""
     tables = dimension_tables(w)
     store.publish_all(tables)
-    spark = w.spark
-    counts = [(name, store.read(name).count()) for name in tables]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    counts = {r["table_name"]: r["row_count"] for r in store.row_counts(list(tables)).collect()}
+    return w.spark.createDataFrame([(n, counts.get(n, 0)) for n in tables], "table_name string, row_count long")
 
 
 def _reject_on_violations(history: DataFrame):
@@ -117,18 +116,23 @@ def apply_retention(store: TableStore, facts: DataFrame, as_of: dt.date, retain_
 
 def refresh_summaries(store: TableStore, facts: DataFrame, history: DataFrame, tiers: DataFrame) -> DataFrame:
     """Recompute each stored summary in full; one failing leaves the others and its old version."""
+    from stockyard.sources.tables import run_concurrently
+
     builders = {
         "mv_sector_performance_daily": (lambda: S.sector_performance_daily(facts), ["year"]),
         "mv_stock_monthly_summary": (lambda: S.stock_monthly_summary(facts, history), ["year"]),
         "mv_market_cap_tier_quarterly": (lambda: S.market_cap_tier_quarterly(facts, tiers), None),
     }
-    status = []
-    for name, (build, parts) in builders.items():
+
+    def refresh(name, build, parts):
         try:
             n = store.publish(name, build(), partition_by=parts).count()
-            status.append((name, "ok", n, n > 0))
+            return (name, "ok", n, n > 0)
         except Exception:
-            status.append((name, "failed", None, False))
+            return (name, "failed", None, False)
+
+    results = run_concurrently({name: (lambda n=name, b=b, p=p: refresh(n, b, p)) for name, (b, p) in builders.items()})
+    status = [results[name] for name in builders]
     return facts.sparkSession.createDataFrame(
         status, "summary string, status string, row_count long, populated boolean"
     )

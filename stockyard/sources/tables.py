@@ -22,11 +22,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store committed or looked up; the single writer knows its own commits.
+        self._current: dict[str, str] = {}
 
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/{VERSION_LOG}"
 
     def current_version(self, name: str) -> str | None:
+        if name in self._current:
+            return self._current[name]
         try:
             log = self.spark.read.schema("version string, published_ms long").json(self._log_path(name))
             row = log.agg(F.max("version").alias("v")).collect()[0]
@@ -34,6 +38,8 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        if row["v"] is not None:
+            self._current[name] = row["v"]
         return row["v"]
 
     def location(self, name: str) -> str | None:
@@ -70,13 +76,16 @@ class TableStore:
         return version
 
     def commit(self, versions: dict[str, str]) -> None:
-        """Make written versions current, table by table."""
-        for name, version in versions.items():
+        """Make written versions current; each table's log gets one appended entry."""
+        def append(name: str, version: str) -> None:
             entry = self.spark.createDataFrame(
                 [(version, int(time.time() * 1000))], "version string, published_ms long"
             )
             entry.coalesce(1).write.mode("append").json(self._log_path(name))
 
+        run_concurrently({name: (lambda n=name, v=version: append(n, v)) for name, version in versions.items()})
+        self._current.update(versions)
+
     def publish(
         self,
         name: str,
@@ -93,9 +102,27 @@ class TableStore:
     def publish_all(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         """Write every table first, then make them all current: one unit for readers that check."""
         parts = partition_by or {}
-        versions = {name: self.write_version(name, df, parts.get(name)) for name, df in tables.items()}
+        versions = run_concurrently({name: (lambda n=name, d=df: self.write_version(n, d, parts.get(n)))
+                                     for name, df in tables.items()})
         self.commit(versions)
 
+    def row_counts(self, names: list[str]) -> DataFrame:
+        """Rows of each current table, counted in one job."""
+        parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Run independent Spark actions from threads so small jobs share the cluster's cores."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def table_files(spark: SparkSession, path: str) -> DataFrame:
     """Data files of a Parquet table with their rows and stored sizes."""
