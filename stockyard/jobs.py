@@ -36,7 +36,7 @@ def stage_price_feed(spark: SparkSession, root: str, warehouse_dir: str | None =
     """Coerce the landed feed, derive daily measures and store the staged table sorted by symbol and day."""
     w = Warehouse(spark, root)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    staged = store.publish("staged_prices", w.staged, sort_within=["symbol", "trade_date"])
+    staged = store.publish("staged_prices", L.sorted_by_symbol_and_day(w.staged))
     return staged.select(*P.STAGED_PRICE_COLUMNS)
 
 

@@ -14,13 +14,24 @@ from stockyard.operators import quality as Q
 from stockyard.operators import summaries as S
 from stockyard.operators.scd import HISTORY_COLUMNS
 from stockyard.sources.tables import TableStore
-from stockyard.plans.warehouse import Warehouse
+from stockyard.plans.warehouse import PublishedWarehouse, Warehouse
 
 
 class LoadRejected(RuntimeError):
     """Raised when a table breaks its declared constraints; nothing was published."""
 
 
+def sorted_by_symbol_and_day(staged: DataFrame) -> DataFrame:
+    """Staged rows range-partitioned and sorted by (symbol, trade_date), so files follow each other in order.
+
+    Range bounds come from a sample, so a symbol with many rows is split over several
+    files instead of landing in one task.
+    """
+    keys = ["symbol", "trade_date", "record_id"]
+    parts = staged.sparkSession.sparkContext.defaultParallelism
+    return staged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+
+
 def keyed_history(history: DataFrame) -> DataFrame:
     """Company versions with a surrogate ``stock_key`` each, assigned above zero."""
     return D.assign_surrogate_keys(history, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
@@ -157,7 +168,7 @@ def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of:
     store = TableStore(spark, warehouse_dir)
     w = Warehouse(spark, landed_root, as_of)
     steps = []
-    staged = store.publish("staged_prices", w.staged, sort_within=["symbol", "trade_date"])
+    staged = store.publish("staged_prices", sorted_by_symbol_and_day(w.staged))
     steps.append(("stage_prices", "staged_prices", staged.count()))
     profiles = store.publish("staged_profiles", w.clean_profiles)
     steps.append(("stage_profiles", "staged_profiles", profiles.count()))
@@ -178,9 +189,10 @@ def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of:
         steps.append(("retention", "fact", deleted))
         facts = compact_facts(store, facts)
         steps.append(("compact", "fact", facts.count()))
-    for row in refresh_summaries(store, facts, store.read("company"), w.cap_tiers).collect():
+    published = PublishedWarehouse(spark, warehouse_dir, as_of)
+    for row in refresh_summaries(store, facts, published.history, published.cap_tiers).collect():
         steps.append(("refresh_summaries", row["summary"], row["row_count"]))
-    checks = run_checks(w, facts, as_of)
+    checks = run_checks(published, facts, as_of)
     totals = checks.select("passed", "failed").limit(1).collect()[0]
     steps.append(("verify", "checks_passed", totals["passed"]))
     steps.append(("verify", "checks_failed", totals["failed"]))

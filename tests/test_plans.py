@@ -131,3 +131,18 @@ def test_chart_export_arrays_line_up(spark):
     assert charts["top_stocks"]["data"] == [r["total_return"] for r in top]
     for r in charts.values():
         assert len(r["labels"]) == len(r["data"])
+
+
+def test_staged_table_files_are_in_symbol_and_day_order(spark, tmp_path):
+    import glob
+
+    store = TableStore(spark, str(tmp_path))
+    w = Warehouse(spark, data("sf0.01"))
+    store.publish("staged_prices", L.sorted_by_symbol_and_day(w.staged))
+    files = sorted(glob.glob(store.location("staged_prices").replace("file:", "") + "/part-*.parquet"))
+    assert len(files) > 1
+    keys = []
+    for f in files:
+        keys += [(r["symbol"], r["trade_date"], r["record_id"])
+                 for r in spark.read.parquet(f).select("symbol", "trade_date", "record_id").collect()]
+    assert keys == sorted(keys) and len(keys) == w.staged.count()
