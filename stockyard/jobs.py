@@ -114,10 +114,10 @@ def company_change_diff(spark: SparkSession, root: str) -> DataFrame:
     """Newest feed against the history of the earlier feeds: new, changed or unchanged."""
     w = Warehouse(spark, root)
     clean = w.clean_profiles
-    newest = clean.agg(F.max("feed_date").alias("_newest"))
-    tagged = clean.crossJoin(newest)
-    earlier = tagged.filter(F.col("feed_date") < F.col("_newest")).drop("_newest")
-    latest = scd.latest_rows_per_feed(tagged.filter(F.col("feed_date") == F.col("_newest")).drop("_newest"))
+    # One value reaches the driver: the newest feed date.
+    newest = clean.agg(F.max("feed_date")).collect()[0][0]
+    earlier = clean.filter(F.col("feed_date") < F.lit(newest))
+    latest = scd.latest_rows_per_feed(clean.filter(F.col("feed_date") == F.lit(newest)))
     history = scd.build_history(earlier)
     return scd.scd2_classify(history, latest).select("symbol", "status", "changed_columns")
 

@@ -27,25 +27,32 @@ def top_stocks(facts: DataFrame, top: int = 10) -> DataFrame:
 
 
 def kpis(facts: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row of headline figures, present even on empty facts."""
+    """One row of headline figures, present even on empty facts.
+
+    The fact measures, the company count and the best stock come from three small
+    results that are stacked and folded into one row by a global aggregate.
+    """
+    ret = M.mean("avg_daily_return", "daily_return_pct", 4)
+    close = M.mean("avg_close_price", "close", 2)
     totals = facts.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.min("trade_date").alias("_first_day"),
-        *M.mean("avg_daily_return", "daily_return_pct", 4).partials,
-        *M.mean("avg_close_price", "close", 2).partials,
-    ).select(
-        "total_rows",
-        F.year("_first_day").alias("date_start_year"),
-        M.mean("avg_daily_return", "daily_return_pct", 4).final,
-        M.mean("avg_close_price", "close", 2).final,
-    )
+        F.count(F.lit(1)).alias("total_rows"), F.min("trade_date").alias("_first_day"), *ret.partials, *close.partials
+    ).select("total_rows", F.year("_first_day").alias("date_start_year"), ret.final, close.final)
     symbols = history.agg(F.count_if("is_current").alias("total_symbols"))
-    best = top_stocks(facts, 1).agg(
-        F.first("symbol").alias("_best_symbol"), F.first("total_return").alias("_best_return"),
-        F.count(F.lit(1)).alias("_n"),
+    best = top_stocks(facts, 1).select(F.col("symbol").alias("_best_symbol"), F.col("total_return").alias("_best_return"),
+                                       F.lit(1).alias("_has_best"))
+    stacked = totals.unionByName(symbols, allowMissingColumns=True).unionByName(best, allowMissingColumns=True)
+    row = stacked.agg(
+        F.max("total_rows").alias("total_rows"),
+        F.max("total_symbols").alias("total_symbols"),
+        F.max("date_start_year").alias("date_start_year"),
+        F.max("avg_daily_return").alias("avg_daily_return"),
+        F.max("avg_close_price").alias("avg_close_price"),
+        F.max("_best_symbol").alias("_best_symbol"),
+        F.max("_best_return").alias("_best_return"),
+        F.max("_has_best").alias("_has_best"),
     )
     end_year = F.lit(as_of.year)
-    return totals.crossJoin(symbols).crossJoin(best).select(
+    return row.select(
         "total_rows",
         "total_symbols",
         "date_start_year",
@@ -53,8 +60,8 @@ def kpis(facts: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
         (end_year - F.col("date_start_year")).alias("year_span"),
         "avg_daily_return",
         "avg_close_price",
-        F.when(F.col("_n") > 0, F.col("_best_symbol")).otherwise(F.lit("N/A")).alias("best_symbol"),
-        F.when(F.col("_n") > 0, F.col("_best_return")).otherwise(F.lit(0.0)).alias("best_return"),
+        F.when(F.col("_has_best").isNotNull(), F.col("_best_symbol")).otherwise(F.lit("N/A")).alias("best_symbol"),
+        F.when(F.col("_has_best").isNotNull(), F.col("_best_return")).otherwise(F.lit(0.0)).alias("best_return"),
     )
 
 

@@ -173,3 +173,30 @@ def country_dimension(clean_profiles: DataFrame, existing: DataFrame | None = No
         )
     )
     return add_missing(current, unmapped, ["country_code"])
+
+
+def resolve_company_keys(
+    companies: DataFrame, sectors: DataFrame, exchanges: DataFrame, countries: DataFrame, tiers: DataFrame
+) -> DataFrame:
+    """Add sector, exchange, country and tier keys to company rows.
+
+    An unknown sector gets no key; an unknown or missing exchange or country gets the
+    OTHER row's key; an unknown tier gets the Unknown tier's key. Each lookup is a left
+    equi-join with a dimension: first on the row's own code, then, where that found
+    nothing, on the fallback code.
+    """
+    def lookup(df: DataFrame, dim: DataFrame, code: str, dim_code: str, key: str, fallback: str | None) -> DataFrame:
+        found = df.join(dim.select(F.col(dim_code).alias(code), key), code, "left")
+        if fallback is None:
+            return found
+        alt = dim.select(F.col(dim_code).alias(f"_alt_{key}"), F.col(key).alias(f"_fb_{key}"))
+        resolved = found.withColumn(f"_alt_{key}", F.when(F.col(key).isNull(), F.lit(fallback))).join(
+            alt, f"_alt_{key}", "left"
+        )
+        return resolved.withColumn(key, F.coalesce(key, f"_fb_{key}")).drop(f"_alt_{key}", f"_fb_{key}")
+
+    out = lookup(companies, sectors, "sector", "sector_name", "sector_key", None)
+    out = lookup(out, exchanges, "exchange", "exchange_code", "exchange_key", "OTHER")
+    out = lookup(out, countries, "country_code", "country_code", "country_key", "OTHER")
+    out = lookup(out, tiers, "market_cap_tier", "tier_name", "cap_tier_key", "Unknown")
+    return out.select(*companies.columns, "sector_key", "exchange_key", "country_key", "cap_tier_key")

@@ -79,9 +79,15 @@ def rejected_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def load_report(facts: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row: inserted rows, skipped rows per reason and the distinct unknown symbols."""
-    ins = facts.agg(F.count(F.lit(1)).alias("inserted"))
-    rej = rejected.agg(
+    """One row: inserted rows, skipped rows per reason and the distinct unknown symbols.
+
+    Loaded and skipped rows are stacked and counted in one aggregate.
+    """
+    rows = facts.select(F.lit(None).cast("string").alias("reason"), "symbol").unionByName(
+        rejected.select("reason", "symbol")
+    )
+    out = rows.agg(
+        F.count_if(F.col("reason").isNull()).alias("inserted"),
         F.count_if(F.col("reason") == "unknown_date").alias("unknown_date"),
         F.count_if(F.col("reason") == "unknown_symbol").alias("unknown_symbol"),
         F.count_if(F.col("reason") == "missing_value").alias("missing_value"),
@@ -89,7 +95,7 @@ def load_report(facts: DataFrame, rejected: DataFrame) -> DataFrame:
             "unknown_symbols"
         ),
     )
-    return ins.crossJoin(rej).select(
+    return out.select(
         "inserted",
         (F.col("unknown_date") + F.col("unknown_symbol") + F.col("missing_value")).alias("skipped"),
         "unknown_date",

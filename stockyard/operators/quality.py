@@ -27,16 +27,12 @@ def _rows(df: DataFrame, checks: list[tuple[str, Column, Column]]) -> DataFrame:
 
 def check_row_counts(tables: dict[str, DataFrame], calendar_min_rows: int = 4748) -> DataFrame:
     """Each table has at least one row; the calendar its full default length."""
-    names = list(tables)
-    counts = None
-    for name in names:
-        c = tables[name].agg(F.count(F.lit(1)).alias(name))
-        counts = c if counts is None else counts.crossJoin(c)
-    checks = [
-        (f"{name}_row_count", F.col(name), F.col(name) >= (calendar_min_rows if name == "calendar" else 1))
-        for name in names
-    ]
-    return _rows(counts, checks)
+    out = None
+    for name, table in tables.items():
+        least = calendar_min_rows if name == "calendar" else 1
+        one = _rows(table.agg(F.count(F.lit(1)).alias("n")), [(f"{name}_row_count", F.col("n"), F.col("n") >= least)])
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def fact_profile(facts: DataFrame, calendar: DataFrame, history: DataFrame, sectors: DataFrame,
@@ -183,15 +179,21 @@ def check_date_coverage(facts: DataFrame, as_of: dt.date, min_span_days: int = 1
 
 
 def check_scd2(history: DataFrame) -> DataFrame:
-    per_symbol = history.groupBy("symbol").agg(F.count_if("is_current").alias("_cur"))
-    bad_symbols = per_symbol.agg(F.count_if(F.col("_cur") != 1).alias("bad_symbols"))
-    agg = history.agg(
-        F.count_if("is_current").alias("current_rows"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.count_if(F.col("is_current") & (F.col("effective_to") == F.lit(OPEN_END))).alias("current_open"),
-        F.count_if(F.col("is_current") & (F.col("effective_to") != F.lit(OPEN_END))).alias("current_closed"),
-        F.count_if(~F.col("is_current") & (F.col("effective_to") == F.lit(OPEN_END))).alias("expired_open"),
-    ).crossJoin(bad_symbols)
+    open_end = F.col("effective_to") == F.lit(OPEN_END)
+    per_symbol = history.groupBy("symbol").agg(
+        F.count_if("is_current").alias("_cur"),
+        F.count_if(F.col("is_current") & open_end).alias("_cur_open"),
+        F.count_if(F.col("is_current") & ~open_end).alias("_cur_closed"),
+        F.count_if(~F.col("is_current") & open_end).alias("_exp_open"),
+    )
+    agg = per_symbol.agg(
+        F.coalesce(F.sum("_cur"), F.lit(0)).alias("current_rows"),
+        F.count(F.lit(1)).alias("symbols"),
+        F.coalesce(F.sum("_cur_open"), F.lit(0)).alias("current_open"),
+        F.coalesce(F.sum("_cur_closed"), F.lit(0)).alias("current_closed"),
+        F.coalesce(F.sum("_exp_open"), F.lit(0)).alias("expired_open"),
+        F.count_if(F.col("_cur") != 1).alias("bad_symbols"),
+    )
     return _rows(
         agg,
         [
@@ -226,15 +228,16 @@ def check_dimension_completeness(history: DataFrame, exchanges: DataFrame, tiers
     agg = h.agg(
         F.count_if(F.col("sector").isNull()).alias("company_sector_missing"),
         F.count_if(F.col("_known").isNull()).alias("company_exchange_missing"),
-    ).crossJoin(tiers.agg(F.count(F.lit(1)).alias("cap_tier_count")))
+    )
+    tier_count = tiers.agg(F.count(F.lit(1)).alias("cap_tier_count"))
     return _rows(
         agg,
         [
             ("company_sector_missing", F.col("company_sector_missing"), F.col("company_sector_missing") == 0),
             ("company_exchange_missing", F.col("company_exchange_missing"), F.col("company_exchange_missing") == 0),
-            ("cap_tier_count", F.col("cap_tier_count"), F.col("cap_tier_count") >= min_tiers),
         ],
-    )
+    ).unionByName(_rows(tier_count, [("cap_tier_count", F.col("cap_tier_count"),
+                                      F.col("cap_tier_count") >= min_tiers)]))
 
 
 def all_checks(tables: dict[str, DataFrame], facts: DataFrame, calendar: DataFrame, history: DataFrame,
@@ -259,13 +262,22 @@ def all_checks(tables: dict[str, DataFrame], facts: DataFrame, calendar: DataFra
 
 def verify_warehouse(results: list[DataFrame]) -> DataFrame:
     """All check rows with the pass and fail totals and the list of failed checks."""
+    from pyspark.sql import Window
+
     allrows = results[0]
     for r in results[1:]:
         allrows = allrows.unionByName(r)
-    totals = allrows.agg(
-        F.count_if(F.col("status") == PASS).alias("passed"),
-        F.count_if(F.col("status") == FAIL).alias("failed"),
-        F.count(F.lit(1)).alias("total"),
-        F.array_sort(F.collect_list(F.when(F.col("status") == FAIL, F.col("check")))).alias("failed_checks"),
+    # The suite is a few dozen check rows, so one window over all of them is small.
+    suite = Window.partitionBy("_suite")
+    tagged = allrows.withColumn("_suite", F.lit("warehouse"))
+    return tagged.select(
+        "check",
+        "status",
+        "observed",
+        F.count_if(F.col("status") == PASS).over(suite).alias("passed"),
+        F.count_if(F.col("status") == FAIL).over(suite).alias("failed"),
+        F.count(F.lit(1)).over(suite).alias("total"),
+        F.array_sort(F.collect_list(F.when(F.col("status") == FAIL, F.col("check"))).over(suite)).alias(
+            "failed_checks"
+        ),
     )
-    return allrows.crossJoin(totals)

@@ -38,14 +38,18 @@ def keyed_history(history: DataFrame) -> DataFrame:
 
 
 def dimension_tables(w: Warehouse) -> dict[str, DataFrame]:
-    """Every dimension of one load, keyed where a key is declared."""
+    """Every dimension of one load, keyed where a key is declared; companies carry their dimension keys."""
+    sectors = D.assign_surrogate_keys(w.sectors, ["sector_name"], "sector_key")
+    exchanges = D.assign_surrogate_keys(w.exchanges, ["exchange_code"], "exchange_key")
+    countries = D.assign_surrogate_keys(w.countries, ["country_code"], "country_key")
+    company = D.resolve_company_keys(keyed_history(w.history), sectors, exchanges, countries, w.cap_tiers)
     return {
         "calendar": w.calendar,
         "cap_tier": w.cap_tiers,
-        "sector": D.assign_surrogate_keys(w.sectors, ["sector_name"], "sector_key"),
-        "exchange": D.assign_surrogate_keys(w.exchanges, ["exchange_code"], "exchange_key"),
-        "country": D.assign_surrogate_keys(w.countries, ["country_code"], "country_key"),
-        "company": keyed_history(w.history),
+        "sector": sectors,
+        "exchange": exchanges,
+        "country": countries,
+        "company": company,
     }
 
 

@@ -91,7 +91,7 @@ class PublishedWarehouse(Warehouse):
 
     @cached_property
     def history(self) -> DataFrame:
-        return self.store.read("company").drop("stock_key")
+        return self.store.read("company").drop("stock_key", "sector_key", "exchange_key", "country_key", "cap_tier_key")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -172,3 +172,22 @@ def test_surrogate_keys_are_unique_and_above_start(spark):
     assert len(set(keys)) == 500 and min(keys) == 1001 and max(keys) == 1500
     again = {r["name"]: r["k"] for r in Dm.assign_surrogate_keys(df, ["name"], "k", 1000, 7).collect()}
     assert again == {r["name"]: r["k"] for r in keyed.collect()}
+
+
+def test_company_keys_fall_back_to_other_and_unknown(spark):
+    sectors = spark.createDataFrame([("Tech", 1)], "sector_name string, sector_key long")
+    exchanges = Dm.assign_surrogate_keys(Dm.exchange_seeds(spark), ["exchange_code"], "exchange_key")
+    countries = Dm.assign_surrogate_keys(Dm.country_seeds(spark), ["country_code"], "country_key")
+    tiers = Dm.cap_tier_dimension(spark)
+    companies = spark.createDataFrame(
+        [("A", "Tech", "NMS", "USA", "Mega-cap"), ("B", "Nope", "ZZZ", "Switzerlan", None), ("C", None, None, "USA",
+                                                                                               "Unknown")],
+        "symbol string, sector string, exchange string, country_code string, market_cap_tier string",
+    )
+    out = {r["symbol"]: r for r in Dm.resolve_company_keys(companies, sectors, exchanges, countries, tiers).collect()}
+    other_ex = [r["exchange_key"] for r in exchanges.collect() if r["exchange_code"] == "OTHER"][0]
+    other_c = [r["country_key"] for r in countries.collect() if r["country_code"] == "OTHER"][0]
+    assert out["A"]["sector_key"] == 1 and out["A"]["cap_tier_key"] == 1
+    assert out["B"]["sector_key"] is None and out["B"]["exchange_key"] == other_ex
+    assert out["B"]["country_key"] == other_c and out["B"]["cap_tier_key"] == 6
+    assert out["C"]["exchange_key"] == other_ex and out["C"]["cap_tier_key"] == 6
