@@ -77,6 +77,20 @@ def quote_grid_tickers(columns: list[str]) -> list[str]:
 # Bits of a landing key that hold the row's position inside its file.
 ROW_BITS = 40
 
+# Largest file listing sent to every task with the scan (about 100 bytes per file).
+MAX_BROADCAST_FILES = 200_000
+
+
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+
+
+def _file_name_key(path: str) -> str:
+    """A file path without its scheme, leading slashes or URL escapes, as the join key."""
+    import re
+    from urllib.parse import unquote
+
+    return "/" + unquote(re.sub(_SCHEME, "", path))
+
 
 def with_landing_key(scan: DataFrame) -> DataFrame:
     """Add ``landing_key`` = file ordinal << 40 | row index in file.
@@ -91,17 +105,22 @@ def with_landing_key(scan: DataFrame) -> DataFrame:
     files = sorted(scan.inputFiles())
     if len(files) >= 1 << (63 - ROW_BITS):
         raise ValueError("too many landed files for the landing key layout")
-    keyed = scan.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_row", F.col("_metadata.row_index")
-    )
+    # The listing and the scan spell paths differently (file:/ or file:///, escapes), so
+    # both sides are reduced to the same plain form before they are matched.
+    plain = F.concat(F.lit("/"), F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")))
+    keyed = scan.withColumn("_file", plain).withColumn("_row", F.col("_metadata.row_index"))
     if len(files) <= 1:
         ordinal = F.lit(0).cast("long")
         return keyed.withColumn(
             "landing_key", F.shiftleft(ordinal, ROW_BITS) + F.col("_row")
         ).drop("_file", "_row")
-    listing = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_file string, _ordinal long")
-    # The listing has one row per file, a known and small size, so it is broadcast.
-    out = keyed.join(F.broadcast(listing), "_file", "left")
+    listing = spark.createDataFrame(
+        [(_file_name_key(f), i) for i, f in enumerate(files)], "_file string, _ordinal long"
+    )
+    # The listing has one row per file: broadcast while that count is small, else a shuffle join.
+    if len(files) <= MAX_BROADCAST_FILES:
+        listing = F.broadcast(listing)
+    out = keyed.join(listing, "_file", "left")
     return out.withColumn(
         "landing_key", F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
     ).drop("_file", "_row", "_ordinal")

@@ -39,7 +39,9 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: str) -> Da
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return df.join(F.broadcast(visible), "attempt", "left_semi").drop("attempt")
+    # The log grows by one row per micro-batch; the planner broadcasts it while it is
+    # under the broadcast threshold and shuffles beyond that.
+    return df.join(visible, "attempt", "left_semi").drop("attempt")
 
 
 def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, detail: str = "") -> None:
