@@ -76,12 +76,13 @@ def price_trend(facts: DataFrame, as_of: dt.date, years: int = 3) -> DataFrame:
 
 
 def _parse_year(text: str | None) -> int | None:
+    """An integer year from text such as '2021', or None when it is not a plain integer."""
+    import re
+
     if text is None:
         return None
-    try:
-        return int(str(text).strip())
-    except ValueError:
-        return None
+    value = str(text).strip()
+    return int(value) if re.fullmatch(r"[+-]?[0-9]+", value) else None
 
 
 def price_trend_filtered(

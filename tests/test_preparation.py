@@ -165,3 +165,45 @@ def test_landing_keys_with_awkward_file_names(spark, tmp_path):
     scan = spark.read.schema(schemas.PRICE_FEED).option("recursiveFileLookup", "true").parquet(str(base))
     keys = [r["landing_key"] for r in with_landing_key(scan).collect()]
     assert None not in keys and len(set(keys)) == 4
+
+
+def test_vendor_projection_matches_a_plain_json_parse(spark):
+    import json
+
+    from stockyard import jobs
+    from tests.conftest import data
+
+    for scale in ("sf0.01", "odd"):
+        root = data(scale)
+        got = {r["fetch_id"]: r.asDict() for r in jobs.project_vendor_profiles(spark, root).collect()}
+        want = {}
+        for r in spark.read.parquet(root + "/vendor_profiles.parquet").collect():
+            try:
+                obj = json.loads(r["payload"])
+            except ValueError:
+                continue
+            if not isinstance(obj, dict):
+                continue
+
+            def text(k):
+                v = obj.get(k)
+                return "" if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+            def num(k):
+                v = obj.get(k)
+                return None if v is None else float(v)
+
+            want[r["fetch_id"]] = dict(
+                fetch_id=r["fetch_id"], symbol=r["symbol"], company_name=text("longName"), exchange=text("exchange"),
+                currency=obj.get("currency") if obj.get("currency") is not None else "USD", country=text("country"),
+                sector=text("sector"), industry=text("industry"), market_cap=num("marketCap"),
+                ipo_date=text("ipoExpectedDate"), website=text("website"), employees=num("fullTimeEmployees"),
+                description=text("longBusinessSummary")[:300],
+            )
+        assert got == want
+
+
+def test_unparseable_years_fall_back_to_defaults():
+    from stockyard.operators.dashboard import _parse_year
+
+    assert _parse_year(" 2021 ") == 2021 and _parse_year("2_021") is None and _parse_year("x") is None
