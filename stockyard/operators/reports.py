@@ -279,26 +279,38 @@ def _label(col: str, level: str, total_label: str, as_text: bool = False) -> Col
     return F.when(F.col(level) == 1, F.lit(total_label)).otherwise(value)
 
 
+def _with_sentinel(f: DataFrame, cols: list[str]) -> DataFrame:
+    """Facts (marked real) plus one all-NULL row, so every grouping level has a row.
+
+    Spark's rollup and cube return no grand total on empty input; the sentinel row makes
+    the all-levels group exist while every measure skips its NULLs, and rows are counted
+    through the marker, so the totals are unchanged. One scan of the facts suffices.
+    """
+    real = f.select(*cols).withColumn("_real", F.lit(1))
+    sentinel = f.sparkSession.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in real.dtypes])
+    return real.unionByName(sentinel)
+
+
+def _real_rows(name: str) -> M.Measure:
+    return M.Measure(name, [F.count("_real").alias(name)], F.col(name))
+
+
 def sector_year_rollup(facts: DataFrame, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
     """Rollup by sector and year with per-sector subtotals and a grand total that always exists."""
     f = with_sector(facts).filter(F.col("year").between(first_year, last_year))
+    base = _with_sentinel(f, ["sector", "year", "close", "daily_return_pct", "volume"])
     ms = [
-        M.rows("trading_records"),
+        _real_rows("trading_records"),
         M.mean("avg_close_price", "close", 2),
         M.mean("avg_daily_return_pct", "daily_return_pct", 4),
         M.total("total_vol_billions", "volume", 10**9, 2),
         M.sd("return_volatility", "daily_return_pct", 4),
     ]
-    levels = [F.grouping("sector").alias("g_sector"), F.grouping("year").alias("g_year")]
-    grouped = M.aggregate(f, [], ms, grouped=f.rollup("sector", "year"), extra=levels)
-    # The grand total comes from a global aggregate, which has a row even on no input.
-    detail = grouped.filter(F.col("g_sector") == 0)
-    total = M.global_aggregate(f, ms).select(
-        F.lit(None).cast("string").alias("sector"), F.lit(None).cast("int").alias("year"), "*",
-        F.lit(1).cast("byte").alias("g_sector"), F.lit(1).cast("byte").alias("g_year"),
-    )
-    both = detail.unionByName(total.select(*detail.columns))
-    out = both.select(
+    levels = [F.grouping("sector").alias("g_sector"), F.grouping("year").alias("g_year"),
+              F.max("_real").alias("_has_real")]
+    grouped = M.aggregate(base, [], ms, grouped=base.rollup("sector", "year"), extra=levels)
+    kept = grouped.filter(F.col("_has_real").isNotNull() | (F.col("g_sector") == 1))
+    out = kept.select(
         _label("sector", "g_sector", ALL_SECTORS).alias("sector"),
         _label("year", "g_year", ALL_YEARS, as_text=True).alias("year"),
         *[m.name for m in ms],
@@ -319,23 +331,20 @@ def sector_year_region_cube(
     f = with_sector(facts).filter(F.col("year").between(first_year, last_year))
     # Region comes from the small country dimension; broadcast when under the threshold.
     f = f.join(countries.select("country_code", "region"), "country_code", "left")
+    base = _with_sentinel(f, ["sector", "year", "region", "symbol", "daily_return_pct", "volume"])
     ms = [
-        M.rows("records"),
+        _real_rows("records"),
         M.distinct("num_stocks", "symbol"),
         M.mean("avg_daily_return_pct", "daily_return_pct", 4),
         M.sd("volatility", "daily_return_pct", 4),
         M.total("total_vol_billions", "volume", 10**9, 2),
     ]
-    levels = [F.grouping("sector").alias("g_s"), F.grouping("year").alias("g_y"), F.grouping("region").alias("g_r")]
-    grouped = M.aggregate(f, [], ms, grouped=f.cube("sector", "year", "region"), extra=levels)
-    detail = grouped.filter(~((F.col("g_s") == 1) & (F.col("g_y") == 1) & (F.col("g_r") == 1)))
-    total = M.global_aggregate(f, ms).select(
-        F.lit(None).cast("string").alias("sector"), F.lit(None).cast("int").alias("year"),
-        F.lit(None).cast("string").alias("region"), "*",
-        *[F.lit(1).cast("byte").alias(g) for g in ("g_s", "g_y", "g_r")],
-    )
-    both = detail.unionByName(total.select(*detail.columns))
-    return both.select(
+    levels = [F.grouping("sector").alias("g_s"), F.grouping("year").alias("g_y"), F.grouping("region").alias("g_r"),
+              F.max("_real").alias("_has_real")]
+    grouped = M.aggregate(base, [], ms, grouped=base.cube("sector", "year", "region"), extra=levels)
+    everything = (F.col("g_s") == 1) & (F.col("g_y") == 1) & (F.col("g_r") == 1)
+    kept = grouped.filter(F.col("_has_real").isNotNull() | everything)
+    return kept.select(
         _label("sector", "g_s", ALL_SECTORS).alias("sector"),
         _label("year", "g_y", ALL_YEARS, as_text=True).alias("year"),
         _label("region", "g_r", ALL_REGIONS).alias("region"),
