@@ -410,13 +410,13 @@ def dashboard_refresh(
 # ---------------------------------------------------------------- checks
 
 
-def _checks(spark, root):
+def _warehouse_and_facts(spark, root):
     w = Warehouse(spark, root)
     return w, w.facts
 
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _checks(spark, root)
+    w, f = _warehouse_and_facts(spark, root)
     return Q.check_row_counts({
         "calendar": w.calendar, "sector": w.sectors, "exchange": w.exchanges, "country": w.countries,
         "cap_tier": w.cap_tiers, "company": w.history, "fact": f,
@@ -424,28 +424,28 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_fact_volume(spark: SparkSession, root: str, min_rows: int = 100_000) -> DataFrame:
-    return Q.check_fact_volume(_checks(spark, root)[1], min_rows)
+    return Q.check_fact_volume(_warehouse_and_facts(spark, root)[1], min_rows)
 
 
 def check_orphans(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _checks(spark, root)
+    w, f = _warehouse_and_facts(spark, root)
     return Q.check_orphans(f, w.calendar, w.history, w.sectors, w.countries)
 
 
 def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_duplicates(_checks(spark, root)[1])
+    return Q.check_duplicates(_warehouse_and_facts(spark, root)[1])
 
 
 def check_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_nulls(_checks(spark, root)[1])
+    return Q.check_nulls(_warehouse_and_facts(spark, root)[1])
 
 
 def check_price_rules(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_price_rules(_checks(spark, root)[1])
+    return Q.check_price_rules(_warehouse_and_facts(spark, root)[1])
 
 
 def check_date_coverage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return Q.check_date_coverage(_checks(spark, root)[1], as_of)
+    return Q.check_date_coverage(_warehouse_and_facts(spark, root)[1], as_of)
 
 
 def check_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +453,7 @@ def check_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _checks(spark, root)
+    w, f = _warehouse_and_facts(spark, root)
     return Q.check_symbol_coverage(f, w.history)
 
 
