@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators import measures as M
-from stockyard.operators.reports import first_last_close, total_return_pct
+from stockyard.operators.reports import first_last_close, in_years, total_return_pct
 
 
 def _years_back(as_of: dt.date, years: int) -> dt.date:
@@ -92,7 +92,7 @@ def price_trend_filtered(
     start, end = _parse_year(start_year), _parse_year(end_year)
     if start is None or end is None:
         start, end = 2021, 2026
-    f = facts.filter(F.col("year").between(start, end))
+    f = facts.filter(in_years(start, end))
     if sector is not None:
         f = f.filter(F.col("sector") == F.lit(sector))
     return _monthly_close(f)
@@ -177,7 +177,7 @@ def _insight_filter(
 ) -> DataFrame:
     f = facts.filter(F.col("sector").isNotNull())
     if use_years and start_year is not None and end_year is not None:
-        f = f.filter(F.col("year").between(int(start_year), int(end_year)))
+        f = f.filter(in_years(int(start_year), int(end_year)))
     if sector is not None:
         f = f.filter(F.col("sector") == F.lit(sector))
     return f

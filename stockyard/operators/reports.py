@@ -19,6 +19,23 @@ ALL_YEARS = "★ ALL YEARS"
 ALL_REGIONS = "★ ALL REGIONS"
 
 
+def in_years(first: int | None = None, last: int | None = None) -> Column:
+    """Facts whose year lies in [first, last], stated twice on purpose.
+
+    On the partition column it prunes year partitions of the stored fact table; on
+    trade_date it becomes a range on the bar time of a landed scan, which the Parquet
+    reader uses to skip row groups.
+    """
+    import datetime as dt
+
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col("year") >= first) & (F.col("trade_date") >= F.lit(dt.date(first, 1, 1)))
+    if last is not None:
+        cond = cond & (F.col("year") <= last) & (F.col("trade_date") <= F.lit(dt.date(last, 12, 31)))
+    return cond
+
+
 def with_sector(facts: DataFrame) -> DataFrame:
     return facts.filter(F.col("sector").isNotNull())
 
@@ -86,7 +103,7 @@ def sector_performance(facts: DataFrame) -> DataFrame:
 
 def monthly_sector_volume(facts: DataFrame, from_year: int = 2023) -> DataFrame:
     """Weekday volume per (year, month, sector) from a start year."""
-    f = with_sector(facts).filter((F.col("year") >= from_year) & is_weekday("trade_date"))
+    f = with_sector(facts).filter(in_years(from_year) & is_weekday("trade_date"))
     f = f.withColumn("month", F.month("trade_date")).withColumn("month_name", month_name("trade_date"))
     out = M.aggregate(
         f,
@@ -129,7 +146,7 @@ def most_volatile_stocks(facts: DataFrame, history: DataFrame, top: int = 15) ->
 
 def sector_yoy(facts: DataFrame, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
     """Yearly sector averages with the change of the rounded average price from the year before."""
-    f = with_sector(facts).filter(F.col("year").between(first_year, last_year))
+    f = with_sector(facts).filter(in_years(first_year, last_year))
     yearly = M.aggregate(
         f,
         ["sector", "year"],
@@ -205,7 +222,7 @@ def tier_risk_return(facts: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def quarterly_summary(facts: DataFrame, from_year: int = 2024) -> DataFrame:
     """Market activity per (year, fiscal quarter), weekends included."""
-    f = facts.filter(F.col("year") >= from_year).withColumn("fiscal_quarter", fiscal_quarter("trade_date"))
+    f = facts.filter(in_years(from_year)).withColumn("fiscal_quarter", fiscal_quarter("trade_date"))
     out = M.aggregate(
         f,
         ["year", "fiscal_quarter"],
@@ -228,7 +245,7 @@ def moving_averages(
     facts: DataFrame, sector: str = "Technology", symbols: list[str] | None = None, from_year: int = 2024
 ) -> DataFrame:
     """30- and 90-row trailing means of the close per symbol, after filtering."""
-    f = facts.filter((F.col("sector") == sector) & (F.col("year") >= from_year))
+    f = facts.filter((F.col("sector") == sector) & in_years(from_year))
     if symbols is not None:
         f = f.filter(F.col("symbol").isin(list(symbols)))
     f = f.select("symbol", "trade_date", "record_id", "close", "volume")
@@ -297,7 +314,7 @@ def _real_rows(name: str) -> M.Measure:
 
 def sector_year_rollup(facts: DataFrame, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
     """Rollup by sector and year with per-sector subtotals and a grand total that always exists."""
-    f = with_sector(facts).filter(F.col("year").between(first_year, last_year))
+    f = with_sector(facts).filter(in_years(first_year, last_year))
     base = _with_sentinel(f, ["sector", "year", "close", "daily_return_pct", "volume"])
     ms = [
         _real_rows("trading_records"),
@@ -328,7 +345,7 @@ def sector_year_region_cube(
     facts: DataFrame, countries: DataFrame, first_year: int = 2023, last_year: int = 2026
 ) -> DataFrame:
     """Cube over sector, year and region; the all-levels row always exists."""
-    f = with_sector(facts).filter(F.col("year").between(first_year, last_year))
+    f = with_sector(facts).filter(in_years(first_year, last_year))
     # Region comes from the small country dimension; broadcast when under the threshold.
     f = f.join(countries.select("country_code", "region"), "country_code", "left")
     base = _with_sentinel(f, ["sector", "year", "region", "symbol", "daily_return_pct", "volume"])
