@@ -248,8 +248,10 @@ def moving_averages(
     f = facts.filter((F.col("sector") == sector) & in_years(from_year))
     if symbols is not None:
         f = f.filter(F.col("symbol").isin(list(symbols)))
-    f = f.select("symbol", "trade_date", "record_id", "close", "volume")
-    means = trailing_means(f, "symbol", "trade_date", "record_id", "close", {"ma_30_day": 30, "ma_90_day": 90}, 2)
+    f = f.select("symbol", "trade_date", "record_id", "price_key", "close", "volume")
+    # Replayed copies share a record_id; the unique price_key orders them among themselves.
+    means = trailing_means(f, "symbol", ["trade_date", "record_id", "price_key"], "close",
+                           {"ma_30_day": 30, "ma_90_day": 90}, 2)
     return means.select(
         "trade_date",
         "symbol",

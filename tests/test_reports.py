@@ -59,12 +59,26 @@ def test_moving_averages_across_blocks_match_a_plain_window(spark):
     # Several rows per day, so positions inside a day follow record_id.
     rows = [fact(i, "A", day0 + dt.timedelta(days=i // 7), (i * 37) % 101 + 1, ret=0) for i in range(700)]
     df = facts(spark, rows).select("symbol", "trade_date", "record_id", "close")
-    got = trailing_means(df, "symbol", "trade_date", "record_id", "close", {"m": 30}, 2, block_rows=64)
+    got = trailing_means(df, "symbol", ["trade_date", "record_id"], "close", {"m": 30}, 2, block_rows=64)
     w = Window.partitionBy("symbol").orderBy("trade_date", "record_id").rowsBetween(-29, 0)
     want = df.withColumn("m", F.round(F.avg("close").over(w), 2).cast("double"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_positions_split_a_hot_group_of_copies(spark):
+    from stockyard.operators.windows import positions
+
+    day0 = dt.date(2024, 1, 1)
+    # One record delivered 300 times on one day, plus a few ordinary rows.
+    rows = [fact(i, "A", day0, 10, record_id=7) for i in range(300)]
+    rows += [fact(1000 + i, "A", day0 + dt.timedelta(days=1 + i), 10, record_id=100 + i) for i in range(5)]
+    df = facts(spark, rows).select("symbol", "trade_date", "record_id", "price_key")
+    pos = positions(df, "symbol", ["trade_date", "record_id", "price_key"], partitions=6).collect()
+    assert sorted(r["_pos"] for r in pos) == list(range(305))
+    late = sorted((r["_pos"], r["record_id"]) for r in pos if r["record_id"] >= 100)
+    assert late == [(300 + i, 100 + i) for i in range(5)]
+
+
 def test_month_open_and_close_and_summed_return(spark):
     rows = [
         fact(1, "A", dt.date(2024, 1, 2), 11, open_=10, ret=10),
