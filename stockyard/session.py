@@ -23,10 +23,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame reliably in the checkpoint folder, ending its lineage.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    A reliable checkpoint survives the loss of the executors that computed it. The
+    folder is the session's ``spark.checkpoint.dir``; a session that names none gets a
+    checkpoint folder inside its warehouse directory.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; lineage cannot be cut reliably")
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(warehouse_root(spark) + "/_checkpoints")
     return df.checkpoint(eager=True)
 
 
