@@ -43,8 +43,8 @@ def truncate_to_long(c: Column | str) -> Column:
     return nan_to_null(c).try_cast(LongType())
 
 
-def positive_or_null_long(c: Column | str) -> Column:
-    """Truncated long, with NaN, junk and a zero result turned into NULL."""
+def nonzero_long(c: Column | str) -> Column:
+    """Truncated long; NaN, junk and a zero result become NULL, negatives stay."""
     v = truncate_to_long(c)
     return F.when(v != 0, v)
 

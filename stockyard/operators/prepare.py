@@ -12,7 +12,7 @@ from stockyard.functions.numeric import (
     PRICE,
     RETURN_PCT,
     nan_to_null,
-    positive_or_null_long,
+    nonzero_long,
     to_price,
     truncate_to_long,
 )
@@ -101,8 +101,8 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
         F.coalesce(blank_to_null("country"), F.lit("USA")).alias("country"),
         blank_to_null("sector").alias("sector"),
         blank_to_null("industry").alias("industry"),
-        positive_or_null_long("market_cap").alias("market_cap"),
-        positive_or_null_long("employees").alias("employees"),
+        nonzero_long("market_cap").alias("market_cap"),
+        nonzero_long("employees").alias("employees"),
         blank_to_null("website").alias("website"),
         blank_to_null("description").alias("description"),
     )
