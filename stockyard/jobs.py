@@ -49,6 +49,11 @@ def price_feed_profile(spark: SparkSession, root: str, target_rows: int = 100_00
     return P.price_feed_profile(Warehouse(spark, root).staged, target_rows)
 
 
+def late_delivery_profile(spark: SparkSession, root: str, late_after_days: int = 1) -> DataFrame:
+    """Per bar month: deliveries, late deliveries and their share, and the delay in days."""
+    return P.delivery_lateness(Warehouse(spark, root).landed.price_feed(), late_after_days)
+
+
 def sector_company_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.sector_company_counts(Warehouse(spark, root).landed.company_profiles())
 

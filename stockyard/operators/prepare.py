@@ -224,3 +224,33 @@ def vendor_payload_skips(vendor: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payloads"),
         F.count_if(F.col("_map").isNull()).alias("skipped"),
     )
+
+
+def delivery_lateness(feed: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """How late landed bars arrive, per calendar month of the bar.
+
+    A delivery's delay is the number of days from the bar's day to the day it landed; a
+    delivery is late when that exceeds ``late_after_days``. Counts and the mean delay are
+    exact (the mean is rounded half away from zero from integer sums).
+    """
+    from stockyard.functions.numeric import rounded_quotient, rounded_ratio_pct
+
+    delay = F.datediff(F.col("received_at").cast("date"), F.col("bar_ts").cast("date"))
+    d = feed.select(
+        F.year("bar_ts").alias("year"), F.month("bar_ts").alias("month"), delay.alias("_delay")
+    )
+    agg = d.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("_delay") > late_after_days).alias("late_deliveries"),
+        F.max("_delay").alias("max_delay_days"),
+        F.sum(F.col("_delay").cast("decimal(38,0)")).alias("_delay_sum"),
+    )
+    return agg.select(
+        "year",
+        "month",
+        "deliveries",
+        "late_deliveries",
+        rounded_ratio_pct("late_deliveries", "deliveries", 1).alias("late_pct"),
+        "max_delay_days",
+        rounded_quotient("_delay_sum", "deliveries", 0, 2).alias("avg_delay_days"),
+    ).orderBy("year", "month")

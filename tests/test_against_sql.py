@@ -10,6 +10,7 @@ from stockyard.operators import (
     dashboard_sql,
     facts_sql,
     maintenance_sql,
+    prepare_sql,
     quality_sql,
     reports_sql,
     scd_sql,
@@ -78,6 +79,7 @@ CASES = {
     "current_companies": (jobs.current_companies, scd_sql.CURRENT_COMPANIES_SQL),
     "apply_profile_amendments": (jobs.apply_profile_amendments, scd_sql.APPLY_PROFILE_AMENDMENTS_SQL),
     "unpivot_quote_grid": (jobs.unpivot_quote_grid, scd_sql.UNPIVOT_QUOTE_GRID_SQL),
+    "late_delivery_profile": (jobs.late_delivery_profile, prepare_sql.LATE_DELIVERY_PROFILE_SQL),
 }
 
 TABLES = ["price_feed", "company_profiles", "vendor_profiles", "profile_amendments", "load_runs", "quote_grid"]
