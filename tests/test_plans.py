@@ -146,3 +146,22 @@ def test_staged_table_files_are_in_symbol_and_day_order(spark, tmp_path):
         keys += [(r["symbol"], r["trade_date"], r["record_id"])
                  for r in spark.read.parquet(f).select("symbol", "trade_date", "record_id").collect()]
     assert keys == sorted(keys) and len(keys) == w.staged.count()
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    from stockyard.operators import maintenance as MT
+    from tests.helpers import fact, facts
+
+    # One symbol holds most rows, as one heavily watched ticker does.
+    rows = [fact(i, "HOT", dt.date(2024, 1, 2) + dt.timedelta(days=i % 20), 10 + i % 7, record_id=i)
+            for i in range(600)]
+    rows += [fact(1000 + i, f"S{i}", dt.date(2024, 1, 2), 10) for i in range(20)]
+    f = facts(spark, rows)
+    for df in (R.first_last_close(f), MT.keep_earliest(f)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_min_by" in plan
+        assert plan.index("partial_min_by") > plan.index("Exchange hashpartitioning")
+    got = {r["symbol"]: r for r in R.first_last_close(f).collect()}
+    assert float(got["HOT"]["start_close"]) == 10.0 and float(got["HOT"]["end_close"]) == 10 + 599 % 7
