@@ -165,3 +165,17 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         assert plan.index("partial_min_by") > plan.index("Exchange hashpartitioning")
     got = {r["symbol"]: r for r in R.first_last_close(f).collect()}
     assert float(got["HOT"]["start_close"]) == 10.0 and float(got["HOT"]["end_close"]) == 10 + 599 % 7
+
+
+def test_loaded_and_rejected_rows_partition_the_staged_rows(spark):
+    from stockyard.operators import facts as FX
+
+    w = Warehouse(spark, data("odd"))
+    classified = FX.classify_staged(w.staged, w.history)
+    loaded = classified.filter(F.col("reason").isNull()).select("landing_key")
+    rejected = classified.filter(F.col("reason").isNotNull()).select("landing_key")
+    staged = w.staged.select("landing_key")
+    assert loaded.join(rejected, "landing_key", "inner").count() == 0
+    assert loaded.count() + rejected.count() == staged.count()
+    assert w.facts.count() == loaded.count() and w.rejected.count() == rejected.count()
+    assert staged.distinct().count() == staged.count()

@@ -207,3 +207,16 @@ def test_unparseable_years_fall_back_to_defaults():
     from stockyard.operators.dashboard import _parse_year
 
     assert _parse_year(" 2021 ") == 2021 and _parse_year("2_021") is None and _parse_year("x") is None
+
+
+def test_delivery_lateness(spark):
+    rows = [
+        _bar(1, "A", 1.0, 1.0, 1.0, 1.0, 1.0, day=dt.datetime(2024, 3, 4)),
+        (2, "A", dt.datetime(2024, 3, 5), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 3, 5, 22, 0)),
+        (3, "A", dt.datetime(2024, 3, 6), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 3, 20, 9, 0)),
+    ]
+    out = P.delivery_lateness(_feed(spark, rows)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["deliveries"], r["late_deliveries"], r["max_delay_days"]) == (3, 1, 14)
+    assert r["late_pct"] == 33.3 and r["avg_delay_days"] == 4.67
