@@ -14,7 +14,7 @@ from stockyard.llm.packing import pack_documents
 from stockyard.llm.sharding import contiguous_shards
 from stockyard.llm.simhash import near_copies
 from stockyard.llm.suffix_index import remove_repeated_bytes
-from stockyard.llm.toxicity import expected_grade, fit_grades
+from stockyard.llm.toxicity import expected_grade, fit_grades, sample_labels
 from stockyard.llm.url_filter import LABELLED_URLS, Rule, filter_urls, train_url_classifier
 from stockyard.llm.window_dedup import remove_repeated_passages
 
@@ -42,7 +42,9 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> Da
     document is grade 1, in one of poor quality grade 2.
     """
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    graded = labelled.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    # The sample's size is bounded by its default, so it is broadcast and no text is shuffled.
+    sample = sample_labels(labels.select("doc_id", grade.alias("grade")).filter("grade is not null"), "doc_id")
+    graded = labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return docs.withColumn("expected_grade", expected_grade(F.col("text"), fit_grades(graded)))
 
 

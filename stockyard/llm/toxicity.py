@@ -45,17 +45,20 @@ def word_buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> LOG2_BUCKETS, pairs & ((1 << LOG2_BUCKETS) - 1)
 
 
-def fit_grades(labelled: DataFrame, most_rows: int = 20_000, least_share: float = 0.01, steps: int = 200, penalty: float = 1e-3) -> GradeModel:
+def sample_labels(labels: DataFrame, key: str, most_rows: int = 20_000) -> DataFrame:
+    """At most ``most_rows`` labelled rows, those whose ``key`` hashes lowest, however the table is stored."""
+    return labels.orderBy(F.xxhash64(key), key).limit(most_rows)
+
+
+def fit_grades(labelled: DataFrame, least_share: float = 0.01, steps: int = 200, penalty: float = 1e-3) -> GradeModel:
     """Fits the model to ``text`` and integer ``grade`` (0 is harmless).
 
-    At most ``most_rows`` labelled rows are used, those whose text and grade hash lowest,
-    so the choice does not depend on how the table is stored; copies among them count once.
-    Words in less than ``least_share`` of them are ignored, or else mislabelled texts would
-    be learnt by heart. Rows with a null text or grade are ignored. With fewer than two
+    The hashed words of all given rows go to the driver, so choose a bounded number with
+    ``sample_labels``; copies count once. Words in less than ``least_share`` of the texts are
+    ignored, or else mislabelled texts would be learnt by heart. Rows with a null text or grade are ignored. With fewer than two
     grades the model gives every text grade 0.
     """
     sample = labelled.filter("text is not null and grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
-    sample = sample.orderBy(F.xxhash64("text", "grade")).limit(most_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
