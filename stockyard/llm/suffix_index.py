@@ -158,35 +158,31 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 28)
     parts = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // PART_BYTES + 1
     found = docs.mapInArrow(candidates, "anchor long, id long, start int, piece binary")
     dealt = found.repartition(parts, "anchor").select("id", "start", "piece").sortWithinPartitions("id")
-    spans = dealt.mapInArrow(matches, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    spans = dealt.mapInArrow(matches, "id long, first int, end int").groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
     kept = docs.join(spans, "id", "left").mapInArrow(_without, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", "doc_id")
 
 
 def _spans(index: SuffixIndex, table: pa.Table) -> pa.RecordBatch:
-    """One row per document with its repeated spans, as pairs of 32-bit first and end bytes."""
+    """Document, first and end byte of every repeated span."""
     table = table.combine_chunks()
     ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
     rows, first, end = index.add(ids, table["piece"].combine_chunks())
-    order = np.lexsort((first + starts[rows], ids[rows]))
-    rows, first, end = rows[order], first[order], end[order]
-    pairs = np.stack([first + starts[rows], end + starts[rows]], 1).astype(np.int32)
-    cuts = np.flatnonzero(np.diff(ids[rows], prepend=ids[rows[:1]] - 1)) if len(rows) else rows
-    packed = [p.tobytes() for p in np.split(pairs, cuts[1:])] if len(rows) else []
-    return pa.RecordBatch.from_arrays([pa.array(ids[rows[cuts]], pa.int64()), pa.array(packed, pa.binary())], ["id", "spans"])
+    columns = [ids[rows], (starts[rows] + first).astype(np.int32), (starts[rows] + end).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "first", "end"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         out = []
-        for i, spans in enumerate(batch.column("spans").to_pylist()):
+        for i, (firsts, ends) in enumerate(zip(batch.column("firsts"), batch.column("ends"), strict=True)):
             text = data[offsets[i] : offsets[i + 1]]
-            if not spans:
+            if not firsts.is_valid:
                 out.append((len(text), 0, 0, text.tobytes()))
                 continue
-            pairs = np.minimum(np.frombuffer(b"".join(spans), np.int32).reshape(-1, 2), len(text))
-            change = np.bincount(pairs[:, 0], minlength=len(text) + 1) - np.bincount(pairs[:, 1], minlength=len(text) + 1)
+            edges = [np.bincount(np.minimum(x.values.to_numpy(), len(text)), minlength=len(text) + 1) for x in (firsts, ends)]
+            change = edges[0] - edges[1]
             gone = np.cumsum(change[:-1]) > 0
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((len(text), int(gone.sum()), runs, text[~gone].tobytes()))
