@@ -138,8 +138,9 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 28)
             found, rows, starts, lengths, data, offsets = _pieces(batch, size)
             kept = np.flatnonzero(sketch.maybe_repeated(found))
             rows, starts = rows[kept], starts[kept]
-            columns = [found[kept].view(np.int64), batch.column("id").to_numpy()[rows], (starts - offsets[rows]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, lengths[kept])], ["anchor", "id", "start", "piece"])
+            buckets = (found[kept] >> np.uint64(48)).astype(np.int32)
+            columns = [buckets, batch.column("id").to_numpy()[rows], (starts - offsets[rows]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, lengths[kept])], ["bucket", "id", "start", "piece"])
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held = SuffixIndex(size), []
@@ -156,8 +157,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 28)
             yield _spans(index, pa.Table.from_batches(held))
 
     parts = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // PART_BYTES + 1
-    found = docs.mapInArrow(candidates, "anchor long, id long, start int, piece binary")
-    dealt = found.repartition(parts, "anchor").select("id", "start", "piece").sortWithinPartitions("id")
+    found = docs.mapInArrow(candidates, "bucket int, id long, start int, piece binary")
+    dealt = found.repartition(parts, "bucket").select("id", "start", "piece").sortWithinPartitions("id")
     spans = dealt.mapInArrow(matches, "id long, first int, end int").groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
     kept = docs.join(spans, "id", "left").mapInArrow(_without, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", "doc_id")
