@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ NO_ID = -(1 << 63)
 
 
 class SuffixIndex:
-    """Sorted suffixes, cut to ``size`` bytes, of all texts added so far."""
+    """Sorted suffixes, cut to ``size`` bytes, of all texts added so far, and the texts' digests."""
 
     def __init__(self, size: int):
-        self.size, self.levels = size, []
+        self.size, self.levels, self.digests = size, [], set()
 
     def add(self, docs: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Adds texts of at least ``size`` bytes, sorted by document, and finds their repeats.
@@ -44,9 +45,20 @@ class SuffixIndex:
         """
         coded = texts.dictionary_encode()
         which = coded.indices.to_numpy()
-        data, offsets = text_bytes(coded.dictionary)
+        whole = docs > docs[np.unique(which, return_index=True)[1]][which]
+        # A text that an earlier batch held needs no search; all of it repeats.
+        digests = [xxhash.xxh3_128_digest(text) for text in coded.dictionary.to_pylist()]
+        new = np.fromiter((d not in self.digests for d in digests), bool, len(digests))
+        self.digests.update(digests)
+        whole |= ~new[which]
+        copies, rows = np.flatnonzero(whole), np.flatnonzero(~whole)
+        sizes = np.diff(text_bytes(texts)[1])
+        if not len(rows):
+            return copies, np.zeros(len(copies), np.int64), sizes
+        text_in = (np.cumsum(new) - 1)[which[rows]]
+        data, offsets = text_bytes(coded.dictionary.filter(pa.array(new)))
         lengths = np.diff(offsets)
-        owner = docs[np.unique(which, return_index=True)[1]]
+        owner = docs[rows[np.unique(text_in, return_index=True)[1]]]
 
         count = lengths - self.size + 1
         text_of = np.repeat(np.arange(len(count)), count)
@@ -68,15 +80,12 @@ class SuffixIndex:
         begins = np.flatnonzero(repeats & (edge | ~np.concatenate([[False], repeats[:-1]])))
         stops = np.flatnonzero(repeats & (np.append(edge[1:], True) | ~np.append(repeats[1:], False)))
         first_run = np.searchsorted(text_of[begins], np.arange(len(count) + 1))
-        whole = docs > owner[which]
-        rows = np.flatnonzero(~whole)
-        n = np.diff(first_run)[which[rows]]
-        pick = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first_run[which[rows]], n)
-        copies = np.flatnonzero(whole)
+        n = np.diff(first_run)[text_in]
+        pick = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first_run[text_in], n)
         return (
             np.concatenate([copies, np.repeat(rows, n)]),
             np.concatenate([np.zeros(len(copies), np.int64), place[begins[pick]]]),
-            np.concatenate([lengths[which[copies]], place[stops[pick]] + self.size]),
+            np.concatenate([sizes[copies], place[stops[pick]] + self.size]),
         )
 
     def _holds(self, suffixes: np.ndarray) -> np.ndarray:
