@@ -1,8 +1,7 @@
 """A count-min sketch that tells which hashes may occur more than once in a corpus.
 
-Counters stop at two, so a counter is two bits: seen once, seen again. Every partition
-sketches its own hashes; partial sketches are merged block by block; the merged "seen
-again" bits are broadcast. Their size is fixed by ``log2_cells``, whatever the corpus
+Counters stop at two. Every partition sketches its own hashes; partial sketches are added
+up block by block; the cells that reach two are broadcast. Their size is fixed by ``log2_cells``, whatever the corpus
 holds. Counts are never underestimated: a hash that occurs twice is always reported.
 Others are reported by chance when their cells are shared, which costs the caller work
 but never changes its result.
@@ -37,8 +36,10 @@ class RepeatSketch:
         if self.bits is None:
             self.bits = np.zeros((ROWS << self.log2_cells) // 8, np.uint8)
             for block, packed in self.blocks.value.items():
+                flags = np.zeros(BLOCK_CELLS, bool)
+                flags[_unpack(packed)] = True
                 start = block * BLOCK_CELLS // 8
-                self.bits[start : start + BLOCK_CELLS // 8] = _unpack(packed)
+                self.bits[start : start + BLOCK_CELLS // 8] = np.packbits(flags, bitorder="little")
         found = np.ones(len(hashes), bool)
         for row in range(ROWS):
             cells = _cells(hashes, row, self.log2_cells)
@@ -63,16 +64,14 @@ def sketch_repeats(
             yield from _blocks(np.concatenate(gathered), log2_cells)
 
     def merged(batches):
-        sums: dict[int, list[np.ndarray]] = {}
+        counts: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, once, again in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                once, again = _unpack(once), _unpack(again)
-                if block in sums:
-                    old_once, old_again = sums[block]
-                    again |= old_again | (once & old_once)
-                    once |= old_once
-                sums[block] = [once, again]
-        kept = {k: _pack(again) for k, (_, again) in sums.items() if again.any()}
+            for block, *found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                seen = counts.setdefault(block, np.zeros(BLOCK_CELLS, np.uint8))
+                for cells in found:
+                    seen[_unpack(cells)] += 1
+                np.minimum(seen, 2, out=seen)
+        kept = {k: _pack(np.flatnonzero(seen == 2)) for k, seen in counts.items() if seen.max() == 2}
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(kept), pa.int32()), "again": pa.array(list(kept.values()), pa.binary())})
 
     parts = df.mapInArrow(partial, "block int, once binary, again binary")
@@ -95,21 +94,21 @@ def _blocks(hashes: np.ndarray, log2_cells: int) -> Iterator[pa.RecordBatch]:
         numbers = np.unique(once // BLOCK_CELLS)
         cuts = [(np.searchsorted(x, numbers * BLOCK_CELLS), np.searchsorted(x, (numbers + 1) * BLOCK_CELLS)) for x in (once, again)]
         columns = [
-            pa.array([_pack(_bits(x[a:b])) for a, b in zip(*cut, strict=True)], pa.binary())
+            pa.array([_pack(x[a:b] % BLOCK_CELLS) for a, b in zip(*cut, strict=True)], pa.binary())
             for x, cut in zip((once, again), cuts, strict=True)
         ]
         yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *columns], ["block", "once", "again"])
 
 
-def _bits(cells: np.ndarray) -> np.ndarray:
-    flags = np.zeros(BLOCK_CELLS, bool)
-    flags[cells % BLOCK_CELLS] = True
-    return np.packbits(flags, bitorder="little")
-
-
-def _pack(bits: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(bits.tobytes())
+def _pack(cells: np.ndarray) -> bytes:
+    """Ascending cells as gaps of one byte each; a byte of 255 only widens the next gap."""
+    gaps = np.diff(cells, prepend=0)
+    ends = np.cumsum(gaps // 255 + 1)
+    coded = np.full(int(ends[-1]) if len(ends) else 0, 255, np.uint8)
+    coded[ends - 1] = gaps % 255
+    return zstandard.ZstdCompressor(level=1).compress(coded.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(bytearray(zstandard.ZstdDecompressor().decompress(packed)), np.uint8)
+    coded = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.cumsum(coded, dtype=np.int64)[coded != 255]
