@@ -2,8 +2,8 @@
 
 Every window of ``size`` bytes belongs to its anchor, the smallest hash of a short string
 inside it, so equal windows have equal anchors. Windows next to each other that share an
-anchor travel together as one piece of text. Pieces whose anchor may occur elsewhere are
-dealt out by anchor and sorted by document; each partition then feeds them batch by batch
+anchor travel together as one piece of text. Pieces whose anchor and its surroundings may
+occur elsewhere are dealt out by anchor and sorted by document; each partition then feeds them batch by batch
 to its own index: a batch gets a suffix array, is merge-scanned against the arrays of
 earlier batches for matches of ``size`` bytes, and joins them, arrays of similar length
 being merged.
@@ -12,6 +12,7 @@ being merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.repeat_sketch import sketch_repeats
-from stockyard.llm.text_arrays import BYTE_CODES, binary_array, text_bytes, text_slices, window_hashes
+from stockyard.llm.text_arrays import BYTE_CODES, binary_array, joined, text_bytes, text_slices, window_hashes
 
 #: Bytes of the strings whose smallest hash anchors a window.
 ANCHOR = 16
@@ -103,53 +104,77 @@ class SuffixIndex:
             self.levels[-1] = np.sort(np.concatenate([self.levels[-1], last]), kind="stable")
 
 
-def _pieces(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
-    """Anchor, row, first byte and length of every piece; also the batch's bytes and offsets."""
-    data, offsets = text_bytes(batch.column("text"))
+class Pieces(NamedTuple):
+    """Runs of windows with one anchor: anchor's hash, row, first byte and length of each.
+
+    ``around`` has hashes of the 2 * ANCHOR bytes that end and that begin with the anchor,
+    and ``places`` their first bytes, -1 where they leave the row. Any window shows at least
+    one of the two, because what it holds beside the anchor is more than twice ANCHOR long.
+    """
+
+    anchors: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    around: np.ndarray
+    places: np.ndarray
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, size: int) -> Pieces:
     if len(data) < size:
         none = np.empty(0, np.int64)
-        return none.view(np.uint64), none, none, none, data, offsets
-    anchors, width = window_hashes(BYTE_CODES[0][data], ANCHOR), size - ANCHOR + 1
-    reach = 1
+        return Pieces(none.view(np.uint64), none, none, none, np.empty((2, 0), np.uint64), np.empty((2, 0), np.int64))
+    hashes, width = window_hashes(BYTE_CODES[0][data], ANCHOR), size - ANCHOR + 1
+    # Upper half of the hash, then the place: the least value tells where the first smallest hash is.
+    least, reach = (hashes >> np.uint64(32) << np.uint64(32)) + np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * reach <= width:
-        anchors, reach = np.minimum(anchors[:-reach], anchors[reach:]), 2 * reach
+        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     if reach < width:
-        anchors = np.minimum(anchors[: reach - width], anchors[width - reach :])
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[: len(anchors)]
-    windows = np.flatnonzero(offsets[1:][rows] - np.arange(len(anchors)) >= size)
-    anchors, rows = anchors[windows], rows[windows]
-    new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])) if len(windows) else windows
-    return anchors[new], rows[new], windows[new], np.diff(new, append=len(windows)) + size - 1, data, offsets
-
-
-def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 28) -> DataFrame:
+        least = np.minimum(least[: reach - width], least[width - reach :])
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(at)]
+    windows = np.flatnonzero(offsets[1:][rows] - np.arange(len(at)) >= size)
+    at, rows = at[windows], rows[windows]
+    new = np.flatnonzero(np.diff(at, prepend=-1))
+    lengths, at, rows = np.diff(new, append=len(windows)) + size - 1, at[new], rows[new]
+    places = np.stack([at - ANCHOR, at])
+    places = np.where((places >= offsets[rows]) & (places + 2 * ANCHOR <= offsets[rows + 1]), places, -1)
+    around = joined(hashes[np.maximum(places, 0)], hashes[np.maximum(places, 0) + ANCHOR])
+    return Pieces(hashes[at], rows, windows[new], lengths, around, places)
+
+
+def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 29) -> DataFrame:
     """Every document without the bytes that repeat a document of smaller ``doc_id``.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the other bytes. Texts are compared as UTF-8, so a cut may fall inside a
     character. A byte goes if any ``size`` bytes over it also start in a document with a
     smaller id; strings are those of the input. ``log2_cells`` sets the size of the sketch
-    that spares anchors found only once; it never changes the result.
+    that spares text found only once; it never changes the result.
 
-    A null text is empty. A null id counts as smaller than all others. Rows that repeat an
-    id are never earlier than one another.
+    ``size`` is at least 48. A null text is empty. A null id counts as smaller than all
+    others. Rows that repeat an id are never earlier than one another.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
-            yield _pieces(batch, size)[0]
+            found = _pieces(*text_bytes(batch.column("text")), size)
+            _, first = np.unique(found.places, return_index=True)  # neighbours may share a place
+            yield found.around.ravel()[first[found.places.ravel()[first] >= 0]]
 
-    sketch = sketch_repeats(docs.select("text"), anchors, log2_cells)
+    sketch = sketch_repeats(docs.select("text"), surroundings, log2_cells)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, rows, starts, lengths, data, offsets = _pieces(batch, size)
-            kept = np.flatnonzero(sketch.maybe_repeated(found))
-            rows, starts = rows[kept], starts[kept]
-            buckets = (found[kept] >> np.uint64(48)).astype(np.int32)
+            data, offsets = text_bytes(batch.column("text"))
+            found = _pieces(data, offsets, size)
+            repeated = sketch.maybe_repeated(found.around.ravel()).reshape(found.around.shape) & (found.places >= 0)
+            kept = np.flatnonzero(repeated.any(0))
+            rows, starts = found.rows[kept], found.starts[kept]
+            buckets = (found.anchors[kept] >> np.uint64(48)).astype(np.int32)
             columns = [buckets, batch.column("id").to_numpy()[rows], (starts - offsets[rows]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, lengths[kept])], ["bucket", "id", "start", "piece"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, found.lengths[kept])], ["bucket", "id", "start", "piece"])
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held = SuffixIndex(size), []

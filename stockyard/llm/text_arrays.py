@@ -97,13 +97,14 @@ def window_hashes(items: np.ndarray, size: int) -> np.ndarray:
     while True:
         if size & width:
             part = power[taken:]
-            whole = part if whole is None else _joined(whole[: len(part)], part)
+            whole = part if whole is None else joined(whole[: len(part)], part)
             taken += width
         if taken == size:
             return whole[: max(0, len(items) - size + 1)]
-        power = _joined(power[:-width], power[width:])
+        power = joined(power[:-width], power[width:])
         width *= 2
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of two neighbouring runs of items made into the hash of both together."""
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
