@@ -15,9 +15,8 @@ from pyspark.sql.types import DecimalType, LongType
 
 PRICE = DecimalType(12, 4)
 RETURN_PCT = DecimalType(8, 4)
-# Wide enough for any sum of volumes or prices over a very large table.
+# Wide enough for any sum of volumes over a very large table.
 WIDE_INT = DecimalType(38, 0)
-WIDE_SUM = DecimalType(38, 4)
 
 
 def col_of(c: Column | str) -> Column:
@@ -98,10 +97,11 @@ def round_to_double(c: Column | str, places: int) -> Column:
     return F.round(col_of(c), places).cast("double")
 
 
-def scaled_round(c: Column | str, divisor: int, places: int) -> Column:
-    """An exact decimal value divided by a power of ten, rounded half away from zero, as double."""
-    col = col_of(c).cast(WIDE_SUM)
-    return F.round(col / F.lit(divisor).cast(DecimalType(19, 0)), places).cast("double")
+def scaled_round(sum_col: str, sum_scale: int, divisor: int, places: int) -> Column:
+    """An exact sum with ``sum_scale`` fraction digits over ``divisor``, rounded once, half away from zero."""
+    num = f"CAST(`{sum_col}` * {10 ** (places + sum_scale)} AS DECIMAL(38,0))"
+    den = f"CAST({divisor * 10 ** sum_scale} AS DECIMAL(38,0))"
+    return F.expr(f"CAST({_half_away_div(num, den)} AS DOUBLE) / {10 ** places}")
 
 
 def exact_sd_parts(c: Column | str, scale: int, prefix: str) -> list[Column]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of text; Spark's one-argument trim() removes spaces only.
 _EDGE_CHARS = " \t"
+# Text of nothing but these is blank.
+_WHITE_SPACE = " \t\n\r\f\v"
 
 
 def trim_ws(c: Column | str) -> Column:
@@ -18,7 +20,7 @@ def trim_ws(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """Trimmed text, or NULL when the value is NULL, empty or only white space."""
     t = trim_ws(c)
-    return F.when(t != F.lit(""), t)
+    return F.when(F.btrim(t, F.lit(_WHITE_SPACE)) != F.lit(""), t)
 
 
 def is_blank(c: Column | str) -> Column:

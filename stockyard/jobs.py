@@ -167,7 +167,7 @@ def fact_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return FX.constraint_violations(w.history, w.facts)
+    return FX.constraint_violations(w.history, w.keyed().facts)
 
 
 # ---------------------------------------------------------------- reports
@@ -212,7 +212,7 @@ def quarterly_summary(spark: SparkSession, root: str, from_year: int = 2024) ->
 def moving_averages(
     spark: SparkSession, root: str, sector: str = "Technology", symbols: list[str] | None = None, from_year: int = 2024
 ) -> DataFrame:
-    return R.moving_averages(Warehouse(spark, root).facts, sector, symbols, from_year)
+    return R.moving_averages(Warehouse(spark, root).keyed().facts, sector, symbols, from_year)
 
 
 def country_exchange_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -487,7 +487,7 @@ def remove_duplicate_facts(
     spark: SparkSession, root: str, dry_run: bool = True, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Facts left after keeping the earliest delivered row per stock-day; rewrites only when not a dry run."""
-    kept = MT.keep_earliest(Warehouse(spark, root).facts)
+    kept = MT.keep_earliest(Warehouse(spark, root).keyed().facts)
     if dry_run:
         return kept.select(*DEDUP_COLUMNS)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
@@ -504,7 +504,7 @@ def apply_retention(
     """Publish the facts, then rewrite them without expired rows; returns the kept facts."""
     w = Warehouse(spark, root)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    facts = store.publish("fact", w.facts, partition_by=["year"])
+    facts = store.publish("fact", w.keyed().facts, partition_by=["year"])
     kept, _deleted = L.apply_retention(store, facts, as_of, retain_years)
     return kept.select("price_key", "symbol", "trade_date", "close", "volume")
 
@@ -519,7 +519,7 @@ def optimize_fact_table(spark: SparkSession, root: str, warehouse_dir: str | Non
 
     w = Warehouse(spark, root)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    store.publish("fact", w.facts, partition_by=["year"])
+    store.publish("fact", w.keyed().facts, partition_by=["year"])
     out = optimize_facts(store)
     return out.select("price_key", "symbol", "trade_date", "close", "volume")
 

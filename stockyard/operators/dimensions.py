@@ -118,6 +118,16 @@ def assign_surrogate_keys(
     return keyed.drop("_bucket", "_offset").select(key_col, *new_rows.columns)
 
 
+def extend_surrogate_keys(rows: DataFrame, stored: DataFrame | None, natural_key: list[str], key_col: str) -> DataFrame:
+    """``rows`` with the keys they have in ``stored``, and keys above all of those for the others."""
+    if stored is None:
+        return assign_surrogate_keys(rows, natural_key, key_col)
+    known = stored.select(key_col, *natural_key)
+    top = known.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
+    new = assign_surrogate_keys(rows.join(known, natural_key, "left_anti"), natural_key, key_col, start_after=top)
+    return rows.join(known, natural_key).select(key_col, *rows.columns).unionByName(new)
+
+
 def sector_dimension(clean_profiles: DataFrame) -> DataFrame:
     """Distinct sectors with the industry of the lowest-profile_id company in each."""
     return (

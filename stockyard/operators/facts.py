@@ -61,9 +61,9 @@ def classify_staged(
 
 
 def facts_from_classified(classified: DataFrame) -> DataFrame:
-    """Loaded rows of a classified staging frame, in the fact layout."""
+    """Loaded rows of a classified staging frame, in the fact layout; keyed if the staged rows are."""
     return classified.filter(F.col("reason").isNull()).select(
-        F.col("landing_key").alias("price_key"),
+        *[F.col(c).alias("price_key") for c in classified.columns if c == "landing_key"],
         "record_id",
         "symbol",
         "trade_date",

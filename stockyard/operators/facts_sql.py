@@ -79,7 +79,7 @@ def _trim(col: str) -> str:
 
 
 def _blank(col: str) -> str:
-    return f"NULLIF({_trim(col)}, '')"
+    return f"CASE WHEN regexp_matches({col}, '[^ \\t\\n\\r\\f\\v]') THEN {_trim(col)} END"
 
 
 def _price(col: str) -> str:
@@ -97,7 +97,7 @@ staged_raw AS (
   SELECT record_id, {_trim('symbol')} AS symbol, CAST(bar_ts AS DATE) AS trade_date,
          {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
          {_price('close')} AS close, {_price('adj_close')} AS adj_close, {_long('volume')} AS volume, received_at
-  FROM price_feed WHERE close IS NOT NULL AND NOT isnan(close)
+  FROM price_feed WHERE close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close)
 ),
 staged AS (
   SELECT record_id, symbol, trade_date, open, high, low, close, adj_close, volume,

@@ -70,7 +70,7 @@ def minimum(name: str, col: str, places: int) -> Measure:
 def total(name: str, col: str, divisor: int, places: int) -> Measure:
     """Exact sum divided by a power of ten, rounded."""
     p = f"_{name}_sum"
-    return Measure(name, [exact_sum(col, SCALE[col]).alias(p)], scaled_round(p, divisor, places).alias(name))
+    return Measure(name, [exact_sum(col, SCALE[col]).alias(p)], scaled_round(p, SCALE[col], divisor, places).alias(name))
 
 
 def count_if(name: str, cond: Column) -> Measure:
@@ -104,9 +104,3 @@ def aggregate(df: DataFrame, keys: list[str | Column], measures: list[Measure],
     names = {m.name for m in measures}
     passthrough = [c for c in out.columns if not c.startswith("_") and c not in names]
     return out.select(*passthrough, *[m.final for m in measures])
-
-
-def global_aggregate(df: DataFrame, measures: list[Measure]) -> DataFrame:
-    """One row over the whole frame, even when it is empty."""
-    partials = [p for m in measures for p in m.partials]
-    return df.agg(*partials).select(*[m.final for m in measures])

@@ -47,7 +47,7 @@ def stage_prices(feed: DataFrame) -> DataFrame:
     Rows without a finite close are dropped; replays and corrections are kept. A
     ``landing_key`` column, when present, is carried through.
     """
-    close_ok = F.col("close").isNotNull() & ~F.isnan("close")
+    close_ok = F.col("close").isNotNull() & ~F.isnan("close") & (F.abs("close") < float("inf"))
     extra = ["landing_key"] if "landing_key" in feed.columns else []
     prices = feed.filter(close_ok).select(
         *extra,

@@ -26,13 +26,11 @@ def in_years(first: int | None = None, last: int | None = None) -> Column:
     trade_date it becomes a range on the bar time of a landed scan, which the Parquet
     reader uses to skip row groups.
     """
-    import datetime as dt
-
     cond = F.lit(True)
     if first is not None:
-        cond = cond & (F.col("year") >= first) & (F.col("trade_date") >= F.lit(dt.date(first, 1, 1)))
+        cond = cond & (F.col("year") >= first) & (F.col("trade_date") >= F.make_date(F.lit(first), F.lit(1), F.lit(1)))
     if last is not None:
-        cond = cond & (F.col("year") <= last) & (F.col("trade_date") <= F.lit(dt.date(last, 12, 31)))
+        cond = cond & (F.col("year") <= last) & (F.col("trade_date") <= F.make_date(F.lit(last), F.lit(12), F.lit(31)))
     return cond
 
 

@@ -157,11 +157,6 @@ def apply_feeds(history: DataFrame, clean_profiles: DataFrame, feeds: list[dt.da
     return history
 
 
-def latest_applied_date(history: DataFrame) -> DataFrame:
-    """One row: the latest effective_from of any version (the feed last applied)."""
-    return history.agg(F.max("effective_from").alias("last_applied"))
-
-
 def current_versions(history: DataFrame, symbols: list[str] | None = None, current_only: bool = True) -> DataFrame:
     """A company's open version, or all versions, ordered by symbol then version."""
     out = history

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,20 @@ def keyed_history(history: DataFrame) -> DataFrame:
     return D.assign_surrogate_keys(history, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
 
 
-def dimension_tables(w: Warehouse) -> dict[str, DataFrame]:
-    """Every dimension of one load, keyed where a key is declared; companies carry their dimension keys."""
-    sectors = D.assign_surrogate_keys(w.sectors, ["sector_name"], "sector_key")
-    exchanges = D.assign_surrogate_keys(w.exchanges, ["exchange_code"], "exchange_key")
-    countries = D.assign_surrogate_keys(w.countries, ["country_code"], "country_key")
-    company = D.resolve_company_keys(keyed_history(w.history), sectors, exchanges, countries, w.cap_tiers)
+def dimension_tables(w: Warehouse, store: TableStore | None = None) -> dict[str, DataFrame]:
+    """Every dimension of one load, keyed where a key is declared; companies carry their dimension keys.
+
+    Rows that ``store`` already holds keep their keys; new ones are numbered above them.
+    """
+    def keyed(name: str, rows: DataFrame, natural_key: list[str], key: str) -> DataFrame:
+        stored = store.read(name) if store and store.exists(name) else None
+        return D.extend_surrogate_keys(rows, stored, natural_key, key)
+
+    sectors = keyed("sector", w.sectors, ["sector_name"], "sector_key")
+    exchanges = keyed("exchange", w.exchanges, ["exchange_code"], "exchange_key")
+    countries = keyed("country", w.countries, ["country_code"], "country_key")
+    versions = keyed("company", w.history, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
+    company = D.resolve_company_keys(versions, sectors, exchanges, countries, w.cap_tiers)
     return {
         "calendar": w.calendar,
         "cap_tier": w.cap_tiers,
@@ -71,7 +80,7 @@ def init_warehouse(store: TableStore, spark: SparkSession) -> list[str]:
 
 def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
     """Write sector, exchange, country, tier, calendar and company tables, then publish them together."""
-    tables = dimension_tables(w)
+    tables = dimension_tables(w, store)
     store.publish_all(tables)
     counts = {r["table_name"]: r["row_count"] for r in store.row_counts(list(tables)).collect()}
     return w.spark.createDataFrame([(n, counts.get(n, 0)) for n in tables], "table_name string, row_count long")
@@ -91,12 +100,18 @@ def load_facts(store: TableStore, w: Warehouse) -> tuple[DataFrame, DataFrame]:
 
     Returns the published facts and the rejected rows, both read back from storage.
     """
+    w = w.keyed()
     version = store.write_version("fact", w.facts, partition_by=["year"], validate=_reject_on_violations(w.history))
     rejected_version = store.write_version("rejected_prices", w.rejected)
     store.commit({"fact": version, "rejected_prices": rejected_version})
     return store.read("fact"), store.read("rejected_prices")
 
 
+def run_log(store: TableStore, w: Warehouse) -> DataFrame:
+    """The stored run log, or the landed one before the first load into this warehouse."""
+    return store.read("load_runs") if store.exists("load_runs") else w.landed.load_runs()
+
+
 def record_run(store: TableStore, runs: DataFrame, rows_inserted: int, as_of: dt.datetime, every: int = 4) -> DataFrame:
     """The run log with one more row; cleanup_ran marks every ``every``-th run."""
     stats = runs.agg(F.max("id").alias("_max"), F.count(F.lit(1)).alias("_n"))
@@ -144,6 +159,7 @@ def refresh_summaries(store: TableStore, facts: DataFrame, history: DataFrame, t
             n = store.publish(name, build(), partition_by=parts).count()
             return (name, "ok", n, n > 0)
         except Exception:
+            logging.getLogger(__name__).exception("summary %s was not refreshed", name)
             return (name, "failed", None, False)
 
     results = run_concurrently({name: (lambda n=name, b=b, p=p: refresh(n, b, p)) for name, (b, p) in builders.items()})
@@ -170,7 +186,7 @@ def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of:
     Returns one row per step with the rows it produced.
     """
     store = TableStore(spark, warehouse_dir)
-    w = Warehouse(spark, landed_root, as_of)
+    w = Warehouse(spark, landed_root, as_of, with_keys=True)
     steps = []
     staged = store.publish("staged_prices", sorted_by_symbol_and_day(w.staged))
     steps.append(("stage_prices", "staged_prices", staged.count()))
@@ -179,13 +195,13 @@ def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of:
     for row in load_dimensions(store, w).collect():
         steps.append(("load_dimensions", row["table_name"], row["row_count"]))
     # Facts load from the staged table as stored, so the load can be rerun from it.
-    w_staged = Warehouse(spark, landed_root, as_of)
+    w_staged = Warehouse(spark, landed_root, as_of, with_keys=True)
     w_staged.__dict__["staged"] = staged
     facts, rejected = load_facts(store, w_staged)
     inserted = facts.count()
     steps.append(("load_facts", "fact", inserted))
     steps.append(("load_facts", "rejected_prices", rejected.count()))
-    log = record_run(store, w.landed.load_runs(), inserted, dt.datetime.combine(as_of, dt.time()))
+    log = record_run(store, run_log(store, w), inserted, dt.datetime.combine(as_of, dt.time()))
     steps.append(("record_run", "load_runs", log.count()))
     cleanup = log.orderBy(F.desc("id")).limit(1).collect()[0]["cleanup_ran"]
     if cleanup:

@@ -117,7 +117,7 @@ def load_and_log(store: TableStore, w: Warehouse, as_of: dt.datetime, retain_yea
     """Load facts, append the run to the log, and on cleanup runs apply retention and compact."""
     facts, _ = L.load_facts(store, w)
     inserted = facts.count()
-    log = L.record_run(store, w.landed.load_runs(), inserted, as_of)
+    log = L.record_run(store, L.run_log(store, w), inserted, as_of)
     cleanup = log.orderBy(F.desc("id")).limit(1).collect()[0]["cleanup_ran"]
     if cleanup:
         kept, _deleted = L.apply_retention(store, facts, as_of.date(), retain_years)

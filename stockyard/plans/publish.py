@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,8 @@ def publish_dashboard(w: Warehouse, runs: DataFrame, base: str) -> DataFrame:
     from stockyard.sources.tables import run_concurrently
 
     spark = w.spark
-    version = f"{base}/v-{uuid.uuid4().hex[:12]}"
+    # Names ascend with publishing time, so the newest is the greatest.
+    version = f"{base}/v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
     datasets = dashboard_datasets(w, runs)
     run_concurrently({name: (lambda n=name, d=df: write_json_records(d.coalesce(1), f"{version}/{n}"))
                       for name, df in datasets.items()})

@@ -24,11 +24,16 @@ class Warehouse:
     side is the open company versions.
     """
 
-    def __init__(self, spark: SparkSession, landed_root: str, as_of: dt.date = AS_OF):
+    def __init__(self, spark: SparkSession, landed_root: str, as_of: dt.date = AS_OF, with_keys: bool = False):
         self.spark = spark
+        self.with_keys = with_keys
         self.landed = LandedTables(spark, landed_root)
         self.as_of = as_of
 
+    def keyed(self) -> Warehouse:
+        """The same warehouse with a key on every price, which loads need and reports do not."""
+        return self if self.with_keys else Warehouse(self.spark, self.landed.root, self.as_of, with_keys=True)
+
     @cached_property
     def clean_profiles(self) -> DataFrame:
         return P.clean_profiles(self.landed.company_profiles())
@@ -59,8 +64,8 @@ class Warehouse:
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Staged prices with their landing key."""
-        return P.stage_prices(self.landed.price_feed_keyed())
+        """Staged prices, with their landing key if this warehouse has keys."""
+        return P.stage_prices(self.landed.price_feed_keyed() if self.with_keys else self.landed.price_feed())
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -86,6 +91,7 @@ class PublishedWarehouse(Warehouse):
         from stockyard.sources.tables import TableStore
 
         self.spark = spark
+        self.with_keys = True
         self.store = TableStore(spark, warehouse_dir)
         self.as_of = as_of
 

@@ -46,9 +46,3 @@ def fresh_run_root(spark: SparkSession, explicit: str | None = None) -> str:
     if explicit:
         return explicit.rstrip("/")
     return f"{warehouse_root(spark)}/run-{uuid.uuid4().hex[:12]}"
-
-
-def stream_checkpoint_root(spark: SparkSession) -> str:
-    """Folder for streaming progress: the checkpoint folder, else the warehouse folder."""
-    base = checkpoint_dir(spark) or warehouse_root(spark)
-    return base.rstrip("/") + "/streams"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stockyard import schemas
 
@@ -26,17 +27,8 @@ class LandedTables:
         return self._read("price_feed", schemas.PRICE_FEED)
 
     def price_feed_keyed(self) -> DataFrame:
-        """The price feed with ``landing_key``, a unique long naming each landed row by position.
-
-        When the landed files give fewer read tasks than the cluster has cores (a few
-        large row groups), rows are spread round-robin so that coercion runs on every
-        core; with many splits the scan is already parallel and nothing moves.
-        """
-        keyed = with_landing_key(self.price_feed())
-        cores = self.spark.sparkContext.defaultParallelism
-        if keyed.rdd.getNumPartitions() < cores:
-            keyed = keyed.repartition(cores)
-        return keyed
+        """The price feed with ``landing_key``, a unique long naming each landed row by position."""
+        return with_landing_key(self.price_feed())
 
     def company_profiles(self) -> DataFrame:
         return self._read("company_profiles", schemas.COMPANY_PROFILES)
@@ -74,53 +66,17 @@ def quote_grid_tickers(columns: list[str]) -> list[str]:
     return [t for t in seen if all(f"{t}_{f}" in cols for f in schemas.QUOTE_FIELDS)]
 
 
-# Bits of a landing key that hold the row's position inside its file.
-ROW_BITS = 40
-
-# Largest file listing sent to every task with the scan (about 100 bytes per file).
-MAX_BROADCAST_FILES = 200_000
-
-
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
-
-
-def _file_name_key(path: str) -> str:
-    """A file path without its scheme, leading slashes or URL escapes, as the join key."""
-    import re
-    from urllib.parse import unquote
-
-    return "/" + unquote(re.sub(_SCHEME, "", path))
-
-
 def with_landing_key(scan: DataFrame) -> DataFrame:
-    """Add ``landing_key`` = file ordinal << 40 | row index in file.
+    """Add ``landing_key`` = rows in earlier files + row index in its own file.
 
-    The key is unique per landed row (replayed copies included), the same each time the
-    same files are read, and costs no shuffle: it comes from the Parquet reader's row
-    index and the sorted file listing that the planner already holds.
+    Files are taken in the order of their paths, so the key is unique per landed row
+    (replayed copies included) and the same each time the same files are read. It costs
+    one count per file, which reads no columns, and a join with those counts.
     """
-    from pyspark.sql import functions as F
-
-    spark = scan.sparkSession
-    files = sorted(scan.inputFiles())
-    if len(files) >= 1 << (63 - ROW_BITS):
-        raise ValueError("too many landed files for the landing key layout")
-    # The listing and the scan spell paths differently (file:/ or file:///, escapes), so
-    # both sides are reduced to the same plain form before they are matched.
-    plain = F.concat(F.lit("/"), F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")))
-    keyed = scan.withColumn("_file", plain).withColumn("_row", F.col("_metadata.row_index"))
-    if len(files) <= 1:
-        ordinal = F.lit(0).cast("long")
-        return keyed.withColumn(
-            "landing_key", F.shiftleft(ordinal, ROW_BITS) + F.col("_row")
-        ).drop("_file", "_row")
-    listing = spark.createDataFrame(
-        [(_file_name_key(f), i) for i, f in enumerate(files)], "_file string, _ordinal long"
-    )
-    # The listing has one row per file: broadcast while that count is small, else a shuffle join.
-    if len(files) <= MAX_BROADCAST_FILES:
-        listing = F.broadcast(listing)
-    out = keyed.join(listing, "_file", "left")
-    return out.withColumn(
-        "landing_key", F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
-    ).drop("_file", "_row", "_ordinal")
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = scan.groupBy(path.alias("_file")).agg((F.max(row) + 1).alias("_rows"))
+    # One row per file, so this window stays small.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    keyed = scan.withColumn("_file", path).withColumn("_row", row).join(starts, "_file")
+    return keyed.withColumn("landing_key", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")

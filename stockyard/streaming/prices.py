@@ -19,11 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stockyard import schemas
 from stockyard.operators import facts as FX
 from stockyard.operators import prepare as P
-from stockyard.sources.raw import ROW_BITS
 from stockyard.streaming import commits as C
 
 FILE_LOG = "files"
 
+# Bits of a streamed row's key that hold its position inside its file.
+ROW_BITS = 40
+
 
 def _file_ordinals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int):
     """Ordinals for this batch's files, after those of the committed earlier batches.

@@ -104,7 +104,7 @@ def test_init_warehouse_seeds_once(spark, tmp_path):
 def test_constraint_violations_are_found(spark):
     from stockyard.operators import facts as FX
 
-    w = Warehouse(spark, data("sf0.001"))
+    w = Warehouse(spark, data("sf0.001"), with_keys=True)
     broken = w.facts.withColumn("price_key", F.lit(1)).withColumn(
         "version", F.when(F.col("record_id") % 2 == 0, F.lit(99)).otherwise(F.col("version")).cast("short"))
     rules = {(r["table_name"], r["rule"], r["column_name"]) for r in FX.constraint_violations(w.history, broken).collect()}
@@ -170,7 +170,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
 def test_loaded_and_rejected_rows_partition_the_staged_rows(spark):
     from stockyard.operators import facts as FX
 
-    w = Warehouse(spark, data("odd"))
+    w = Warehouse(spark, data("odd"), with_keys=True)
     classified = FX.classify_staged(w.staged, w.history)
     loaded = classified.filter(F.col("reason").isNull()).select("landing_key")
     rejected = classified.filter(F.col("reason").isNotNull()).select("landing_key")

@@ -140,8 +140,6 @@ def test_unpivot_drops_missing_closes(spark):
 
 
 def test_landing_keys_are_unique_and_stable_over_many_files(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from stockyard.sources.raw import with_landing_key
 
     feed = spark.read.parquet(f"{__import__('tests.conftest', fromlist=['data']).data('odd')}/price_feed.parquet")
@@ -152,7 +150,7 @@ def test_landing_keys_are_unique_and_stable_over_many_files(spark, tmp_path):
     keys = first.select("landing_key", "record_id", "received_at")
     assert keys.select("landing_key").distinct().count() == feed.count()
     assert sorted(keys.collect()) == sorted(second.select("landing_key", "record_id", "received_at").collect())
-    assert first.agg(F.countDistinct(F.shiftright("landing_key", 40))).collect()[0][0] == 3
+    assert sorted(r[0] for r in keys.select("landing_key").collect()) == list(range(feed.count()))
 
 
 def test_landing_keys_with_awkward_file_names(spark, tmp_path):
@@ -161,7 +159,7 @@ def test_landing_keys_with_awkward_file_names(spark, tmp_path):
     rows = [_bar(i, "A", 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(4)]
     base = tmp_path / "landed feed #1"
     spark.createDataFrame(rows[:2], schemas.PRICE_FEED).coalesce(1).write.parquet(str(base / "a b"))
-    spark.createDataFrame(rows[2:], schemas.PRICE_FEED).coalesce(1).write.parquet(str(base / "c%d"))
+    spark.createDataFrame(rows[2:], schemas.PRICE_FEED).coalesce(1).write.parquet(str(base / "c%d+e"))
     scan = spark.read.schema(schemas.PRICE_FEED).option("recursiveFileLookup", "true").parquet(str(base))
     keys = [r["landing_key"] for r in with_landing_key(scan).collect()]
     assert None not in keys and len(set(keys)) == 4
