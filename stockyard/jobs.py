@@ -494,6 +494,37 @@ def remove_duplicate_facts(
     return store.publish("fact", kept, partition_by=["year"]).select(*DEDUP_COLUMNS)
 
 
+def remove_duplicate_facts_report(
+    spark: SparkSession, root: str, dry_run: bool = True, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Facts that a dedup run read, kept and removed; the kept rows are stored as ``fact_deduplicated``.
+
+    A warehouse that already holds facts is deduplicated as it is. Its fact table is
+    rewritten only when this is not a dry run.
+    """
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    facts = store.read("fact") if store.exists("fact") else Warehouse(spark, root).keyed().facts
+    kept = store.publish("fact_deduplicated", MT.keep_earliest(facts), partition_by=["year"])
+    read, left = facts.count(), kept.count()
+    if not dry_run:
+        store.publish("fact", kept, partition_by=["year"])
+    return spark.createDataFrame([(read, left, read - left)], "input_rows long, kept_rows long, removed_rows long")
+
+
+def storage_growth(spark: SparkSession, root: str) -> DataFrame:
+    landed = Warehouse(spark, root).landed
+    return MT.storage_growth(landed.table_sizes(), landed.load_runs())
+
+
+def drawdown_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return R.drawdown_recovery(MT.keep_earliest(Warehouse(spark, root).facts))
+
+
+def point_in_time_facts(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.point_in_time_facts(w.facts, w.history)
+
+
 def retention_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5) -> DataFrame:
     return MT.retention_preview(Warehouse(spark, root).facts, as_of, retain_years)
 

@@ -23,3 +23,11 @@ SELECT coalesce((SELECT max(id) FROM load_runs), 0) + 1, TIMESTAMP '2026-05-05 0
 SECTOR_COMPANY_COUNTS_SQL = """
 SELECT sector, count(*) AS companies FROM company_profiles
 WHERE feed_date = (SELECT max(feed_date) FROM company_profiles) AND sector IS NOT NULL GROUP BY sector"""
+
+STORAGE_GROWTH_SQL = """
+WITH latest AS (
+  SELECT run_id, run_at, table_name, row_count, total_bytes FROM table_sizes JOIN load_runs ON run_id = id
+  WHERE total_bytes IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run_id, table_name ORDER BY size_id DESC) = 1)
+SELECT *, total_bytes - lag(total_bytes) OVER series AS growth_bytes,
+       total_bytes - first_value(total_bytes) OVER series AS growth_since_first_bytes
+FROM latest WINDOW series AS (PARTITION BY table_name ORDER BY run_at, run_id)"""

@@ -367,3 +367,51 @@ def sector_year_region_cube(
         _label("region", "g_r", ALL_REGIONS).alias("region"),
         *[m.name for m in ms],
     )
+
+
+def drawdown_recovery(daily: DataFrame) -> DataFrame:
+    """Per symbol, the deepest fall below an earlier high and the days until a new high.
+
+    ``daily`` holds one fact per stock-day, so a symbol's window is bounded by the calendar.
+    """
+    order = Window.partitionBy("symbol").orderBy("trade_date")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    close, high = F.col("close").cast("double"), F.max("close").over(before)
+    days = (
+        daily.filter("close > 0")
+        .withColumn("high_date", F.when(F.coalesce(F.col("close") > high, F.lit(True)), F.col("trade_date")))
+        .withColumn("peak", F.max("close").over(order).cast("double"))
+        .withColumn("peak_date", F.last("high_date", ignorenulls=True).over(order))
+        .withColumn("recovery_date", F.min("high_date").over(after))
+        .withColumn("drawdown", (close - F.col("peak")) / F.col("peak") * 100)
+    )
+    columns = F.struct("drawdown", "peak_date", "trade_date", "recovery_date")
+    lowest = days.groupBy("symbol").agg(F.min_by(columns, F.struct("drawdown", "trade_date")).alias("low"))
+    fell = F.col("low.drawdown") < 0
+    return lowest.select(
+        "symbol",
+        F.col("low.drawdown").alias("max_drawdown_pct"),
+        F.when(fell, F.col("low.peak_date")).alias("peak_date"),
+        F.when(fell, F.col("low.trade_date")).alias("trough_date"),
+        F.when(fell, F.col("low.recovery_date")).alias("recovery_date"),
+        F.when(fell, F.date_diff("low.recovery_date", "low.trade_date")).alias("recovery_days"),
+    )
+
+
+VERSION_FIELDS = ["version", "company_name", "sector", "industry", "market_cap_tier"]
+
+
+def point_in_time_facts(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Every fact with the company attributes that were valid on its trade date.
+
+    A company's few versions are gathered into one row, so each fact meets one row and
+    none is repeated; a fact older than its company's first version has no attributes.
+    """
+    version = F.struct("version", "effective_from", "effective_to", *VERSION_FIELDS[1:])
+    versions = history.groupBy("symbol").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    day = F.col("trade_date")
+    valid = F.filter("versions", lambda v: (v.effective_from <= day) & (v.effective_to >= day))
+    dated = facts.join(versions, "symbol", "left").withColumn("valid", F.try_element_at(valid, F.lit(-1)))
+    return dated.select(
+        "record_id", "symbol", "trade_date", "close", "volume", "daily_return_pct", *[F.col(f"valid.{c}").alias(c) for c in VERSION_FIELDS]
+    )

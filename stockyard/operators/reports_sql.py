@@ -178,3 +178,9 @@ UNION ALL
 SELECT '★ ALL SECTORS', '★ ALL YEARS', '★ ALL REGIONS', count(*), count(DISTINCT symbol),
        {mean_r('daily_return_pct', 4)}, {sd_r('daily_return_pct', 4)}, {total_r('volume', 10**9, 2)}
 FROM base"""
+
+POINT_IN_TIME_FACTS_SQL = WAREHOUSE_CTE + """
+SELECT f.record_id, f.symbol, f.trade_date, f.close, f.volume, f.daily_return_pct,
+       h.version, h.company_name, h.sector, h.industry, h.market_cap_tier
+FROM facts f LEFT JOIN history h
+  ON h.symbol = f.symbol AND f.trade_date BETWEEN h.effective_from AND h.effective_to"""

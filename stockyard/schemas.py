@@ -72,6 +72,15 @@ LOAD_RUNS = _schema(
     ("cleanup_ran", BooleanType()),
 )
 
+TABLE_SIZES = _schema(
+    ("size_id", LongType()),
+    ("run_id", LongType()),
+    ("table_name", StringType()),
+    ("measured_at", TimestampNTZType()),
+    ("row_count", LongType()),
+    ("total_bytes", LongType()),
+)
+
 # The vendor's wide download: a date column, then six value columns per ticker.
 QUOTE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 

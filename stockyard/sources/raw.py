@@ -42,6 +42,9 @@ class LandedTables:
     def load_runs(self) -> DataFrame:
         return self._read("load_runs", schemas.LOAD_RUNS)
 
+    def table_sizes(self) -> DataFrame:
+        return self._read("table_sizes", schemas.TABLE_SIZES)
+
     def quote_grid(self) -> DataFrame:
         # The grid's tickers are whatever the file holds; read its own schema, then
         # check every column against the declared layout of date + six fields per ticker.

@@ -71,6 +71,8 @@ CASES = {
     "check_symbol_coverage": (jobs.check_symbol_coverage, quality_sql.CHECK_SYMBOL_COVERAGE_SQL),
     "check_dimension_completeness": (jobs.check_dimension_completeness, quality_sql.CHECK_DIMENSION_COMPLETENESS_SQL),
     "find_duplicate_facts": (jobs.find_duplicate_facts, maintenance_sql.FIND_DUPLICATE_FACTS_SQL),
+    "storage_growth": (jobs.storage_growth, maintenance_sql.STORAGE_GROWTH_SQL),
+    "point_in_time_facts": (jobs.point_in_time_facts, reports_sql.POINT_IN_TIME_FACTS_SQL),
     "retention_preview": (jobs.retention_preview, maintenance_sql.RETENTION_PREVIEW_SQL),
     "fact_range": (jobs.fact_range, maintenance_sql.FACT_RANGE_SQL),
     "load_log_and_cleanup": (jobs.load_log_and_cleanup, maintenance_sql.LOAD_LOG_AND_CLEANUP_SQL),
@@ -82,7 +84,7 @@ CASES = {
     "late_delivery_profile": (jobs.late_delivery_profile, prepare_sql.LATE_DELIVERY_PROFILE_SQL),
 }
 
-TABLES = ["price_feed", "company_profiles", "vendor_profiles", "profile_amendments", "load_runs", "quote_grid"]
+TABLES = ["price_feed", "company_profiles", "vendor_profiles", "profile_amendments", "load_runs", "table_sizes", "quote_grid"]
 
 
 def _norm(v):

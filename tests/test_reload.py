@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockyard import schemas
+from stockyard import jobs, schemas
 from stockyard.functions.numeric import scaled_round
 from stockyard.functions.text import blank_to_null
 from stockyard.operators import dashboard as B
@@ -69,3 +69,11 @@ def test_text_of_only_line_breaks_is_blank(spark):
 def test_years_before_the_calendar_filter_nothing(spark):
     facts = Warehouse(spark, data("sf0.001")).facts
     assert B.price_trend_filtered(facts, 0, 99999).collect() == B.price_trend_filtered(facts, 1, 9999).collect()
+
+
+def test_a_dedup_run_reports_what_it_removed(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    first = jobs.remove_duplicate_facts_report(spark, data("sf0.001"), dry_run=False, warehouse_dir=warehouse).first()
+    assert first.removed_rows == first.input_rows - first.kept_rows > 0
+    again = jobs.remove_duplicate_facts_report(spark, data("sf0.001"), warehouse_dir=warehouse).first()
+    assert tuple(again) == (first.kept_rows, first.kept_rows, 0)

@@ -205,3 +205,17 @@ def test_company_keys_fall_back_to_other_and_unknown(spark):
     assert out["B"]["sector_key"] is None and out["B"]["exchange_key"] == other_ex
     assert out["B"]["country_key"] == other_c and out["B"]["cap_tier_key"] == 6
     assert out["C"]["exchange_key"] == other_ex and out["C"]["cap_tier_key"] == 6
+
+
+def test_drawdowns_run_from_the_high_to_the_next_high(spark):
+    def day(n):
+        return dt.date(2024, 1, n)
+
+    closes = {"FALL": [10, 12, 12, 6, 9, 6, 12, 13, 3.25], "RISE": [1, 2, 2, 3], "DROP": [4, 0, 1]}
+    rows = [fact(n, s, day(n + 1), c) for s, values in closes.items() for n, c in enumerate(values)]
+    found = {r.symbol: tuple(r)[1:] for r in R.drawdown_recovery(facts(spark, rows)).collect()}
+    assert found["FALL"] == (-75.0, day(8), day(9), None, None)
+    assert found["RISE"] == (0.0, None, None, None, None)
+    assert found["DROP"] == (-75.0, day(1), day(3), None, None)
+    shorter = {r.symbol: tuple(r)[1:] for r in R.drawdown_recovery(facts(spark, rows[:8])).collect()}
+    assert shorter["FALL"] == (-50.0, day(2), day(4), day(8), 4)
