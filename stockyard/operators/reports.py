@@ -43,17 +43,22 @@ def company_names(history: DataFrame) -> DataFrame:
     return history.filter("is_current").select("symbol", "company_name")
 
 
+def delivery_order() -> Column:
+    """Trade date, then record_id, as one number: a hash aggregate can keep it, unlike a struct."""
+    return F.unix_date("trade_date").cast("decimal(10,0)") * F.lit(str(10**19)).cast("decimal(20,0)") + F.col("record_id").cast("decimal(19,0)")
+
+
 def first_last_close(facts: DataFrame, *carry: str) -> DataFrame:
     """Per symbol: the close of its first and last fact by (trade_date, record_id).
 
     One aggregate with min_by / max_by, combined map-side, so no window sorts a symbol.
-    ``carry`` names columns that are constant per symbol and are kept.
+    ``carry`` names columns that are constant per symbol and are kept; they join the
+    grouping, because an aggregate over text would have to sort the facts.
     """
-    order = F.struct("trade_date", "record_id")
-    return facts.groupBy("symbol").agg(
+    order = delivery_order()
+    return facts.groupBy("symbol", *carry).agg(
         F.min_by("close", order).alias("start_close"),
         F.max_by("close", order).alias("end_close"),
-        *[F.first(c).alias(c) for c in carry],
     )
 
 
@@ -121,7 +126,7 @@ def most_volatile_stocks(facts: DataFrame, history: DataFrame, top: int = 15) ->
     spread_pct = (F.col("high_low_spread") * 100 / F.when(F.col("close") != 0, F.col("close"))).cast("decimal(38,15)")
     out = M.aggregate(
         f,
-        ["symbol"],
+        ["symbol", "sector", "market_cap_tier"],
         [
             M.mean("avg_daily_spread", "high_low_spread", 2),
             M.mean("avg_spread_pct_of_price", spread_pct, 2, scale=15),
@@ -129,7 +134,6 @@ def most_volatile_stocks(facts: DataFrame, history: DataFrame, top: int = 15) ->
             M.maximum("all_time_high", "high", 2),
             M.minimum("all_time_low", "low", 2),
         ],
-        extra=[F.first("sector").alias("sector"), F.first("market_cap_tier").alias("market_cap_tier")],
     )
     best = out.orderBy(F.desc_nulls_last("avg_spread_pct_of_price"), F.asc("symbol")).limit(top)
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.calendar import date_key, day_name, fiscal_quarter, is_weekday, month_name
 from stockyard.functions.numeric import exact_sum
 from stockyard.operators import measures as M
+from stockyard.operators.reports import delivery_order
 
 
 def _weekdays(facts: DataFrame) -> DataFrame:
@@ -53,11 +54,15 @@ def sector_performance_daily(facts: DataFrame) -> DataFrame:
 
 def stock_monthly_summary(facts: DataFrame, history: DataFrame) -> DataFrame:
     """One row per (year, month, symbol) with the month's open, close, range and return statistics."""
-    f = _weekdays(facts).filter(F.col("sector").isNotNull()).withColumn("month", F.month("trade_date"))
-    order = F.struct("trade_date", "record_id")
+    f = _weekdays(facts).filter(F.col("sector").isNotNull()).withColumns({
+        "month": F.month("trade_date"), "month_name": month_name("trade_date"), "fiscal_quarter": fiscal_quarter("trade_date"),
+    })
+    order = delivery_order()
+    # Constant per stock and month; as part of the grouping they need no sort.
+    labels = ["sector", "market_cap_tier", "country_code", "exchange_code", "month_name", "fiscal_quarter"]
     out = M.aggregate(
         f,
-        ["year", "month", "symbol"],
+        ["year", "month", "symbol", *labels],
         [
             M.rows("trading_days"),
             M.Measure("month_open", [F.min_by("open", order).alias("_mo")], F.round("_mo", 2).cast("double").alias("month_open")),
@@ -77,14 +82,6 @@ def stock_monthly_summary(facts: DataFrame, history: DataFrame) -> DataFrame:
             M.count_if("positive_days", F.col("daily_return_pct") > 0),
             M.count_if("negative_days", F.col("daily_return_pct") < 0),
         ],
-        extra=[
-            F.first("sector").alias("sector"),
-            F.first("market_cap_tier").alias("market_cap_tier"),
-            F.first("country_code").alias("country_code"),
-            F.first("exchange_code").alias("exchange_code"),
-            F.first(month_name("trade_date")).alias("month_name"),
-            F.first(fiscal_quarter("trade_date")).alias("fiscal_quarter"),
-        ],
     )
     names = history.filter("is_current").select("symbol", "company_name")
     return out.join(names, "symbol", "left").select(

@@ -179,3 +179,9 @@ def test_loaded_and_rejected_rows_partition_the_staged_rows(spark):
     assert loaded.count() + rejected.count() == staged.count()
     assert w.facts.count() == loaded.count() and w.rejected.count() == rejected.count()
     assert staged.distinct().count() == staged.count()
+
+
+@pytest.mark.parametrize("job", [jobs.total_return_leaders, jobs.dashboard_top_stocks, jobs.most_volatile_stocks])
+def test_first_and_last_closes_need_no_sort_of_the_facts(spark, job):
+    plan = job(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
