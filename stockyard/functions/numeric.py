@@ -107,41 +107,35 @@ def scaled_round(sum_col: str, sum_scale: int, divisor: int, places: int) -> Col
 def exact_sd_parts(c: Column | str, scale: int, prefix: str) -> list[Column]:
     """Partial aggregates for an exactly rounded sample deviation: count, sum and sum of squares.
 
-    Values are taken as integers in units of their last digit; the sums are exact decimals
-    and become NULL instead of overflowing.
+    Values are taken as integers in units of their last digit, so the sums are exact. They
+    hold ten trillion values of twelve digits.
     """
-    col = col_of(c)
-    u = (col * F.lit(10 ** scale)).cast(DecimalType(38, 0))
+    units = (col_of(c) * F.lit(10 ** scale)).cast(WIDE_INT)
     return [
-        F.count(col).alias(f"{prefix}_n"),
-        F.try_sum(u).alias(f"{prefix}_s"),
-        F.try_sum(F.try_multiply(u, u)).alias(f"{prefix}_q"),
-        F.stddev_samp(col.cast("double")).alias(f"{prefix}_sd"),
+        F.count(col_of(c)).alias(f"{prefix}_n"),
+        F.sum(units).alias(f"{prefix}_s"),
+        F.sum((units * units).cast(WIDE_INT)).alias(f"{prefix}_q"),
     ]
 
 
 def exact_sd_final(prefix: str, scale: int, places: int) -> Column:
     """Sample deviation rounded half away from zero, decided with integers.
 
-    With n values, sum S and sum of squares Q (in units), the variance is
-    A / B with A = nQ - S^2 and B = n(n-1); the rounded deviation r satisfies
-    (2r-1)^2 B <= 4A < (2r+1)^2 B, which fixes the double estimate where it lands on
-    the wrong side of a tie. Falls back to the double when the sums overflow.
+    With n values, sum S and sum of squares Q (in units), the rounded deviation r satisfies
+    (2r-1)^2 (n-1) <= 4 (Q - S^2/n) < (2r+1)^2 (n-1), which corrects the floating-point
+    estimate where it lands on the wrong side of a tie. S^2/n is taken apart by the whole
+    mean m and the rest S - nm, so that no step needs more digits than Q has; rounding it
+    up to a whole quarter leaves both comparisons as they are.
     """
-    n, s, q, sd = (f"`{prefix}_{x}`" for x in ("n", "s", "q", "sd"))
-    shift = 10 ** (2 * (scale - places))
-    a = f"try_subtract(try_multiply(CAST({n} AS DECIMAL(38,0)), {q}), try_multiply({s}, {s}))"
-    b = f"(CAST({n} AS DECIMAL(38,0)) * ({n} - 1) * {shift})"
-    r0 = f"CAST(round(sqrt(CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE))) AS DECIMAL(38,0))"
-    lo = f"try_multiply(try_multiply(2 * {r0} - 1, 2 * {r0} - 1), {b})"
-    hi = f"try_multiply(try_multiply(2 * {r0} + 1, 2 * {r0} + 1), {b})"
-    four_a = f"try_multiply(4, {a})"
-    exact = (
-        f"CASE WHEN {r0} > 0 AND {four_a} < {lo} THEN {r0} - 1"
-        f" WHEN {four_a} >= {hi} THEN {r0} + 1 ELSE {r0} END"
-    )
-    checked = f"CASE WHEN {a} IS NULL OR {lo} IS NULL OR {hi} IS NULL OR {four_a} IS NULL THEN NULL ELSE {exact} END"
+    n, s, q = (f"CAST(`{prefix}_{x}` AS DECIMAL(38,0))" for x in ("n", "s", "q"))
+    mean = f"CAST({s} div {n} AS DECIMAL(38,0))"
+    rest = f"({s} - {n} * {mean})"
+    spread = f"(4 * ({q} - {n} * {mean} * {mean} - 2 * {mean} * {rest}) - (4 * {rest} * {rest} + {n} - 1) div {n})"
+    unit = f"(({n} - 1) * {10 ** (2 * (scale - places))})"
+    guess = f"CAST(round(sqrt(CAST({spread} AS DOUBLE) / 4 / CAST({unit} AS DOUBLE))) AS DECIMAL(38,0))"
     return F.expr(
-        f"CASE WHEN {n} < 2 THEN NULL ELSE coalesce(CAST({checked} AS DOUBLE) / {10 ** places},"
-        f" round({sd}, {places})) END"
+        f"CASE WHEN `{prefix}_n` >= 2 THEN CAST({guess}"
+        f" - CASE WHEN {guess} > 0 AND {spread} < (2 * {guess} - 1) * (2 * {guess} - 1) * {unit} THEN 1 ELSE 0 END"
+        f" + CASE WHEN {spread} >= (2 * {guess} + 1) * (2 * {guess} + 1) * {unit} THEN 1 ELSE 0 END"
+        f" AS DOUBLE) / {10 ** places} END"
     )

@@ -3,7 +3,8 @@
 These are what a scheduler or notebook calls. A job builds the warehouse's plans over
 the landed tables (price_feed, company_profiles, vendor_profiles, profile_amendments,
 load_runs, quote_grid); jobs that store tables write them to a new warehouse folder
-under the session's warehouse directory unless ``warehouse_dir`` is given.
+under the session's warehouse directory unless ``warehouse_dir`` is given. Reports,
+dashboard datasets and checks read the tables stored in ``warehouse_dir`` if it is given.
 """
 
 from __future__ import annotations
@@ -24,10 +25,31 @@ from stockyard.operators import reports as R
 from stockyard.operators import scd
 from stockyard.operators import summaries as S
 from stockyard.plans import load as L
-from stockyard.plans.warehouse import AS_OF, Warehouse
+from stockyard.plans import maintenance as M
+from stockyard.plans.warehouse import AS_OF, PublishedWarehouse, Warehouse
 from stockyard.session import fresh_run_root
 from stockyard.sources.staging_files import read_csv, write_csv, write_json_records
 from stockyard.sources.tables import TableStore
+from stockyard.streaming.history import current_history, start_history_stream
+from stockyard.streaming.prices import ingest_report, ingested_facts, start_price_ingest
+
+
+def _opened(spark: SparkSession, root: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse stored in ``warehouse_dir``, or, if none is named, one derived from the landed inputs."""
+    return PublishedWarehouse(spark, warehouse_dir) if warehouse_dir else Warehouse(spark, root)
+
+
+def _loaded(spark: SparkSession, root: str, warehouse_dir: str | None) -> TableStore:
+    """The store of ``warehouse_dir`` or of a new warehouse, loaded from the landed inputs if it has no facts."""
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    if not store.exists("fact"):
+        w = Warehouse(spark, root)
+        L.load_dimensions(store, w)
+        L.load_facts(store, w)
+    if not store.exists("load_runs"):
+        store.publish("load_runs", Warehouse(spark, root).landed.load_runs())
+    return store
+
 
 # ---------------------------------------------------------------- staging
 
@@ -78,6 +100,18 @@ def project_vendor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return P.project_vendor_profiles(Warehouse(spark, root).landed.vendor_profiles())
 
 
+def vendor_profile_history(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Company history from the vendor's raw payloads, each day's fetches being one feed.
+
+    Failed fetches are stored as ``failed_fetches`` and change nothing.
+    """
+    profiles, failed = P.vendor_feeds(Warehouse(spark, root).landed.vendor_profiles())
+    TableStore(spark, fresh_run_root(spark, warehouse_dir)).publish("failed_fetches", failed)
+    history = scd.build_history(P.clean_profiles(profiles), keep=["profile_id"])
+    return history.select(
+        "symbol", "version", "effective_from", "effective_to", "is_current", *scd.TRACKED, F.col("profile_id").alias("fetch_id"))
+
+
 def staged_profile_round_trip(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the profiles as one headered CSV in profile_id order and read them back."""
     profiles = Warehouse(spark, root).landed.company_profiles()
@@ -173,69 +207,80 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def total_return_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
-    w = Warehouse(spark, root)
+def total_return_leaders(spark: SparkSession, root: str, top: int = 10, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.total_return_leaders(w.facts, w.history, top)
 
 
-def sector_performance(spark: SparkSession, root: str) -> DataFrame:
-    return R.sector_performance(Warehouse(spark, root).facts)
+def sector_performance(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return R.sector_performance(_opened(spark, root, warehouse_dir).facts)
 
 
-def monthly_sector_volume(spark: SparkSession, root: str, from_year: int = 2023) -> DataFrame:
-    return R.monthly_sector_volume(Warehouse(spark, root).facts, from_year)
+def monthly_sector_volume(
+    spark: SparkSession, root: str, from_year: int = 2023, warehouse_dir: str | None = None
+) -> DataFrame:
+    return R.monthly_sector_volume(_opened(spark, root, warehouse_dir).facts, from_year)
 
 
-def most_volatile_stocks(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
-    w = Warehouse(spark, root)
+def most_volatile_stocks(spark: SparkSession, root: str, top: int = 15, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.most_volatile_stocks(w.facts, w.history, top)
 
 
-def sector_yoy(spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
-    return R.sector_yoy(Warehouse(spark, root).facts, first_year, last_year)
+def sector_yoy(
+    spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026, warehouse_dir: str | None = None
+) -> DataFrame:
+    return R.sector_yoy(_opened(spark, root, warehouse_dir).facts, first_year, last_year)
 
 
-def top_volume_days(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
-    w = Warehouse(spark, root)
+def top_volume_days(spark: SparkSession, root: str, top: int = 10, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.top_volume_days(w.facts, w.history, top)
 
 
-def tier_risk_return(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def tier_risk_return(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.tier_risk_return(w.facts, w.cap_tiers)
 
 
-def quarterly_summary(spark: SparkSession, root: str, from_year: int = 2024) -> DataFrame:
-    return R.quarterly_summary(Warehouse(spark, root).facts, from_year)
+def quarterly_summary(
+    spark: SparkSession, root: str, from_year: int = 2024, warehouse_dir: str | None = None
+) -> DataFrame:
+    return R.quarterly_summary(_opened(spark, root, warehouse_dir).facts, from_year)
 
 
 def moving_averages(
-    spark: SparkSession, root: str, sector: str = "Technology", symbols: list[str] | None = None, from_year: int = 2024
+    spark: SparkSession, root: str, sector: str = "Technology", symbols: list[str] | None = None, from_year: int = 2024,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    return R.moving_averages(Warehouse(spark, root).keyed().facts, sector, symbols, from_year)
+    return R.moving_averages(_opened(spark, root, warehouse_dir).keyed().facts, sector, symbols, from_year)
 
 
-def country_exchange_mix(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def country_exchange_mix(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.country_exchange_mix(w.facts, w.countries)
 
 
-def sector_year_rollup(spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026) -> DataFrame:
-    return R.sector_year_rollup(Warehouse(spark, root).facts, first_year, last_year)
+def sector_year_rollup(
+    spark: SparkSession, root: str, first_year: int = 2022, last_year: int = 2026, warehouse_dir: str | None = None
+) -> DataFrame:
+    return R.sector_year_rollup(_opened(spark, root, warehouse_dir).facts, first_year, last_year)
 
 
-def sector_year_region_cube(spark: SparkSession, root: str, first_year: int = 2023, last_year: int = 2026) -> DataFrame:
-    w = Warehouse(spark, root)
+def sector_year_region_cube(
+    spark: SparkSession, root: str, first_year: int = 2023, last_year: int = 2026, warehouse_dir: str | None = None
+) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.sector_year_region_cube(w.facts, w.countries, first_year, last_year)
 
 
-def business_insights_report(spark: SparkSession, root: str) -> DataFrame:
+def business_insights_report(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five findings: return leaders, sector performance, monthly volume, tier risk and YoY.
 
     One row per finding row: the question, its position in that finding's order, and the
     row as JSON.
     """
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     parts = {
         "total_return_leaders": (R.total_return_leaders(w.facts, w.history),
                                  [F.desc_nulls_last("total_return_pct"), F.col("symbol")]),
@@ -264,6 +309,21 @@ def _numbered_json(parts: dict, label: str) -> DataFrame:
     return out
 
 
+#: The reports that ``stored_warehouse_reports`` runs.
+ANALYTICAL_REPORTS = [
+    total_return_leaders, sector_performance, monthly_sector_volume, most_volatile_stocks, sector_yoy, top_volume_days,
+    tier_risk_return, quarterly_summary, moving_averages, country_exchange_mix, sector_year_rollup, sector_year_region_cube,
+]
+
+
+def stored_warehouse_reports(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run every analytical report over the stored warehouse and store each result as a table of its name."""
+    store = _loaded(spark, root, warehouse_dir)
+    results = {report.__name__: report(spark, root, warehouse_dir=store.root) for report in ANALYTICAL_REPORTS}
+    store.publish_all(results)
+    return spark.createDataFrame(list(store.row_counts(list(results)).items()), "report string, row_count long")
+
+
 # ---------------------------------------------------------------- stored summaries
 
 
@@ -273,24 +333,24 @@ def _stored(spark, name: str, df: DataFrame, parts, warehouse_dir) -> DataFrame:
 
 
 def mv_sector_performance_daily(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     return _stored(spark, "mv_sector_performance_daily", S.sector_performance_daily(w.facts), ["year"], warehouse_dir)
 
 
 def mv_stock_monthly_summary(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     return _stored(spark, "mv_stock_monthly_summary", S.stock_monthly_summary(w.facts, w.history), ["year"],
                    warehouse_dir)
 
 
 def mv_market_cap_tier_quarterly(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     return _stored(spark, "mv_market_cap_tier_quarterly", S.market_cap_tier_quarterly(w.facts, w.cap_tiers), None,
                    warehouse_dir)
 
 
 def refresh_summaries(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
     return L.refresh_summaries(store, w.facts, w.history, w.cap_tiers)
 
@@ -298,75 +358,89 @@ def refresh_summaries(spark: SparkSession, root: str, warehouse_dir: str | None
 # ---------------------------------------------------------------- dashboard
 
 
-def dashboard_kpis(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    w = Warehouse(spark, root)
+def dashboard_kpis(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return B.kpis(w.facts, w.history, as_of)
 
 
-def dashboard_price_trend(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return B.price_trend(Warehouse(spark, root).facts, as_of)
+def dashboard_price_trend(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    return B.price_trend(_opened(spark, root, warehouse_dir).facts, as_of)
 
 
-def dashboard_top_stocks(spark: SparkSession, root: str) -> DataFrame:
-    return B.top_stocks(Warehouse(spark, root).facts)
+def dashboard_top_stocks(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.top_stocks(_opened(spark, root, warehouse_dir).facts)
 
 
-def dashboard_sector_risk_return(spark: SparkSession, root: str) -> DataFrame:
-    return B.sector_risk_return(Warehouse(spark, root).facts)
+def dashboard_sector_risk_return(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.sector_risk_return(_opened(spark, root, warehouse_dir).facts)
 
 
-def dashboard_top_volume_stocks(spark: SparkSession, root: str) -> DataFrame:
-    return B.top_volume_stocks(Warehouse(spark, root).facts)
+def dashboard_top_volume_stocks(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.top_volume_stocks(_opened(spark, root, warehouse_dir).facts)
 
 
 def dashboard_price_trend_filtered(
     spark: SparkSession, root: str, start_year: str | None = "2021", end_year: str | None = "2026",
-    sector: str | None = None,
+    sector: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    return B.price_trend_filtered(Warehouse(spark, root).facts, start_year, end_year, sector)
+    return B.price_trend_filtered(_opened(spark, root, warehouse_dir).facts, start_year, end_year, sector)
 
 
-def dashboard_exchange_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def dashboard_exchange_breakdown(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return B.exchange_breakdown(w.facts, w.exchanges)
 
 
-def dashboard_cap_tier_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return B.cap_tier_breakdown(Warehouse(spark, root).facts)
+def dashboard_cap_tier_breakdown(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.cap_tier_breakdown(_opened(spark, root, warehouse_dir).facts)
 
 
-def dashboard_sector_list(spark: SparkSession, root: str) -> DataFrame:
-    return B.sector_list(Warehouse(spark, root).sectors)
+def dashboard_sector_list(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.sector_list(_opened(spark, root, warehouse_dir).sectors)
 
 
-def dashboard_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return B.quality_summary(Warehouse(spark, root).facts)
+def dashboard_quality_summary(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.quality_summary(_opened(spark, root, warehouse_dir).facts)
 
 
-def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
-    return B.run_log_summary(Warehouse(spark, root).landed.load_runs())
+def run_log_summary(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return B.run_log_summary(_opened(spark, root, warehouse_dir).runs)
 
 
-def insight_top_stocks(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
-    w = Warehouse(spark, root)
+def insight_top_stocks(
+    spark: SparkSession, root: str, start_year=None, end_year=None, sector=None, warehouse_dir: str | None = None
+) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return B.insight_top_stocks(w.facts, w.history, start_year, end_year, sector)
 
 
-def insight_sector_ranking(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
-    return B.insight_sector_ranking(Warehouse(spark, root).facts, start_year, end_year, sector)
+def insight_sector_ranking(
+    spark: SparkSession, root: str, start_year=None, end_year=None, sector=None, warehouse_dir: str | None = None
+) -> DataFrame:
+    return B.insight_sector_ranking(_opened(spark, root, warehouse_dir).facts, start_year, end_year, sector)
 
 
-def insight_tier_sharpe(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
-    return B.insight_tier_sharpe(Warehouse(spark, root).facts, start_year, end_year, sector)
+def insight_tier_sharpe(
+    spark: SparkSession, root: str, start_year=None, end_year=None, sector=None, warehouse_dir: str | None = None
+) -> DataFrame:
+    return B.insight_tier_sharpe(_opened(spark, root, warehouse_dir).facts, start_year, end_year, sector)
 
 
-def insight_year_trend(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
-    return B.insight_year_trend(Warehouse(spark, root).facts, start_year, end_year, sector)
+def insight_year_trend(
+    spark: SparkSession, root: str, start_year=None, end_year=None, sector=None, warehouse_dir: str | None = None
+) -> DataFrame:
+    return B.insight_year_trend(_opened(spark, root, warehouse_dir).facts, start_year, end_year, sector)
 
 
-def dashboard_insights_request(spark: SparkSession, root: str, start_year=None, end_year=None, sector=None) -> DataFrame:
+def dashboard_insights_request(
+    spark: SparkSession, root: str, start_year=None, end_year=None, sector=None, warehouse_dir: str | None = None
+) -> DataFrame:
     """One insights request: the four panels under the same filters, one row per panel row."""
-    w = Warehouse(spark, root)
+    w = _opened(spark, root, warehouse_dir)
     f = w.facts
     parts = {
         "top_stocks": (B.insight_top_stocks(f, w.history, start_year, end_year, sector),
@@ -399,99 +473,103 @@ def dashboard_refresh(
     dataset is computed from the published tables rather than from the landed inputs.
     """
     from stockyard.plans.publish import publish_dashboard
-    from stockyard.plans.warehouse import PublishedWarehouse
 
-    out = fresh_run_root(spark, warehouse_dir)
-    store = TableStore(spark, out)
-    w = Warehouse(spark, root, as_of)
-    if not store.exists("fact"):
-        L.load_dimensions(store, w)
-        L.load_facts(store, w)
-    if not store.exists("load_runs"):
-        store.publish("load_runs", w.landed.load_runs())
-    return publish_dashboard(PublishedWarehouse(spark, out, as_of), store.read("load_runs"), f"{out}/dashboard")
+    store = _loaded(spark, root, warehouse_dir)
+    return publish_dashboard(
+        PublishedWarehouse(spark, store.root, as_of), store.read("load_runs"), f"{store.root}/dashboard")
 
 
 # ---------------------------------------------------------------- checks
 
 
-def _warehouse_and_facts(spark, root):
-    w = Warehouse(spark, root)
+def _warehouse_and_facts(spark, root, warehouse_dir):
+    w = _opened(spark, root, warehouse_dir)
     return w, w.facts
 
 
-def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _warehouse_and_facts(spark, root)
+def check_row_counts(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w, f = _warehouse_and_facts(spark, root, warehouse_dir)
     return Q.check_row_counts({
         "calendar": w.calendar, "sector": w.sectors, "exchange": w.exchanges, "country": w.countries,
         "cap_tier": w.cap_tiers, "company": w.history, "fact": f,
     })
 
 
-def check_fact_volume(spark: SparkSession, root: str, min_rows: int = 100_000) -> DataFrame:
-    return Q.check_fact_volume(_warehouse_and_facts(spark, root)[1], min_rows)
+def check_fact_volume(
+    spark: SparkSession, root: str, min_rows: int = 100_000, warehouse_dir: str | None = None
+) -> DataFrame:
+    return Q.check_fact_volume(_warehouse_and_facts(spark, root, warehouse_dir)[1], min_rows)
 
 
-def check_orphans(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _warehouse_and_facts(spark, root)
+def check_orphans(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w, f = _warehouse_and_facts(spark, root, warehouse_dir)
     return Q.check_orphans(f, w.calendar, w.history, w.sectors, w.countries)
 
 
-def check_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_duplicates(_warehouse_and_facts(spark, root)[1])
+def check_duplicates(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return Q.check_duplicates(_warehouse_and_facts(spark, root, warehouse_dir)[1])
 
 
-def check_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_nulls(_warehouse_and_facts(spark, root)[1])
+def check_nulls(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return Q.check_nulls(_warehouse_and_facts(spark, root, warehouse_dir)[1])
 
 
-def check_price_rules(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_price_rules(_warehouse_and_facts(spark, root)[1])
+def check_price_rules(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return Q.check_price_rules(_warehouse_and_facts(spark, root, warehouse_dir)[1])
 
 
-def check_date_coverage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return Q.check_date_coverage(_warehouse_and_facts(spark, root)[1], as_of)
+def check_date_coverage(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    return Q.check_date_coverage(_warehouse_and_facts(spark, root, warehouse_dir)[1], as_of)
 
 
-def check_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_scd2(Warehouse(spark, root).history)
+def check_scd2(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return Q.check_scd2(_opened(spark, root, warehouse_dir).history)
 
 
-def check_symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
-    w, f = _warehouse_and_facts(spark, root)
+def check_symbol_coverage(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w, f = _warehouse_and_facts(spark, root, warehouse_dir)
     return Q.check_symbol_coverage(f, w.history)
 
 
-def check_dimension_completeness(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def check_dimension_completeness(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return Q.check_dimension_completeness(w.history, w.exchanges, w.cap_tiers)
 
 
-def verify_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    w = Warehouse(spark, root)
+def verify_warehouse(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return L.run_checks(w, w.facts, as_of)
 
 
 # ---------------------------------------------------------------- maintenance
 
 
-def find_duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
-    return MT.find_duplicates(Warehouse(spark, root).facts)
+def find_duplicate_facts(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return MT.find_duplicates(_opened(spark, root, warehouse_dir).facts)
 
 
 DEDUP_COLUMNS = ["price_key", "record_id", "symbol", "trade_date", "open", "high", "low", "close", "volume",
                  "daily_return_pct"]
 
 
+def _stored_facts(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """The stored facts, loaded from the landed inputs first if there are none."""
+    return store.read("fact") if store.exists("fact") else L.load_facts(store, Warehouse(spark, root))[0]
+
+
 def remove_duplicate_facts(
     spark: SparkSession, root: str, dry_run: bool = True, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Facts left after keeping the earliest delivered row per stock-day; rewrites only when not a dry run."""
-    kept = MT.keep_earliest(Warehouse(spark, root).keyed().facts)
     if dry_run:
-        return kept.select(*DEDUP_COLUMNS)
+        return MT.keep_earliest(_opened(spark, root, warehouse_dir).keyed().facts).select(*DEDUP_COLUMNS)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    return store.publish("fact", kept, partition_by=["year"]).select(*DEDUP_COLUMNS)
+    kept, _removed = L.remove_duplicates(store, _stored_facts(spark, root, store))
+    return kept.select(*DEDUP_COLUMNS)
 
 
 def remove_duplicate_facts_report(
@@ -516,70 +594,66 @@ def storage_growth(spark: SparkSession, root: str) -> DataFrame:
     return MT.storage_growth(landed.table_sizes(), landed.load_runs())
 
 
-def drawdown_recovery(spark: SparkSession, root: str) -> DataFrame:
-    return R.drawdown_recovery(MT.keep_earliest(Warehouse(spark, root).facts))
+def drawdown_recovery(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return R.drawdown_recovery(MT.keep_earliest(_opened(spark, root, warehouse_dir).facts))
 
 
-def point_in_time_facts(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def point_in_time_facts(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    w = _opened(spark, root, warehouse_dir)
     return R.point_in_time_facts(w.facts, w.history)
 
 
-def retention_preview(spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5) -> DataFrame:
-    return MT.retention_preview(Warehouse(spark, root).facts, as_of, retain_years)
+def retention_preview(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
+    return MT.retention_preview(_opened(spark, root, warehouse_dir).facts, as_of, retain_years)
 
 
 def apply_retention(
     spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish the facts, then rewrite them without expired rows; returns the kept facts."""
-    w = Warehouse(spark, root)
+    """Rewrite the stored facts without expired rows; returns the kept facts."""
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    facts = store.publish("fact", w.keyed().facts, partition_by=["year"])
-    kept, _deleted = L.apply_retention(store, facts, as_of, retain_years)
+    kept, _deleted = L.apply_retention(store, _stored_facts(spark, root, store), as_of, retain_years)
     return kept.select("price_key", "symbol", "trade_date", "close", "volume")
 
 
-def fact_range(spark: SparkSession, root: str) -> DataFrame:
-    return MT.fact_range(Warehouse(spark, root).facts)
+def fact_range(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    return MT.fact_range(_opened(spark, root, warehouse_dir).facts)
 
 
 def optimize_fact_table(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the facts, rewrite them clustered and compacted, and refresh their statistics."""
-    from stockyard.plans.maintenance import optimize_facts
-
-    w = Warehouse(spark, root)
+    """Rewrite the stored facts clustered and compacted, and refresh their statistics."""
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    store.publish("fact", w.keyed().facts, partition_by=["year"])
-    out = optimize_facts(store)
+    _stored_facts(spark, root, store)
+    out = M.optimize_facts(store)
     return out.select("price_key", "symbol", "trade_date", "close", "volume")
 
 
 def storage_report(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load a warehouse, then report rows, files and bytes per stored table."""
-    from stockyard.plans.maintenance import storage_report as report
+    """Rows, files and bytes of each stored table, its summaries included."""
+    store = _loaded(spark, root, warehouse_dir)
+    if not store.exists("mv_stock_monthly_summary"):
+        L.refresh_summaries(store, store.read("fact"), store.read("company"), store.read("cap_tier"))
+    return M.storage_report(store)
 
-    w = Warehouse(spark, root)
-    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    L.load_dimensions(store, w)
-    facts, _ = L.load_facts(store, w)
-    store.publish("load_runs", w.landed.load_runs())
-    L.refresh_summaries(store, facts, store.read("company"), w.cap_tiers)
-    return report(store)
+
+def reclaim_storage(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, retain_years: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Apply retention and dedup to the stored facts, then delete the table versions this replaced."""
+    store = _loaded(spark, root, warehouse_dir)
+    facts, _deleted = L.apply_retention(store, store.read("fact"), as_of, retain_years)
+    L.remove_duplicates(store, facts)
+    return M.reclaim_storage(store)
 
 
 def run_maintenance(
     spark: SparkSession, root: str, clean: bool = False, retain_years: int = 5, as_of: dt.date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    from stockyard.plans.maintenance import run_maintenance as run
-
-    w = Warehouse(spark, root)
-    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    L.load_dimensions(store, w)
-    L.load_facts(store, w)
-    store.publish("load_runs", w.landed.load_runs())
-    return run(store, w, clean=clean, retain_years=retain_years, as_of=as_of)
+    store = _loaded(spark, root, warehouse_dir)
+    return M.run_maintenance(store, clean=clean, retain_years=retain_years, as_of=as_of)
 
 
 # ---------------------------------------------------------------- whole runs
@@ -590,19 +664,37 @@ def warehouse_daily_load(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return L.daily_load(spark, root, fresh_run_root(spark, warehouse_dir), as_of)
 
 
+def rebuild_warehouse(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Create the warehouse anew and load everything; rows per table after creation and after loading."""
+    return L.rebuild_warehouse(TableStore(spark, fresh_run_root(spark, warehouse_dir)), Warehouse(spark, root))
+
+
+def warehouse_load_series(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse once per profile feed, as if each had been loaded on its own day."""
+    return L.load_series(TableStore(spark, fresh_run_root(spark, warehouse_dir)), spark, root)
+
+
 def load_log_and_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 5, 5),
                          retain_years: int = 5, warehouse_dir: str | None = None) -> DataFrame:
     """Load facts, log the run and, on every fourth run, apply retention and compact."""
-    from stockyard.plans.maintenance import load_and_log
-
     w = Warehouse(spark, root)
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    return load_and_log(store, w, as_of, retain_years)
+    return M.load_and_log(store, w, as_of, retain_years)
 
 
 # ---------------------------------------------------------------- streams
 
 
+def _drain_prices(spark: SparkSession, root: str, landing_dir, warehouse_dir, max_files_per_trigger: int = 1) -> str:
+    """Runs the ingest stream until all landed files are in; returns the folder of its output."""
+    w = Warehouse(spark, root)
+    out = fresh_run_root(spark, warehouse_dir)
+    landing = landing_dir or w.landed.arrivals("price_feed")
+    start_price_ingest(spark, landing, w.history, f"{out}/price_stream", f"{out}/_checkpoints/price_stream",
+                       max_files_per_trigger).awaitTermination()
+    return f"{out}/price_stream"
+
+
 def price_feed_stream_ingest(
     spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
     max_files_per_trigger: int = 1,
@@ -611,26 +703,23 @@ def price_feed_stream_ingest(
 
     Calling it again with the same ``warehouse_dir`` resumes from the stream's checkpoint.
     """
-    from stockyard.streaming.prices import ingested_facts, start_price_ingest
+    return ingested_facts(spark, _drain_prices(spark, root, landing_dir, warehouse_dir, max_files_per_trigger))
 
-    w = Warehouse(spark, root)
-    out = fresh_run_root(spark, warehouse_dir)
-    landing = landing_dir or w.landed.path("price_feed")
-    query = start_price_ingest(spark, landing, w.history, f"{out}/price_stream", f"{out}/_checkpoints/price_stream",
-                               max_files_per_trigger)
-    query.awaitTermination()
-    return ingested_facts(spark, f"{out}/price_stream")
+
+def price_feed_stream_ingest_report(
+    spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Drain the landed price deliveries and report what each micro-batch loaded, rejected and saw again."""
+    return ingest_report(spark, _drain_prices(spark, root, landing_dir, warehouse_dir))
 
 
 def company_history_stream(
     spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Apply the landed profile files feed by feed through the history stream; returns the history."""
-    from stockyard.streaming.history import current_history, start_history_stream
-
     w = Warehouse(spark, root)
     out = fresh_run_root(spark, warehouse_dir)
-    landing = landing_dir or w.landed.path("company_profiles")
+    landing = landing_dir or w.landed.arrivals("company_profiles")
     query = start_history_stream(spark, landing, f"{out}/history_stream", f"{out}/_checkpoints/history_stream")
     query.awaitTermination()
     return current_history(spark, f"{out}/history_stream").select(

@@ -193,8 +193,8 @@ def _parsed_payloads(vendor: DataFrame) -> DataFrame:
     return vendor.select("*", as_map.alias("_map"), parsed.alias("_p"))
 
 
-def project_vendor_profiles(vendor: DataFrame) -> DataFrame:
-    """Vendor JSON payloads to staged profile rows; unparseable payloads are skipped."""
+def project_vendor_profiles(vendor: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Vendor JSON payloads to staged profile rows, with the columns ``keep``; unparseable payloads are skipped."""
     p = _parsed_payloads(vendor).filter(F.col("_map").isNotNull())
 
     def text(field: str) -> Column:
@@ -214,9 +214,28 @@ def project_vendor_profiles(vendor: DataFrame) -> DataFrame:
         text("website").alias("website"),
         F.col("_p.fullTimeEmployees").alias("employees"),
         F.substring(text("longBusinessSummary"), 1, DESCRIPTION_LENGTH).alias("description"),
+        *(keep or []),
     )
 
 
+def vendor_feeds(vendor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vendor fetches as dated profile feeds, one per day, and the fetches that failed.
+
+    A payload that is no JSON object, or an empty one, is a failed fetch. Of a symbol's
+    other fetches on one day the last one counts; fetched at the same time, the one with
+    the highest ``fetch_id``. It becomes the row's ``profile_id``.
+    """
+    fields = F.from_json("payload", "map<string,string>")
+    failed = fields.isNull() | (F.size(fields) == 0)
+    day = F.col("fetched_at").cast("date").alias("feed_date")
+    rows = project_vendor_profiles(vendor.filter(~failed), keep=["fetched_at"])
+    symbol = blank_to_null("symbol").alias("symbol")
+    values = [c for c in rows.columns if c != "symbol"]
+    last = rows.groupBy(symbol, day).agg(F.max_by(F.struct(*values), F.struct("fetched_at", "fetch_id")).alias("_row"))
+    profiles = last.select("symbol", "feed_date", F.col("_row.fetch_id").alias("profile_id"), "_row.*")
+    return profiles.filter("feed_date is not null"), vendor.filter(failed).select("fetch_id", "symbol", "fetched_at")
+
+
 def vendor_payload_skips(vendor: DataFrame) -> DataFrame:
     """One row: payloads read and payloads skipped as unparseable."""
     p = _parsed_payloads(vendor)

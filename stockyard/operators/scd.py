@@ -51,14 +51,17 @@ def _differs(left: str, right: str, cols: list[str]) -> Column:
     return out
 
 
-def build_history(clean_profiles: DataFrame, first_effective_from: dt.date = FIRST_EFFECTIVE_FROM) -> DataFrame:
+def build_history(
+    clean_profiles: DataFrame, first_effective_from: dt.date = FIRST_EFFECTIVE_FROM, keep: list[str] | None = None
+) -> DataFrame:
     """Apply every feed in feed_date order as a type-2 change set, in one pass.
 
     A feed row opens a version when it is the symbol's first row or a tracked attribute
     differs from the symbol's previous feed row (an unchanged row carries the open
     version's values, so comparing neighbours is the same as comparing with the open
     version). All three windows are partitioned by symbol alone, so the profiles are
-    shuffled once; each symbol holds a handful of rows per feed.
+    shuffled once; each symbol holds a handful of rows per feed. ``keep`` names more
+    columns of the row that opened a version to return with it.
     """
     by_symbol = Window.partitionBy("symbol")
     w_rows = by_symbol.orderBy("feed_date", "profile_id")
@@ -85,6 +88,7 @@ def build_history(clean_profiles: DataFrame, first_effective_from: dt.date = FIR
         F.col("_next_from").isNull().alias("is_current"),
         *TRACKED,
         *UNTRACKED,
+        *(keep or []),
     )
 
 

@@ -53,8 +53,7 @@ def trailing_means(
     row. Means are exact decimal sums over counts, rounded half away from zero.
     """
     longest = max(widths.values())
-    if longest > block_rows:
-        raise ValueError("frame wider than a block")
+    block_rows = max(block_rows, longest)
     pos = positions(df, part, order).withColumn("_block", F.floor(F.col("_pos") / block_rows).cast("long"))
     # Rows near a block's end are copied into the next block as its leading context.
     halo = pos.filter(F.col("_pos") % block_rows >= block_rows - (longest - 1)).withColumn(

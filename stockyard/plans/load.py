@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from stockyard.operators import facts as FX
 from stockyard.operators import maintenance as MT
 from stockyard.operators import quality as Q
 from stockyard.operators import summaries as S
-from stockyard.operators.scd import HISTORY_COLUMNS
-from stockyard.sources.tables import TableStore
+from stockyard.operators.scd import HISTORY_COLUMNS, HISTORY_SCHEMA
+from stockyard.sources.tables import TableStore, data_files, run_concurrently
 from stockyard.plans.warehouse import PublishedWarehouse, Warehouse
 
 
@@ -62,28 +63,56 @@ def dimension_tables(w: Warehouse, store: TableStore | None = None) -> dict[str,
     }
 
 
-def init_warehouse(store: TableStore, spark: SparkSession) -> list[str]:
-    """Create the calendar, the tier table and the seeded exchanges and countries.
-
-    Existing tables keep their rows: the seeds are added only where absent.
-    """
-    seeds = {
+def seed_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The tables that hold rows before any load."""
+    return {
         "calendar": D.build_calendar(spark),
         "cap_tier": D.cap_tier_dimension(spark),
         "exchange": D.assign_surrogate_keys(D.exchange_seeds(spark), ["exchange_code"], "exchange_key"),
         "country": D.assign_surrogate_keys(D.country_seeds(spark), ["country_code"], "country_key"),
     }
+
+
+def init_warehouse(store: TableStore, spark: SparkSession) -> list[str]:
+    """Create the calendar, the tier table and the seeded exchanges and countries.
+
+    Existing tables keep their rows: the seeds are added only where absent.
+    """
+    seeds = seed_tables(spark)
     created = [name for name in seeds if not store.exists(name)]
     store.publish_all({name: seeds[name] for name in created})
     return created
 
 
+#: Tables that start without rows.
+UNSEEDED = {
+    "sector": "sector_key long, sector_name string, industry_group string",
+    "company": f"stock_key long, {HISTORY_SCHEMA}",
+    "fact": FX.FACT_SCHEMA,
+}
+
+
+def rebuild_warehouse(store: TableStore, w: Warehouse) -> DataFrame:
+    """Drop every table, create the warehouse anew with its seeds and load all landed inputs.
+
+    Returns the rows of each table after creation and after the load. Files of tables that
+    an earlier run wrote are no longer part of the warehouse, but stay on disk.
+    """
+    tables = seed_tables(w.spark) | {name: w.spark.createDataFrame([], schema) for name, schema in UNSEEDED.items()}
+    store.publish_all(tables, {"fact": ["year"]}, dropped=[t for t in store.tables() if t not in tables])
+    created = store.row_counts(list(tables))
+    load_dimensions(store, w)
+    load_facts(store, w)
+    loaded = store.row_counts(list(tables))
+    store.remove_superseded()
+    return w.spark.createDataFrame([(t, created[t], loaded[t]) for t in tables], "table_name string, rows_created long, rows_loaded long")
+
+
 def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
     """Write sector, exchange, country, tier, calendar and company tables, then publish them together."""
     tables = dimension_tables(w, store)
     store.publish_all(tables)
-    counts = {r["table_name"]: r["row_count"] for r in store.row_counts(list(tables)).collect()}
-    return w.spark.createDataFrame([(n, counts.get(n, 0)) for n in tables], "table_name string, row_count long")
+    return w.spark.createDataFrame(list(store.row_counts(list(tables)).items()), "table_name string, row_count long")
 
 
 def _reject_on_violations(history: DataFrame):
@@ -98,13 +127,15 @@ def _reject_on_violations(history: DataFrame):
 def load_facts(store: TableStore, w: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Write facts by year and their rejects; publish the facts only when they pass every constraint.
 
-    Returns the published facts and the rejected rows, both read back from storage.
+    The counts of loaded and skipped rows are stored as ``fact_load_report``. Returns the published facts and the rejected rows, both read back from storage.
     """
     w = w.keyed()
     version = store.write_version("fact", w.facts, partition_by=["year"], validate=_reject_on_violations(w.history))
     rejected_version = store.write_version("rejected_prices", w.rejected)
     store.commit({"fact": version, "rejected_prices": rejected_version})
-    return store.read("fact"), store.read("rejected_prices")
+    facts, rejected = store.read("fact"), store.read("rejected_prices")
+    store.publish("fact_load_report", FX.load_report(facts, rejected))
+    return facts, rejected
 
 
 def run_log(store: TableStore, w: Warehouse) -> DataFrame:
@@ -126,28 +157,71 @@ def record_run(store: TableStore, runs: DataFrame, rows_inserted: int, as_of: dt
 
 def compact_facts(store: TableStore, facts: DataFrame) -> DataFrame:
     """Rewrite the facts clustered by (year, symbol, trade_date) into files of about the target size."""
-    spark = facts.sparkSession
-    loc = store.location("fact")
-    size = 0
-    if loc is not None:
-        from stockyard.sources.tables import table_files
-
-        size = table_files(spark, loc).agg(F.sum("bytes")).collect()[0][0] or 0
-    files = max(1, -(-int(size) // MT.TARGET_FILE_BYTES))
+    size = data_files(store.spark, store.location("fact")).agg(F.sum("length")).first()[0] or 0
+    files = max(1, -(-size // MT.TARGET_FILE_BYTES))
     return store.publish("fact", MT.clustered(facts, files), partition_by=["year"])
 
 
 def apply_retention(store: TableStore, facts: DataFrame, as_of: dt.date, retain_years: int = 5) -> tuple[DataFrame, int]:
-    """Rewrite facts without expired rows; returns (kept facts, deleted count)."""
-    before = facts.count()
-    kept = store.publish("fact", MT.retained(facts, as_of, retain_years), partition_by=["year"])
-    return kept, before - kept.count()
+    """Rewrite facts without expired rows; returns (kept facts, deleted count).
+
+    The count is also stored, as ``retention_report``. Without expired rows nothing is rewritten.
+    """
+    preview = MT.retention_preview(facts, as_of, retain_years)
+    report = store.publish("retention_report", preview.withColumnRenamed("rows_to_delete", "deleted_rows"))
+    deleted = report.first()["deleted_rows"]
+    if deleted:
+        facts = store.publish("fact", MT.retained(facts, as_of, retain_years), partition_by=["year"])
+    return facts, deleted
+
+
+def remove_duplicates(store: TableStore, facts: DataFrame) -> tuple[DataFrame, int]:
+    """Rewrite facts with one row per stock-day; returns (kept facts, removed count), which is also stored."""
+    kept = store.publish("fact", MT.keep_earliest(facts), partition_by=["year"])
+    removed = facts.count() - kept.count()
+    store.publish("dedup_report", store.spark.createDataFrame([(removed,)], "removed_rows long"))
+    return kept, removed
+
+
+class LoadRun(NamedTuple):
+    """What one logged load did."""
+
+    run_id: int
+    rows_inserted: int
+    cleanup_ran: bool
+    rows_deleted: int
+    fact_rows: int
+
+
+def logged_load(store: TableStore, w: Warehouse, as_of: dt.datetime, retain_years: int = 5) -> LoadRun:
+    """Load facts and log the run; every fourth logged run also drops expired facts and compacts the table."""
+    facts, _ = load_facts(store, w)
+    inserted, deleted = facts.count(), 0
+    run = record_run(store, run_log(store, w), inserted, as_of).orderBy(F.desc("id")).first()
+    if run["cleanup_ran"]:
+        facts, deleted = apply_retention(store, facts, as_of.date(), retain_years)
+        compact_facts(store, facts)
+    return LoadRun(run["id"], inserted, run["cleanup_ran"], deleted, inserted - deleted)
+
+
+def load_series(store: TableStore, spark: SparkSession, landed_root: str) -> DataFrame:
+    """One load per profile feed, oldest first, each with what had arrived by the end of its day."""
+    feeds = Warehouse(spark, landed_root).landed.company_profiles().select("feed_date").distinct()
+    versions, loads = 0, []
+    for (day,) in feeds.filter("feed_date is not null").orderBy("feed_date").collect():
+        w = Warehouse(spark, landed_root, day, with_keys=True, until=day)
+        load_dimensions(store, w)
+        w.history = store.read("company").select(*HISTORY_COLUMNS)
+        before, versions = versions, w.history.count()
+        run = logged_load(store, w, dt.datetime.combine(day, dt.time()))
+        loads.append((day, run.run_id, versions - before, *run[1:]))
+    return spark.createDataFrame(
+        loads, "feed_date date, run_id long, versions_added long, rows_inserted long, cleanup_ran boolean, "
+        "rows_deleted long, fact_rows long")
 
 
 def refresh_summaries(store: TableStore, facts: DataFrame, history: DataFrame, tiers: DataFrame) -> DataFrame:
     """Recompute each stored summary in full; one failing leaves the others and its old version."""
-    from stockyard.sources.tables import run_concurrently
-
     builders = {
         "mv_sector_performance_daily": (lambda: S.sector_performance_daily(facts), ["year"]),
         "mv_stock_monthly_summary": (lambda: S.stock_monthly_summary(facts, history), ["year"]),
@@ -197,19 +271,15 @@ def daily_load(spark: SparkSession, landed_root: str, warehouse_dir: str, as_of:
     # Facts load from the staged table as stored, so the load can be rerun from it.
     w_staged = Warehouse(spark, landed_root, as_of, with_keys=True)
     w_staged.__dict__["staged"] = staged
-    facts, rejected = load_facts(store, w_staged)
-    inserted = facts.count()
-    steps.append(("load_facts", "fact", inserted))
-    steps.append(("load_facts", "rejected_prices", rejected.count()))
-    log = record_run(store, run_log(store, w), inserted, dt.datetime.combine(as_of, dt.time()))
-    steps.append(("record_run", "load_runs", log.count()))
-    cleanup = log.orderBy(F.desc("id")).limit(1).collect()[0]["cleanup_ran"]
-    if cleanup:
-        facts, deleted = apply_retention(store, facts, as_of)
-        steps.append(("retention", "fact", deleted))
-        facts = compact_facts(store, facts)
-        steps.append(("compact", "fact", facts.count()))
+    run = logged_load(store, w_staged, dt.datetime.combine(as_of, dt.time()))
+    steps.append(("load_facts", "fact", run.rows_inserted))
+    steps.append(("load_facts", "rejected_prices", store.read("rejected_prices").count()))
+    steps.append(("record_run", "load_runs", store.read("load_runs").count()))
+    if run.cleanup_ran:
+        steps.append(("retention", "fact", run.rows_deleted))
+        steps.append(("compact", "fact", run.fact_rows))
     published = PublishedWarehouse(spark, warehouse_dir, as_of)
+    facts = published.facts
     for row in refresh_summaries(store, facts, published.history, published.cap_tiers).collect():
         steps.append(("refresh_summaries", row["summary"], row["row_count"]))
     checks = run_checks(published, facts, as_of)

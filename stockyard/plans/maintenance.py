@@ -11,30 +11,19 @@ from stockyard.operators import dashboard as B
 from stockyard.operators import maintenance as MT
 from stockyard.plans import load as L
 from stockyard.plans.warehouse import Warehouse
-from stockyard.sources.tables import TableStore, table_files
+from stockyard.sources.tables import TableStore, data_files
 
-# Tables a storage report covers, in the warehouse's own names.
+CORE_TABLES = ["calendar", "sector", "exchange", "country", "cap_tier", "company", "fact"]
+# Tables a storage report covers.
 STORED_TABLES = [
-    "calendar", "sector", "exchange", "country", "cap_tier", "company", "fact",
+    *CORE_TABLES,
     "mv_sector_performance_daily", "mv_stock_monthly_summary", "mv_market_cap_tier_quarterly", "load_runs",
 ]
 
 
 def refresh_statistics(store: TableStore, name: str) -> DataFrame:
-    """Column statistics of the current version, stored beside it as a small table.
-
-    The current version is also registered as a catalog table and analyzed, so the
-    optimizer's cost model sees row counts and column ranges.
-    """
-    spark = store.spark
-    loc = store.location(name)
-    tmp_name = f"stockyard_{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {tmp_name}")
-    spark.sql(f"CREATE TABLE {tmp_name} USING parquet LOCATION '{loc}'")
-    if spark.table(tmp_name).columns and "year" in spark.table(tmp_name).columns:
-        spark.sql(f"MSCK REPAIR TABLE {tmp_name}")
-    spark.sql(f"ANALYZE TABLE {tmp_name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    df = spark.read.parquet(loc)
+    """Row count and column ranges of the current version, stored beside it as a small table."""
+    df = store.read(name)
     numeric = [c for c, t in df.dtypes if t.startswith(("decimal", "bigint", "int", "date", "double"))]
     stats = df.agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -54,21 +43,12 @@ def optimize_facts(store: TableStore) -> DataFrame:
 
 def storage_report(store: TableStore, tables: list[str] = STORED_TABLES) -> DataFrame:
     """Rows, files and stored bytes per table, largest first, with a size status on the total."""
-    spark = store.spark
-    parts = []
-    for name in tables:
-        loc = store.location(name)
-        if loc is None:
-            continue
-        files = table_files(spark, loc)
-        parts.append(files.agg(
-            F.sum("rows").cast("long").alias("row_count"),
-            F.count(F.lit(1)).alias("file_count"),
-            F.sum("bytes").cast("long").alias("total_bytes"),
-        ).select(F.lit(name).alias("table_name"), "*"))
-    per_table = parts[0]
-    for p in parts[1:]:
-        per_table = per_table.unionByName(p)
+    found = store.row_counts([name for name in tables if store.exists(name)])
+    stored = []
+    for name, rows in found.items():
+        files = data_files(store.spark, store.location(name))
+        stored.append((name, rows, *files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
+    per_table = store.spark.createDataFrame(stored, "table_name string, row_count long, file_count long, total_bytes long")
     total = per_table.agg(
         F.sum("row_count").cast("long").alias("row_count"),
         F.sum("file_count").cast("long").alias("file_count"),
@@ -80,7 +60,7 @@ def storage_report(store: TableStore, tables: list[str] = STORED_TABLES) -> Data
 
 
 def run_maintenance(
-    store: TableStore, w: Warehouse, clean: bool = False, retain_years: int = 5, as_of: dt.date = dt.date(2026, 5, 5),
+    store: TableStore, clean: bool = False, retain_years: int = 5, as_of: dt.date = dt.date(2026, 5, 5),
 ) -> DataFrame:
     """Storage report, date range, duplicates, retention, dedup, compaction and summary refresh.
 
@@ -98,9 +78,8 @@ def run_maintenance(
     if clean:
         facts, deleted = L.apply_retention(store, facts, as_of, retain_years)
         steps.append(("apply_retention", f"cutoff={MT.retention_cutoff(as_of, retain_years)}", deleted))
-        before = facts.count()
-        facts = store.publish("fact", MT.keep_earliest(facts), partition_by=["year"])
-        steps.append(("remove_duplicates", "rewritten", before - facts.count()))
+        facts, removed = L.remove_duplicates(store, facts)
+        steps.append(("remove_duplicates", "rewritten", removed))
     else:
         preview = MT.retention_preview(facts, as_of, retain_years).collect()[0]
         steps.append(("retention_preview", f"cutoff={preview['cutoff_date']}", preview["rows_to_delete"]))
@@ -108,20 +87,25 @@ def run_maintenance(
         steps.append(("remove_duplicates", "dry_run", removable))
     facts = optimize_facts(store)
     steps.append(("optimize", "clustered by (year, symbol, trade_date)", facts.count()))
-    for row in L.refresh_summaries(store, facts, store.read("company"), w.cap_tiers).collect():
+    for row in L.refresh_summaries(store, facts, store.read("company"), store.read("cap_tier")).collect():
         steps.append(("refresh_summaries", f"{row['summary']} {row['status']}", row["row_count"]))
     return spark.createDataFrame(steps, "step string, detail string, rows long")
 
 
 def load_and_log(store: TableStore, w: Warehouse, as_of: dt.datetime, retain_years: int = 5) -> DataFrame:
     """Load facts, append the run to the log, and on cleanup runs apply retention and compact."""
-    facts, _ = L.load_facts(store, w)
-    inserted = facts.count()
-    log = L.record_run(store, L.run_log(store, w), inserted, as_of)
-    cleanup = log.orderBy(F.desc("id")).limit(1).collect()[0]["cleanup_ran"]
-    if cleanup:
-        kept, _deleted = L.apply_retention(store, facts, as_of.date(), retain_years)
-        L.compact_facts(store, kept)
+    L.logged_load(store, w, as_of, retain_years)
+    log = store.read("load_runs")
     left = B.run_log_summary(log).collect()[0]["runs_until_cleanup"]
     store.publish("load_log_status", store.spark.createDataFrame([(left,)], "runs_until_cleanup int"))
     return log.select("id", "run_at", "rows_inserted", "cleanup_ran")
+
+
+def reclaim_storage(store: TableStore) -> DataFrame:
+    """Delete table versions that this run wrote and has since replaced; reports what each table freed.
+
+    Versions of earlier runs are left alone, because other readers may still use them.
+    """
+    rows, freed = store.row_counts(CORE_TABLES), store.remove_superseded()
+    report = [(name, rows[name], *freed.get(name, (0, 0))) for name in CORE_TABLES]
+    return store.spark.createDataFrame(report, "table_name string, row_count long, files_removed long, bytes_freed long")

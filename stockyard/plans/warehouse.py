@@ -6,12 +6,14 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.operators import dimensions as D
 from stockyard.operators import facts as FX
 from stockyard.operators import prepare as P
 from stockyard.operators import scd
 from stockyard.sources.raw import LandedTables
+from stockyard.sources.tables import TableStore
 
 AS_OF = dt.date(2026, 5, 5)
 
@@ -24,19 +26,25 @@ class Warehouse:
     side is the open company versions.
     """
 
-    def __init__(self, spark: SparkSession, landed_root: str, as_of: dt.date = AS_OF, with_keys: bool = False):
+    def __init__(
+        self, spark: SparkSession, landed_root: str, as_of: dt.date = AS_OF, with_keys: bool = False,
+        until: dt.date | None = None,
+    ):
+        """``until`` leaves out profile feeds and price rows that arrived after that day."""
         self.spark = spark
+        self.until = until
         self.with_keys = with_keys
         self.landed = LandedTables(spark, landed_root)
         self.as_of = as_of
 
     def keyed(self) -> Warehouse:
         """The same warehouse with a key on every price, which loads need and reports do not."""
-        return self if self.with_keys else Warehouse(self.spark, self.landed.root, self.as_of, with_keys=True)
+        return self if self.with_keys else Warehouse(self.spark, self.landed.root, self.as_of, True, self.until)
 
     @cached_property
     def clean_profiles(self) -> DataFrame:
-        return P.clean_profiles(self.landed.company_profiles())
+        profiles = self.landed.company_profiles()
+        return P.clean_profiles(profiles.filter(F.col("feed_date") <= self.until) if self.until else profiles)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -62,10 +70,18 @@ class Warehouse:
     def countries(self) -> DataFrame:
         return D.country_dimension(self.clean_profiles)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The log of earlier loads."""
+        return self.landed.load_runs()
+
     @cached_property
     def staged(self) -> DataFrame:
         """Staged prices, with their landing key if this warehouse has keys."""
-        return P.stage_prices(self.landed.price_feed_keyed() if self.with_keys else self.landed.price_feed())
+        feed = self.landed.price_feed_keyed() if self.with_keys else self.landed.price_feed()
+        if self.until:
+            feed = feed.filter(F.col("received_at") < F.lit(self.until + dt.timedelta(days=1)))
+        return P.stage_prices(feed)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -88,8 +104,6 @@ class PublishedWarehouse(Warehouse):
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, as_of: dt.date = AS_OF):
-        from stockyard.sources.tables import TableStore
-
         self.spark = spark
         self.with_keys = True
         self.store = TableStore(spark, warehouse_dir)
@@ -126,3 +140,7 @@ class PublishedWarehouse(Warehouse):
     @cached_property
     def rejected(self) -> DataFrame:
         return self.store.read("rejected_prices")
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self.store.read("load_runs")

@@ -23,6 +23,10 @@ class LandedTables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def arrivals(self, name: str) -> str:
+        """Path of a landed table for a stream, which takes a single file only by a pattern."""
+        return f"{self.root.rstrip('/')}/{name}.parque[t]"
+
     def price_feed(self) -> DataFrame:
         return self._read("price_feed", schemas.PRICE_FEED)
 

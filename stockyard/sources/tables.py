@@ -1,59 +1,70 @@
 """Warehouse tables on Parquet, published as whole versions.
 
 Parquet files cannot be updated in place, so every write produces a new version
-folder. A version becomes current only after it is written and validated, by appending
-its name to the table's version log, so a failed write leaves the previous version
-readable. One writer per table is assumed.
+folder. Versions become current only after they are written and validated, by one entry
+in the warehouse's log, so a failed write leaves the previous tables readable and tables
+published together appear together. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
+import json
+import threading
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-VERSION_LOG = "_versions"
+#: One row per table that an entry makes current; a NULL version drops the table.
+LOG_SCHEMA = "table_name string, version string, table_schema string, published_ns long"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this store committed or looked up; the single writer knows its own commits.
-        self._current: dict[str, str] = {}
-
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/{VERSION_LOG}"
-
-    def current_version(self, name: str) -> str | None:
-        if name in self._current:
-            return self._current[name]
+        self._log = f"{self.root}/_published"
+        # Version and schema of the tables looked up or committed so far.
+        self._current: dict[str, tuple[str, str]] = {}
+        # Version folders that this store wrote itself and may remove once superseded.
+        self._written: dict[str, list[str]] = defaultdict(list)
+        self._appending = threading.Lock()
+
+    def _published(self) -> dict[str, tuple[str, str]]:
+        """Version and schema of every current table, from the log."""
         try:
-            log = self.spark.read.schema("version string, published_ms long").json(self._log_path(name))
-            row = log.agg(F.max("version").alias("v")).collect()[0]
+            log = self.spark.read.schema(LOG_SCHEMA).json(self._log)
+            newest = log.groupBy("table_name").agg(F.max_by(F.struct("version", "table_schema"), "published_ns").alias("t"))
+            rows = newest.select("table_name", "t.*").filter("version is not null").collect()
         except Exception as exc:  # no log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return {}
             raise
-        if row["v"] is not None:
-            self._current[name] = row["v"]
-        return row["v"]
+        return {r.table_name: (r.version, r.table_schema) for r in rows}
 
-    def location(self, name: str) -> str | None:
-        v = self.current_version(name)
-        return None if v is None else f"{self.root}/{name}/{v}"
+    def tables(self) -> list[str]:
+        """Names of all current tables."""
+        self._current = self._published()
+        return sorted(self._current)
 
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        if name not in self._current:
+            self._current = self._published()
+        return name in self._current
+
+    def location(self, name: str) -> str | None:
+        return f"{self.root}/{name}/{self._current[name][0]}" if self.exists(name) else None
 
     def read(self, name: str) -> DataFrame:
-        loc = self.location(name)
-        if loc is None:
+        if not self.exists(name):
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        return self.spark.read.parquet(loc)
+        # The stored schema also reads a table without rows, which may have no files.
+        schema = StructType.fromJson(json.loads(self._current[name][1]))
+        return self.spark.read.schema(schema).parquet(self.location(name))
 
     def write_version(
         self,
@@ -61,30 +72,28 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
-        sort_within: list[str] | None = None,
-    ) -> str:
-        """Write ``df`` as a new, not yet current, version of ``name``; returns the version."""
+    ) -> tuple[str, str]:
+        """Write ``df`` as a new, not yet current, version of ``name``; returns the version and its schema."""
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = out.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written[name].append(path)
         writer.parquet(path)
         if validate is not None:
-            validate(self.spark.read.parquet(path))
-        return version
-
-    def commit(self, versions: dict[str, str]) -> None:
-        """Make written versions current; each table's log gets one appended entry."""
-        def append(name: str, version: str) -> None:
-            entry = self.spark.createDataFrame(
-                [(version, int(time.time() * 1000))], "version string, published_ms long"
-            )
-            entry.coalesce(1).write.mode("append").json(self._log_path(name))
-
-        run_concurrently({name: (lambda n=name, v=version: append(n, v)) for name, version in versions.items()})
-        self._current.update(versions)
+            validate(self.spark.read.schema(df.schema).parquet(path))
+        return version, df.schema.json()
+
+    def commit(self, versions: dict[str, tuple[str, str]], dropped: list[str] | None = None) -> None:
+        """Make written versions current and drop other tables, all by one log entry."""
+        with self._appending:
+            now = time.time_ns()
+            rows = [(name, *written, now) for name, written in versions.items()]
+            rows += [(name, None, None, now) for name in dropped or []]
+            # A single file, so readers see the whole entry or none of it.
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+            self._current = {k: v for k, v in self._current.items() if k not in (dropped or [])} | versions
 
     def publish(
         self,
@@ -92,27 +101,45 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
-        sort_within: list[str] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``name``, make it current once valid, and read it back."""
-        version = self.write_version(name, df, partition_by, validate, sort_within)
-        self.commit({name: version})
+        self.commit({name: self.write_version(name, df, partition_by, validate)})
         return self.read(name)
 
-    def publish_all(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
-        """Write every table first, then make them all current: one unit for readers that check."""
+    def publish_all(
+        self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+        dropped: list[str] | None = None,
+    ) -> None:
+        """Write every table first, then make them all current at once."""
         parts = partition_by or {}
-        versions = run_concurrently({name: (lambda n=name, d=df: self.write_version(n, d, parts.get(n)))
-                                     for name, df in tables.items()})
-        self.commit(versions)
-
-    def row_counts(self, names: list[str]) -> DataFrame:
+        self.commit(run_concurrently({name: (lambda n=name, d=df: self.write_version(n, d, parts.get(n)))
+                                      for name, df in tables.items()}), dropped)
+
+    def remove_superseded(self) -> dict[str, tuple[int, int]]:
+        """Delete versions that this store wrote and that are not current; files and bytes freed per table.
+
+        Versions written by other runs stay: a reader may still use them.
+        """
+        freed = {}
+        for name, paths in self._written.items():
+            current = self.location(name)
+            old = [path for path in paths if path != current]
+            sizes = [data_files(self.spark, path).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first() for path in old]
+            for path in old:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+                paths.remove(path)
+            freed[name] = (sum(s[0] for s in sizes), sum(s[1] for s in sizes))
+        return freed
+
+    def row_counts(self, names: list[str]) -> dict[str, int]:
         """Rows of each current table, counted in one job."""
         parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = {r[0]: r[1] for r in out.groupBy("table_name").count().collect()}
+        return {name: counts.get(name, 0) for name in names}
 
 
 def run_concurrently(tasks: dict, workers: int = 8) -> dict:
@@ -124,9 +151,7 @@ def run_concurrently(tasks: dict, workers: int = 8) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def table_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files of a Parquet table with their rows and stored sizes."""
-    df = spark.read.parquet(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")).groupBy(
-        "file_path"
-    ).agg(F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("bytes"))
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``length`` of every Parquet file below a folder, from the listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    return files.load(path).select("path", "length")

@@ -21,8 +21,6 @@ from stockyard.operators import facts as FX
 from stockyard.operators import prepare as P
 from stockyard.streaming import commits as C
 
-FILE_LOG = "files"
-
 # Bits of a streamed row's key that hold its position inside its file.
 ROW_BITS = 40
 
@@ -41,6 +39,8 @@ def _file_ordinals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id
 
 def _process(spark: SparkSession, history: DataFrame, out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
+        if C.is_committed(spark, out_dir, batch_id):
+            return
         listing, next_ordinal = _file_ordinals(spark, out_dir, batch, batch_id)
         keyed = batch.join(F.broadcast(listing), "_file", "left").withColumn(
             "landing_key", F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
@@ -52,9 +52,19 @@ def _process(spark: SparkSession, history: DataFrame, out_dir: str):
                 C.attempt_path(out_dir, "fact", attempt)
             )
             FX.rejected_from_classified(classified).write.parquet(C.attempt_path(out_dir, "rejected_prices", attempt))
+            loaded, staged = classified.agg(F.count_if(F.col("reason").isNull()), F.count("*")).first()
         finally:
             classified.unpersist()
-        C.commit(spark, out_dir, batch_id, attempt, json.dumps({"next_ordinal": next_ordinal}))
+        rows = batch.count()
+        # Every row beyond the first of its record_id, in any batch, is a replay.
+        ids = C.attempt_path(out_dir, "record_ids", attempt)
+        seen = C.read_committed(spark, out_dir, "record_ids", "record_id long").withColumnRenamed("record_id", "_seen")
+        new = batch.select("record_id").distinct().join(seen, F.col("record_id").eqNullSafe(F.col("_seen")), "left_anti")
+        new.write.parquet(ids)
+        C.commit(spark, out_dir, batch_id, attempt, json.dumps({
+            "next_ordinal": next_ordinal, "input_rows": rows, "loaded_rows": loaded, "rejected_rows": staged - loaded,
+            "unpriced_rows": rows - staged, "replayed_rows": rows - spark.read.parquet(ids).count(),
+        }))
 
     return run
 
@@ -84,17 +94,9 @@ def start_price_ingest(
     return writer.start()
 
 
-FACT_SCHEMA = (
-    "price_key long, record_id long, symbol string, trade_date date, year int, open decimal(12,4), "
-    "high decimal(12,4), low decimal(12,4), close decimal(12,4), adj_close decimal(12,4), volume long, "
-    "price_change decimal(12,4), daily_return_pct decimal(8,4), high_low_spread decimal(12,4), version short, "
-    "sector string, industry string, market_cap_tier string, country_code string, exchange_code string"
-)
-
-
 def ingested_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Facts of every committed micro-batch."""
-    return C.read_committed(spark, out_dir, "fact", FACT_SCHEMA).select(*FX.FACT_COLUMNS)
+    return C.read_committed(spark, out_dir, "fact", FX.FACT_SCHEMA).select(*FX.FACT_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,3 +104,12 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     return C.read_committed(
         spark, out_dir, "rejected_prices", "record_id long, symbol string, trade_date date, reason string"
     ).select("record_id", "symbol", "trade_date", "reason")
+
+
+REPORT_COLUMNS = ["input_rows", "loaded_rows", "rejected_rows", "unpriced_rows", "replayed_rows"]
+
+
+def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per committed micro-batch: rows read, loaded, rejected, without a usable close, and replayed."""
+    counts = F.from_json("detail", ", ".join(f"{c} long" for c in REPORT_COLUMNS)).alias("_counts")
+    return C.commits(spark, out_dir).select("batch_id", counts).select("batch_id", "_counts.*").orderBy("batch_id")

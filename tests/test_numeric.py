@@ -32,3 +32,10 @@ def test_sample_deviation_single_value_is_null(spark):
     df = spark.createDataFrame([(Decimal("1.0"),)], "x decimal(8,4)")
     out = df.agg(*exact_sd_parts("x", 4, "_p")).select(exact_sd_final("_p", 4, 4).alias("sd")).collect()[0]
     assert out["sd"] is None
+
+
+def test_sample_deviation_of_large_and_equal_values(spark):
+    cases = {("99999999.9999", "-99999999.9999"): 141421356.2372, ("5.0000", "5.0000"): 0.0, ("0.0001", "0.0003"): 0.0001}
+    for values, want in cases.items():
+        df = spark.createDataFrame([(Decimal(v),) for v in values], "x decimal(12,4)")
+        assert df.agg(*exact_sd_parts("x", 4, "_p")).select(exact_sd_final("_p", 4, 4)).first()[0] == want
