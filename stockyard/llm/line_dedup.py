@@ -4,7 +4,8 @@ The corpus is one long sequence of line ids. Prefix doubling gives every line a
 the run that starts there: lines with the same name, whose followers have the same name,
 share a run twice as long. Lines that share a name form one interval of the suffix array
 whose common prefix is at least that long; its first place is the copy that stays. Runs of
-the wanted length that overlap join into the maximal repeated run.
+the wanted length that overlap join into the maximal repeated run. A line of many words is
+a passage by itself, so it counts as a run whatever stands next to it.
 """
 
 from __future__ import annotations
@@ -13,25 +14,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_ID = -(1 << 63)
+#: Columns that name a line and put the corpus in order.
+PLACE = ["id", "twin", "place"]
+#: A word with the space after it; in scripts that are written without spaces (Thai to Khmer, Chinese, Japanese) each character counts.
+WORD = r"(?>(?:[^\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff]++|\S)\s*+)"
 
 
 def _filled_lines(text: Column) -> Column:
-    """Number and hash of every line that is not blank."""
+    """Number, hash and trimmed text of every line that is not blank."""
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("name"), F.btrim(line, F.lit(" \t\r")).alias("seen")))
-    return F.transform(F.filter(lines, lambda x: x.seen != ""), lambda x: F.struct(x.line.alias("line"), x["name"].alias("name")))
+    return F.filter(lines, lambda x: x.seen != "")
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Maximal runs of at least ``min_lines`` lines that also start earlier in the corpus.
+def _shared(rows: DataFrame, by: list[str]) -> DataFrame:
+    """The rows whose values of ``by`` occur more than once, with the first place of these as ``origin``."""
+    groups = rows.groupBy(*by).agg(F.min(F.struct(*PLACE)).alias("origin"), F.count("*").alias("copies")).filter("copies > 1")
+    return rows.join(groups.drop("copies"), by)
 
-    Earlier means a smaller ``doc_id`` or, within a document, a smaller line. Blank lines
+
+def repeated_line_runs(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Maximal runs of lines that also start earlier in the corpus.
+
+    A run has at least ``min_lines`` lines, or is a line of at least ``min_words`` words. Earlier means a smaller ``doc_id`` or, within a document, a smaller line. Blank lines
     are skipped. Returns ``id`` and ``twin`` (hash of the text), which name the document,
     and ``first`` and ``last``, the run's line numbers from 0.
     """
-    place = ["id", "twin", "place"]
-    names = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("twin"), F.posexplode(_filled_lines(F.col("text"))).alias("place", "item")
-    ).select(*place, "item.line", "item.name")
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("twin"), _filled_lines(F.col("text")).alias("lines"))
+    short = F.transform("lines", lambda x: F.struct(x.line.alias("line"), x["name"].alias("name")))
+    names = keyed.select("id", "twin", F.posexplode(short).alias("place", "item")).select(*PLACE, "item.line", "item.name")
     in_doc = Window.partitionBy("id", "twin").orderBy("place")
     names = names.withColumn("last", F.max("line").over(in_doc.rangeBetween(min_lines - 1, min_lines - 1)))
     length = 1
@@ -39,26 +49,32 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         step = min(length, min_lines - length)
         follower = F.max("name").over(in_doc.rangeBetween(step, step)) if step else F.col("name")
         pairs = names.withColumn("follower", follower).filter("follower is not null")
-        groups = pairs.groupBy("name", "follower").agg(F.min(F.struct(*place)).alias("origin"), F.count("*").alias("copies")).filter("copies > 1")
-        names = pairs.join(groups, ["name", "follower"]).select(*place, "line", "last", F.col("origin").alias("name"))
+        names = _shared(pairs, ["name", "follower"]).select(*PLACE, "line", "last", F.col("origin").alias("name"))
         length += step
         if length >= min_lines:
             break
-    later = names.filter(F.struct(*place) > F.col("name"))
+
+    # A line has no more words than characters, so most lines need no count.
+    many = (F.length("item.seen") >= min_words) & F.col("item.seen").rlike(f"^{WORD}{{{min_words}}}")
+    long = keyed.select("id", "twin", F.posexplode("lines").alias("place", "item")).filter(many).select(*PLACE, "item.line", "item.name")
+    long = _shared(long, ["name"]).select(*PLACE, "line", F.col("line").alias("last"), F.col("origin").alias("name"))
+    later = names.union(long).filter(F.struct(*PLACE) > F.col("name"))
     apart = F.coalesce(F.col("line") > F.max("last").over(in_doc.rowsBetween(Window.unboundedPreceding, -1)) + 1, F.lit(True))
     runs = later.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_doc))
     return runs.groupBy("id", "twin", "run").agg(F.min("line").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``; all columns stay.
 
+    Runs of ``min_lines`` lines and single lines of ``min_words`` words count, so short
+    common lines stay where they stand alone.
     ``docs`` has ``doc_id`` and ``text``. Null and empty texts are unchanged, and so is a
     text without repeats. A document that is a copy as a whole keeps its row with an empty
     text. A null id counts as smaller than all others. Rows that repeat both id and text
     are one document: each is cut alike, and none is a later copy of the other.
     """
-    runs = repeated_line_runs(docs, min_lines).groupBy("id", "twin").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    runs = repeated_line_runs(docs, min_lines, min_words).groupBy("id", "twin").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
     whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("twin"))
     found = whole.join(runs, ["id", "twin"], "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split("row.text", "\n")))
 

@@ -92,6 +92,14 @@ def test_repeated_lines_are_cut(spark, docs, corpus):
         assert {r.doc_id: r.text for r in kept.collect()} == wanted, size
 
 
+def test_long_lines_are_cut_without_repeated_neighbours(spark):
+    # Made-up texts: one passage on a single line, in two scripts, and a short common line.
+    passage, signs, short = " ".join(f"word{i}" for i in range(50)), "".join(chr(0x4E00 + i) for i in range(60)), " ".join(["common"] * 49)
+    texts = [f"{passage}\n{short}\nx\n{signs}", passage, f"a\n{passage}\nb", f"c\n{short}\nd", f"e\n\n{signs}", f"f\n{passage}\n{short}\ng"]
+    kept = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), EMPTY)).collect()
+    assert [r.text for r in sorted(kept)] == [texts[0], "", "a\nb", texts[3], "e\n", "f\ng"]
+
+
 def test_odd_ids_and_empty_tables(spark):
     text = " ".join(f"word{i}\nmore" for i in range(30))
     rows = spark.createDataFrame([(None, text), (4, text), (4, text), (None, None)], EMPTY)
