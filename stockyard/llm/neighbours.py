@@ -105,14 +105,15 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: Column, k: int = 10, trees: int = 16, candidates: int = 24_000, sample_rows: int = 20_000
+    vectors: DataFrame, queries: Column, k: int = 10, trees: int = 16, candidates: int = 24_000, share: float = 0.47, sample_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` nearest other rows of every row that ``queries`` selects.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the Euclidean distance in double precision; ties go to the
     smaller id. Each query visits leaves that hold about ``candidates`` vectors, counted
-    once per tree, or all leaves if there are fewer. The trees are fitted on at most
+    once per tree, or ``share`` times the number of different vectors if that is more, so
+    that a larger table loses no neighbours. The trees are fitted on at most
     ``sample_rows`` different vectors, those whose hash is smallest; all rows are filed and
     searched.
 
@@ -134,7 +135,7 @@ def nearest_vectors(
     total = points.count()
     sample = points.orderBy(F.xxhash64("vector"), "point").limit(sample_rows).select("vector").collect()
     forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(np.array([r.vector for r in sample]).reshape(-1, length), trees))
-    wanted = candidates / max(1, total)
+    wanted = max(share, candidates / max(1, total))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -92,8 +92,10 @@ def test_recall_on_many_vectors(spark):
     centres = draw.normal(size=(10, 32))
     points = (centres[draw.integers(0, 10, 4000)] + 0.7 * draw.normal(size=(4000, 32))).astype(np.float32)
     table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(points)], "vec_id long, embedding array<float>")
-    found = {}
-    for r in nearest_vectors(table, F.col("vec_id") % 100 == 0).collect():
-        found.setdefault(r.query_id, set()).add(r.vec_id)
-    hits = sum(len(found[q] & {i for _, i in near}) for q, near in exact(dict(enumerate(points)), range(0, 4000, 100), 10))
-    assert hits >= 0.9 * 400
+    wanted = [(q, {i for _, i in near}) for q, near in exact(dict(enumerate(points)), range(0, 4000, 100), 10)]
+    # With few candidates the table is as large beside them as one of a million rows beside the default.
+    for options in ({}, {"candidates": 100}):
+        found = {}
+        for r in nearest_vectors(table, F.col("vec_id") % 100 == 0, **options).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert sum(len(found[q] & near) for q, near in wanted) >= 0.9 * 400, options
