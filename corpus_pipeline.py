@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.decontamination import benchmark_leaks
@@ -20,6 +20,11 @@ from stockyard.llm.simhash import near_copies
 from stockyard.session import fresh_run_root
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which only rows equal in id and text share; ids may be null or repeated."""
+    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose expected toxicity grade is too high."""
     graded = with_toxicity(docs, table(spark, folder, "documents"), table(spark, folder, "labels"))
@@ -32,15 +37,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = near_copies(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one row of each group of near copies: that with the smallest id, a null id being the last choice."""
+    keyed = with_row_key(docs)
+    groups = near_copies(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns)))
+    return keyed.join(kept, "_row").withColumn("_copy", copy).filter("_copy = 1").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = with_row_key(docs)
+    leaks = benchmark_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
