@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.repeat_sketch import sketch_repeats
+from stockyard.llm.row_keys import with_row_keys
 from stockyard.llm.text_arrays import BYTE_CODES, binary_array, joined, text_bytes, text_slices, window_hashes
 
 #: Bytes of the strings whose smallest hash anchors a window.
@@ -156,6 +157,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 29)
     others. Rows that repeat an id are never earlier than one another.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs, keys, total = with_row_keys(docs)
+    key_types = ", ".join(f"{k} long" for k in keys)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
@@ -173,8 +176,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 29)
             kept = np.flatnonzero(repeated.any(0))
             rows, starts = found.rows[kept], found.starts[kept]
             buckets = (found.anchors[kept] >> np.uint64(48)).astype(np.int32)
-            columns = [buckets, batch.column("id").to_numpy()[rows], (starts - offsets[rows]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, found.lengths[kept])], ["bucket", "id", "start", "piece"])
+            columns = [buckets, *(batch.column(k).to_numpy()[rows] for k in keys), (starts - offsets[rows]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), binary_array(data, starts, found.lengths[kept])], ["bucket", *keys, "start", "piece"])
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, held = SuffixIndex(size), []
@@ -185,26 +188,26 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 29)
                 ids = table["id"].to_numpy()
                 whole = int(np.searchsorted(ids, ids[-1]))  # the last document may go on in the next batch
                 if whole:
-                    yield _spans(index, table.slice(0, whole))
+                    yield _spans(index, table.slice(0, whole), keys)
                     held = table.slice(whole).to_batches()
         if held:
-            yield _spans(index, pa.Table.from_batches(held))
+            yield _spans(index, pa.Table.from_batches(held), keys)
 
-    parts = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // PART_BYTES + 1
-    found = docs.mapInArrow(candidates, "bucket int, id long, start int, piece binary")
-    dealt = found.repartition(parts, "bucket").select("id", "start", "piece").sortWithinPartitions("id")
-    spans = dealt.mapInArrow(matches, "id long, first int, end int").groupBy("id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
-    kept = docs.join(spans, "id", "left").mapInArrow(_without, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    parts = total // PART_BYTES + 1
+    found = docs.mapInArrow(candidates, f"bucket int, {key_types}, start int, piece binary")
+    dealt = found.repartition(parts, "bucket").select(*keys, "start", "piece").sortWithinPartitions("id")
+    spans = dealt.mapInArrow(matches, f"{key_types}, first int, end int").groupBy(*keys).agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
+    kept = docs.join(spans, keys, "left").mapInArrow(_without, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", "doc_id")
 
 
-def _spans(index: SuffixIndex, table: pa.Table) -> pa.RecordBatch:
-    """Document, first and end byte of every repeated span."""
+def _spans(index: SuffixIndex, table: pa.Table, keys: list[str]) -> pa.RecordBatch:
+    """Row keys, first and end byte of every repeated span."""
     table = table.combine_chunks()
     ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
     rows, first, end = index.add(ids, table["piece"].combine_chunks())
-    columns = [ids[rows], (starts[rows] + first).astype(np.int32), (starts[rows] + end).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "first", "end"])
+    columns = [*(table[k].to_numpy()[rows] for k in keys), (starts[rows] + first).astype(np.int32), (starts[rows] + end).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*keys, "first", "end"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

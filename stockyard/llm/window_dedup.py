@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.repeat_sketch import sketch_repeats
+from stockyard.llm.row_keys import with_row_keys
 from stockyard.llm.text_arrays import WHITE_SPACE, text_bytes, text_slices, window_hashes, word_hashes, words
 
 #: Stands for a null id, so that such rows sort first and join like others.
@@ -45,6 +46,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, log2_cells: int
     that repeat an id are never earlier than one another.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs, keys, _ = with_row_keys(docs)
+    key_types = ", ".join(f"{k} long" for k in keys)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
@@ -56,13 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, log2_cells: int
         for batch in text_slices(batches):
             first, second, rows, places = _windows(batch, window)
             kept = np.flatnonzero(sketch.maybe_repeated(first))
-            columns = [first[kept].view(np.int64), (second[kept] >> np.uint64(33)).astype(np.int32), batch.column("id").to_numpy()[rows[kept]], places[kept].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", "id", "place"])
+            columns = [first[kept].view(np.int64), (second[kept] >> np.uint64(33)).astype(np.int32), *(batch.column(k).to_numpy()[rows[kept]] for k in keys), places[kept].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", *keys, "place"])
 
-    found = docs.mapInArrow(candidates, "hash long, check int, id long, place int")
+    found = docs.mapInArrow(candidates, f"hash long, check int, {key_types}, place int")
     earliest = F.min("id").over(Window.partitionBy("hash", "check"))
-    repeated = found.withColumn("earliest", earliest).filter("id > earliest").groupBy("id").agg(F.collect_list("place").alias("places"))
-    kept = docs.join(repeated, "id", "left").mapInArrow(_without(window), "id long, n_words long, n_removed long, kept string")
+    repeated = found.withColumn("earliest", earliest).filter("id > earliest").groupBy(*keys).agg(F.collect_list("place").alias("places"))
+    kept = docs.join(repeated, keys, "left").mapInArrow(_without(window), "id long, n_words long, n_removed long, kept string")
     return kept.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept")
 
 

@@ -110,3 +110,13 @@ def test_odd_ids_and_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     for remove in (remove_repeated_bytes, remove_repeated_passages, remove_repeated_lines):
         assert remove(none).count() == 0
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    # Made-up texts: ids 4 and null each have a long text with a repeated end and a short one without repeats.
+    early, passage, own = (" ".join(f"{name}{i}" for i in range(30)) for name in ("early", "passage", "own"))
+    rows = spark.createDataFrame([(None, early), (None, passage), (4, f"{own} {passage}"), (4, "a short text " * 5), (4, early)], EMPTY)
+    wanted = sorted([(30, 0), (30, 0), (60, 30), (15, 0), (30, 30)])
+    assert sorted((r.n_words, r.n_removed) for r in remove_repeated_passages(rows, log2_cells=20).collect()) == wanted
+    cut = {(r.n_bytes, r.n_removed) for r in remove_repeated_bytes(rows, log2_cells=20).collect()}
+    assert cut == {(len(early), 0), (len(passage), 0), (len(own) + 1 + len(passage), len(passage)), (65, 0), (len(early), len(early))}
