@@ -54,8 +54,9 @@ def fit_grades(labelled: DataFrame, least_share: float = 0.01, steps: int = 200,
     """Fits the model to ``text`` and integer ``grade`` (0 is harmless).
 
     The hashed words of all given rows go to the driver, so choose a bounded number with
-    ``sample_labels``; copies count once. Words in less than ``least_share`` of the texts are
-    ignored, or else mislabelled texts would be learnt by heart. Rows with a null text or grade are ignored. With fewer than two
+    ``sample_labels``; copies count once. A word in less than ``least_share`` of the texts
+    counts only if it is more one-sided than chance would make any of the words, so that
+    rare harm is found but mislabelled texts are not learnt by heart. Rows with a null text or grade are ignored. With fewer than two
     grades the model gives every text grade 0.
     """
     sample = labelled.filter("text is not null and grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
@@ -79,11 +80,19 @@ def fit_grades(labelled: DataFrame, least_share: float = 0.01, steps: int = 200,
     harmful = grades > 0
     texts = [np.bincount(columns[group[rows]], minlength=1 << LOG2_BUCKETS) for group in (harmful, ~harmful)]
     shares = [(n + 1) / (group.sum() + 2) for n, group in zip(texts, (harmful, ~harmful), strict=True)]
-    evidence = np.where(sum(texts) >= max(2, least_share * len(grades)), np.log(shares[0] / shares[1]), 0.0)
+    known = (sum(texts) >= max(2, least_share * len(grades))) | _one_sided(*texts, harmful.mean())
+    evidence = np.where(known, np.log(shares[0] / shares[1]), 0.0)
     used = evidence[columns] != 0
     return _fit(rows[used], columns[used], evidence, grades, n_thresholds, steps, penalty)
 
 
+def _one_sided(harmful: np.ndarray, harmless: np.ndarray, share: float) -> np.ndarray:
+    """Words whose part of harmful texts is too far from ``share`` to be chance, by Chernoff's bound over all words."""
+    total = harmful + harmless
+    surprise = sum(n * np.log(np.maximum(n, 1) / np.maximum(total * part, 1e-300)) for n, part in ((harmful, share), (harmless, 1 - share)))
+    return surprise > np.log(max(2, np.count_nonzero(total)))
+
+
 def _fit(rows, columns, evidence, grades, n_thresholds: int, steps: int, penalty: float) -> GradeModel:
     """Adam on the mean log likelihood; thresholds ascend because their gaps are exponentials."""
     used, places = np.unique(columns, return_inverse=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockyard.llm.decontamination import benchmark_leaks, tile
-from stockyard.llm.jobs import URL_RULES
+from stockyard.llm.jobs import TOXIC_GRADE, URL_RULES
 from stockyard.llm.packing import nonnegative_least_squares, pack_documents, plan_windows
 from stockyard.llm.sharding import contiguous_shards
 from stockyard.llm.toxicity import expected_grade, fit_grades
@@ -41,6 +41,22 @@ def test_grades_rise_with_the_words_that_mark_them(spark):
     assert odd[0].found == odd[1].found < odd[2].found
 
 
+def test_rare_harm_is_found(spark):
+    # Made-up labelled texts: 1.5 % are toxic, each with three of ten insults; a few harmless ones are mislabelled.
+    draw = random.Random(3)
+
+    def text(grade):
+        return " ".join([draw.choice(WORDS) + str(draw.randint(0, 20)) for _ in range(60)] + [f"insult{i}" for i in draw.sample(range(10), 3 * grade)])
+
+    rows = [(text(0), int(i < 10)) for i in range(3940)] + [(text(1), 1) for _ in range(60)]
+    model = fit_grades(spark.createDataFrame(rows, "text string, grade int"))
+    held_out = spark.createDataFrame([(text(g), g) for g in [0] * 500 + [1] * 100], "text string, grade int")
+    flagged = held_out.filter(expected_grade(F.col("text"), model) >= TOXIC_GRADE).groupBy("grade").count().collect()
+    flagged = {r.grade: r["count"] for r in flagged}
+    assert flagged.get(1, 0) >= 90
+    assert flagged.get(0, 0) <= 5
+
+
 def test_without_grades_all_is_harmless(spark):
     model = fit_grades(spark.createDataFrame([], "text string, grade int"))
     assert spark.createDataFrame([("a b",)], "text string").select(expected_grade(F.col("text"), model)).first()[0] < 1e-6
