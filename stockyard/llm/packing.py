@@ -26,6 +26,8 @@ from stockyard.session import cut_lineage
 
 #: How the vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A text that holds this string has one token for it, the first after the ranked ones.
+END_OF_TEXT = "<|endoftext|>"
 #: Lengths are planned in steps of this many tokens, which bounds the number of combinations.
 STEP = 8
 MOST_PARTS = 3
@@ -34,21 +36,21 @@ RANK_GROUPS = 64
 
 
 def byte_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary ``byte_bpe_50k`` of a tokenizer folder; special strings are ordinary text."""
+    """The byte-level vocabulary ``byte_bpe_50k`` of a tokenizer folder, with its one special string."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, tokenizer_folder: str, window: int, end_id: int = 0) -> DataFrame:
     """Every document's tokens and a closing ``end_id``, cut into whole windows and one rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(tokenizer_folder).encode_ordinary
+        encode = byte_tokenizer(tokenizer_folder).encode
         for batch in text_slices(batches):
             pieces = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text), end_id], "<u4")
+                ids = np.array([*encode(text, allowed_special="all"), end_id], "<u4")
                 pieces += [(doc, i, len(p := ids[i : i + window]), zlib.crc32(p.tobytes()), len(ids)) for i in range(0, len(ids), window)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)], names)
 

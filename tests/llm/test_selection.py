@@ -149,6 +149,8 @@ def test_plans_place_every_piece():
 
 def test_packed_pieces_give_back_the_documents(docs, corpus):
     folder = os.environ["TOKENIZER_DIR"]
+    special = (1000, "a <|endoftext|> b<|endoftext|>")
+    corpus, docs = [*corpus, special], docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([special], "doc_id long, text string"))
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     wanted = {i: [*plain.encode(text or "", add_special_tokens=False).ids, 0] for i, text in corpus}
     rows = pack_documents(docs, folder).collect()
