@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.decontamination import benchmark_leaks
+from stockyard.llm.jaccard_join import similar_groups
+from stockyard.llm.lexical_search import best_documents
 from stockyard.llm.line_dedup import remove_repeated_lines
 from stockyard.llm.neighbours import nearest_vectors
 from stockyard.llm.packing import pack_documents
+from stockyard.llm.resampling import draw_like
 from stockyard.llm.sharding import contiguous_shards
 from stockyard.llm.simhash import near_copies
 from stockyard.llm.suffix_index import remove_repeated_bytes
@@ -106,3 +109,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without later copies of repeated line runs."""
     return remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn with preference for those whose words are like the benchmark's."""
+    return draw_like(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, longest=1)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their shingles of four words."""
+    return similar_groups(table(spark, folder, "documents"), size=4, percent=85)
