@@ -123,8 +123,13 @@ def staged_profile_round_trip(spark: SparkSession, root: str, warehouse_dir: str
 # ---------------------------------------------------------------- dimensions and history
 
 
-def sector_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).sectors.select("sector_name", "industry_group")
+def sector_dimension(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """All sectors; new ones are stored with keys above those of the sectors already there."""
+    store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    before = store.read("sector") if store.exists("sector") else None
+    sectors = D.sector_dimension(Warehouse(spark, root).clean_profiles, before.drop("sector_key") if before else None)
+    stored = store.publish("sector", D.extend_surrogate_keys(sectors, before, ["sector_name"], "sector_key"))
+    return stored.select("sector_name", "industry_group")
 
 
 def exchange_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -136,19 +141,26 @@ def country_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_history(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    """All company versions; keyed and published only after the whole history is built."""
-    w = Warehouse(spark, root)
+    """All company versions, after the landed feeds are merged into those of ``warehouse_dir``.
+
+    Stored versions keep their keys. The history is published only once the whole merge is done.
+    """
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    published = store.publish("company", L.keyed_history(w.history))
-    return published.select(*scd.HISTORY_COLUMNS)
+    L.merge_profiles(store, Warehouse(spark, root).clean_profiles)
+    return store.read("company").select(*scd.HISTORY_COLUMNS)
 
 
 def load_dimensions(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every dimension from the profile feeds as one unit and report row counts."""
+    """Merge the landed profile feeds into the stored dimensions as one unit and report row counts."""
     w = Warehouse(spark, root)
     return L.load_dimensions(TableStore(spark, fresh_run_root(spark, warehouse_dir)), w)
 
 
+def incremental_dimension_load(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the dimensions from seeds, one profile feed at a time; what each load added and closed per table."""
+    return L.load_feeds_one_by_one(TableStore(spark, fresh_run_root(spark, warehouse_dir)), Warehouse(spark, root))
+
+
 def company_change_diff(spark: SparkSession, root: str) -> DataFrame:
     """Newest feed against the history of the earlier feeds: new, changed or unchanged."""
     w = Warehouse(spark, root)
@@ -716,7 +728,10 @@ def price_feed_stream_ingest_report(
 def company_history_stream(
     spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the landed profile files feed by feed through the history stream; returns the history."""
+    """Apply the landed profile files, in any order, through the history stream; returns the history.
+
+    Rows that came after their feed or a later one was applied are listed by ``streaming.history.late_rows``.
+    """
     w = Warehouse(spark, root)
     out = fresh_run_root(spark, warehouse_dir)
     landing = landing_dir or w.landed.arrivals("company_profiles")

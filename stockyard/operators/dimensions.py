@@ -128,13 +128,14 @@ def extend_surrogate_keys(rows: DataFrame, stored: DataFrame | None, natural_key
     return rows.join(known, natural_key).select(key_col, *rows.columns).unionByName(new)
 
 
-def sector_dimension(clean_profiles: DataFrame) -> DataFrame:
-    """Distinct sectors with the industry of the lowest-profile_id company in each."""
-    return (
+def sector_dimension(clean_profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Distinct sectors with the industry of the lowest-profile_id company in each; existing ones stay."""
+    sectors = (
         clean_profiles.filter(F.col("sector").isNotNull())
         .groupBy(F.col("sector").alias("sector_name"))
         .agg(F.min_by("industry", "profile_id").alias("industry_group"))
     )
+    return sectors if existing is None else add_missing(existing, sectors, ["sector_name"])
 
 
 def exchange_seeds(spark: SparkSession) -> DataFrame:

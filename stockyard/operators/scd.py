@@ -151,14 +151,15 @@ def scd2_merge(
     return closed.select(*HISTORY_COLUMNS).unionByName(kept_current).unionByName(opened)
 
 
-def apply_feeds(history: DataFrame, clean_profiles: DataFrame, feeds: list[dt.date]) -> DataFrame:
-    """Apply feeds one at a time in date order, cutting the lineage after each merge."""
-    from stockyard.session import cut_lineage
-
-    latest = latest_rows_per_feed(clean_profiles)
-    for feed in sorted(feeds):
-        history = cut_lineage(scd2_merge(history, latest.filter(F.col("feed_date") == F.lit(feed)), feed))
-    return history
+def merge_profile_rows(history: DataFrame, rows: DataFrame, new: DataFrame) -> DataFrame:
+    """The history after cleaned profile rows ``new`` arrived, ``rows`` being those it was built from.
+
+    Rows may arrive in any order and a feed in any number of parts: the companies that
+    ``new`` names are built again from all their rows, the others keep their versions.
+    """
+    named = new.select("symbol").distinct()
+    built = build_history(rows.unionByName(new).join(named, "symbol", "left_semi"))
+    return history.select(*HISTORY_COLUMNS).join(named, "symbol", "left_anti").unionByName(built)
 
 
 def current_versions(history: DataFrame, symbols: list[str] | None = None, current_only: bool = True) -> DataFrame:

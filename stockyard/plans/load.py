@@ -14,7 +14,7 @@ from stockyard.operators import facts as FX
 from stockyard.operators import maintenance as MT
 from stockyard.operators import quality as Q
 from stockyard.operators import summaries as S
-from stockyard.operators.scd import HISTORY_COLUMNS, HISTORY_SCHEMA
+from stockyard.operators.scd import HISTORY_COLUMNS, HISTORY_SCHEMA, build_history, merge_profile_rows
 from stockyard.sources.tables import TableStore, data_files, run_concurrently
 from stockyard.plans.warehouse import PublishedWarehouse, Warehouse
 
@@ -34,32 +34,41 @@ def sorted_by_symbol_and_day(staged: DataFrame) -> DataFrame:
     return staged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
 
 
-def keyed_history(history: DataFrame) -> DataFrame:
-    """Company versions with a surrogate ``stock_key`` each, assigned above zero."""
-    return D.assign_surrogate_keys(history, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
+def dimension_tables(store: TableStore, profiles: DataFrame) -> dict[str, DataFrame]:
+    """Every dimension after cleaned ``profiles`` are merged into what ``store`` holds.
 
-
-def dimension_tables(w: Warehouse, store: TableStore | None = None) -> dict[str, DataFrame]:
-    """Every dimension of one load, keyed where a key is declared; companies carry their dimension keys.
-
-    Rows that ``store`` already holds keep their keys; new ones are numbered above them.
+    Stored rows and their keys stay; new ones are numbered above them. Profile rows that
+    were merged before change nothing. All others are kept as ``company_profile``, so that
+    a feed that arrives late or in parts still finds its place in the company history.
     """
-    def keyed(name: str, rows: DataFrame, natural_key: list[str], key: str) -> DataFrame:
-        stored = store.read(name) if store and store.exists(name) else None
-        return D.extend_surrogate_keys(rows, stored, natural_key, key)
-
-    sectors = keyed("sector", w.sectors, ["sector_name"], "sector_key")
-    exchanges = keyed("exchange", w.exchanges, ["exchange_code"], "exchange_key")
-    countries = keyed("country", w.countries, ["country_code"], "country_key")
-    versions = keyed("company", w.history, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
-    company = D.resolve_company_keys(versions, sectors, exchanges, countries, w.cap_tiers)
+    spark = profiles.sparkSession
+
+    def stored(name: str) -> DataFrame | None:
+        return store.read(name) if store.exists(name) else None
+
+    def keyed(name: str, build, natural_key: str, key: str) -> DataFrame:
+        before = stored(name)
+        rows = build(profiles, before.drop(key) if before else None)
+        return D.extend_surrogate_keys(rows, before, [natural_key], key)
+
+    sectors = keyed("sector", D.sector_dimension, "sector_name", "sector_key")
+    exchanges = keyed("exchange", D.exchange_dimension, "exchange_code", "exchange_key")
+    countries = keyed("country", D.country_dimension, "country_code", "country_key")
+    tiers, companies, rows = D.cap_tier_dimension(spark), stored("company"), stored("company_profile")
+    if rows is None:
+        rows, history = profiles, build_history(profiles)
+    else:
+        new = profiles.join(rows.select("profile_id"), "profile_id", "left_anti").select(*profiles.columns)
+        rows, history = rows.unionByName(new), merge_profile_rows(companies, rows, new)
+    versions = D.extend_surrogate_keys(history, companies, ["symbol", "version"], "stock_key").select("stock_key", *HISTORY_COLUMNS)
     return {
-        "calendar": w.calendar,
-        "cap_tier": w.cap_tiers,
+        "calendar": D.build_calendar(spark),
+        "cap_tier": tiers,
         "sector": sectors,
         "exchange": exchanges,
         "country": countries,
-        "company": company,
+        "company": D.resolve_company_keys(versions, sectors, exchanges, countries, tiers),
+        "company_profile": rows,
     }
 
 
@@ -92,27 +101,54 @@ UNSEEDED = {
 }
 
 
+def create_tables(store: TableStore, spark: SparkSession) -> list[str]:
+    """Drop every table and create the warehouse anew, with its seeds only; returns the tables' names."""
+    tables = seed_tables(spark) | {name: spark.createDataFrame([], schema) for name, schema in UNSEEDED.items()}
+    store.publish_all(tables, {"fact": ["year"]}, dropped=[t for t in store.tables() if t not in tables])
+    return list(tables)
+
+
 def rebuild_warehouse(store: TableStore, w: Warehouse) -> DataFrame:
     """Drop every table, create the warehouse anew with its seeds and load all landed inputs.
 
     Returns the rows of each table after creation and after the load. Files of tables that
     an earlier run wrote are no longer part of the warehouse, but stay on disk.
     """
-    tables = seed_tables(w.spark) | {name: w.spark.createDataFrame([], schema) for name, schema in UNSEEDED.items()}
-    store.publish_all(tables, {"fact": ["year"]}, dropped=[t for t in store.tables() if t not in tables])
-    created = store.row_counts(list(tables))
+    tables = create_tables(store, w.spark)
+    created = store.row_counts(tables)
     load_dimensions(store, w)
     load_facts(store, w)
-    loaded = store.row_counts(list(tables))
+    loaded = store.row_counts(tables)
     store.remove_superseded()
     return w.spark.createDataFrame([(t, created[t], loaded[t]) for t in tables], "table_name string, rows_created long, rows_loaded long")
 
 
-def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
-    """Write sector, exchange, country, tier, calendar and company tables, then publish them together."""
-    tables = dimension_tables(w, store)
+def merge_profiles(store: TableStore, profiles: DataFrame) -> dict[str, int]:
+    """Merge cleaned profiles into the stored dimensions and publish all of them together; rows per dimension."""
+    tables = dimension_tables(store, profiles)
     store.publish_all(tables)
-    return w.spark.createDataFrame(list(store.row_counts(list(tables)).items()), "table_name string, row_count long")
+    return store.row_counts([name for name in tables if name != "company_profile"])
+
+
+def load_dimensions(store: TableStore, w: Warehouse) -> DataFrame:
+    """Merge the landed profile feeds into the stored dimensions; returns the rows of each table."""
+    return w.spark.createDataFrame(list(merge_profiles(store, w.clean_profiles).items()), "table_name string, row_count long")
+
+
+def load_feeds_one_by_one(store: TableStore, w: Warehouse) -> DataFrame:
+    """Start a warehouse with seeds only, then merge each profile feed by itself, oldest first.
+
+    Returns what every load added and closed per table, and the table's rows after it.
+    """
+    create_tables(store, w.spark)
+    names = ["sector", "exchange", "country", "company"]
+    before, closed_before, loads = store.row_counts(names), 0, []
+    for (day,) in w.clean_profiles.select("feed_date").distinct().filter("feed_date is not null").orderBy("feed_date").collect():
+        after = merge_profiles(store, w.clean_profiles.filter(F.col("feed_date") == F.lit(day)))
+        closed = store.read("company").filter("not is_current").count()
+        loads += [(day, name, after[name] - before[name], closed - closed_before if name == "company" else 0, after[name]) for name in names]
+        before, closed_before = after, closed
+    return w.spark.createDataFrame(loads, "feed_date date, table_name string, rows_added long, rows_closed long, row_count long")
 
 
 def _reject_on_violations(history: DataFrame):
@@ -127,9 +163,12 @@ def _reject_on_violations(history: DataFrame):
 def load_facts(store: TableStore, w: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Write facts by year and their rejects; publish the facts only when they pass every constraint.
 
+    Prices are resolved against the stored companies, or, if there are none yet, against the landed profiles.
     The counts of loaded and skipped rows are stored as ``fact_load_report``. Returns the published facts and the rejected rows, both read back from storage.
     """
     w = w.keyed()
+    if store.exists("company"):
+        w.history = store.read("company").select(*HISTORY_COLUMNS)
     version = store.write_version("fact", w.facts, partition_by=["year"], validate=_reject_on_violations(w.history))
     rejected_version = store.write_version("rejected_prices", w.rejected)
     store.commit({"fact": version, "rejected_prices": rejected_version})
@@ -210,9 +249,7 @@ def load_series(store: TableStore, spark: SparkSession, landed_root: str) -> Dat
     versions, loads = 0, []
     for (day,) in feeds.filter("feed_date is not null").orderBy("feed_date").collect():
         w = Warehouse(spark, landed_root, day, with_keys=True, until=day)
-        load_dimensions(store, w)
-        w.history = store.read("company").select(*HISTORY_COLUMNS)
-        before, versions = versions, w.history.count()
+        before, versions = versions, merge_profiles(store, w.clean_profiles)["company"]
         run = logged_load(store, w, dt.datetime.combine(day, dt.time()))
         loads.append((day, run.run_id, versions - before, *run[1:]))
     return spark.createDataFrame(

@@ -1,15 +1,14 @@
-"""Company history kept current as profile feeds arrive, one feed at a time.
+"""Company history kept current as profile rows arrive.
 
-Profile files are read as a stream. Each micro-batch applies its feeds in feed_date
-order to the history left by the last committed batch and commits the new history
-with the feeds it applied and rejected. A feed dated on or before the last applied
-feed is rejected and reported, never merged; a replayed batch that was already
-committed is skipped, so no feed is applied twice or skipped.
+Profile files are read as a stream. A feed may be spread over any number of files, arrive
+in any order and repeat rows. Every micro-batch keeps the rows whose ``profile_id`` is new,
+builds the history of the companies they name again from all rows kept so far, and
+commits rows and history together. A batch that was committed before a restart is
+skipped, so no row is applied twice or lost.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,35 +21,27 @@ from stockyard.operators import scd
 from stockyard.session import cut_lineage
 from stockyard.streaming import commits as C
 
+LATE_SCHEMA = "profile_id long, feed_date date, symbol string"
+
 
 def _process(spark: SparkSession, out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         if C.is_committed(spark, out_dir, batch_id):
             return
-        prev = C.last_commit_before(spark, out_dir, batch_id)
-        if prev is None:
-            history, last = scd.empty_history(spark), None
-        else:
-            state = json.loads(prev["detail"])
-            history = spark.read.parquet(C.attempt_path(out_dir, "history", prev["attempt"]))
-            last = state["last_feed"]
-        clean = P.clean_profiles(batch).cache()
-        feeds = sorted(r[0].isoformat() for r in clean.select("feed_date").distinct().collect())
-        applied, rejected = [], []
-        latest = scd.latest_rows_per_feed(clean)
-        for feed in feeds:
-            if last is not None and feed <= last:
-                rejected.append(feed)
-                continue
-            day = dt.date.fromisoformat(feed)
-            history = cut_lineage(scd.scd2_merge(history, latest.filter(F.col("feed_date") == F.lit(day)), day))
-            applied.append(feed)
-            last = feed
-        clean.unpersist()
+        newest = json.loads(prev["detail"])["newest_feed"] if (prev := C.last_commit_before(spark, out_dir, batch_id)) else None
+        clean = P.clean_profiles(batch)
+        rows = C.read_committed(spark, out_dir, "profile_rows", clean.schema)
+        new = cut_lineage(clean.dropDuplicates(["profile_id"]).join(rows.select("profile_id"), "profile_id", "left_anti").select(*clean.columns))
+        late = new.filter(F.col("feed_date") <= F.lit(newest).cast("date"))
         attempt = C.new_attempt(batch_id)
-        history.write.parquet(C.attempt_path(out_dir, "history", attempt))
-        C.commit(spark, out_dir, batch_id, attempt,
-                 json.dumps({"last_feed": last, "applied": applied, "rejected": rejected}))
+        scd.merge_profile_rows(current_history(spark, out_dir), rows, new).write.parquet(C.attempt_path(out_dir, "history", attempt))
+        new.write.parquet(C.attempt_path(out_dir, "profile_rows", attempt))
+        late.select("profile_id", "feed_date", "symbol").write.parquet(C.attempt_path(out_dir, "late_rows", attempt))
+        last, added = new.agg(F.max("feed_date"), F.count("*")).first()
+        C.commit(spark, out_dir, batch_id, attempt, json.dumps({
+            "newest_feed": max(filter(None, [newest, last and last.isoformat()]), default=None),
+            "new_rows": added, "repeated_rows": clean.count() - added, "late_rows": late.count(),
+        }))
 
     return run
 
@@ -72,12 +63,15 @@ def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
     last = C.last_commit_before(spark, out_dir, 1 << 62)
     if last is None:
         return scd.empty_history(spark)
-    return spark.read.parquet(C.attempt_path(out_dir, "history", last["attempt"]))
+    return spark.read.schema(scd.HISTORY_SCHEMA).parquet(C.attempt_path(out_dir, "history", last["attempt"]))
+
+
+def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Profile rows that arrived after their feed or a later one was applied."""
+    return C.read_committed(spark, out_dir, "late_rows", LATE_SCHEMA)
 
 
-def feed_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per committed batch: the feeds applied and the feeds rejected as out of order."""
-    detail = F.from_json("detail", "struct<last_feed:string, applied:array<string>, rejected:array<string>>")
-    return C.commits(spark, out_dir).select("batch_id", detail.alias("d")).select(
-        "batch_id", F.col("d.applied").alias("applied_feeds"), F.col("d.rejected").alias("rejected_feeds")
-    ).orderBy("batch_id")
+def arrival_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per committed batch: rows that were new, repeated, and late."""
+    counts = F.from_json("detail", "new_rows long, repeated_rows long, late_rows long").alias("_counts")
+    return C.commits(spark, out_dir).select("batch_id", counts).select("batch_id", "_counts.*").orderBy("batch_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import prepare as P
 from stockyard.operators import scd
+from stockyard.session import cut_lineage
 from tests.conftest import data
 from tests.helpers import profile, profiles
 from stockyard.plans.warehouse import Warehouse
@@ -50,7 +51,9 @@ def test_incremental_merges_equal_the_one_pass_build(spark):
     clean = Warehouse(spark, data("sf0.01")).clean_profiles.cache()
     feeds = sorted(r["feed_date"] for r in clean.select("feed_date").distinct().collect())
     latest = scd.latest_rows_per_feed(clean)
-    history = scd.apply_feeds(scd.empty_history(spark), clean, feeds)
+    history = scd.empty_history(spark)
+    for feed in feeds:
+        history = cut_lineage(scd.scd2_merge(history, latest.filter(F.col("feed_date") == F.lit(feed)), feed))
     bulk = scd.build_history(clean)
     assert sorted(history.collect()) == sorted(bulk.collect())
     # Applying the last feed again changes nothing.
