@@ -12,7 +12,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stockyard.llm.text_arrays import text_slices
 from stockyard.session import cut_lineage
@@ -42,21 +43,44 @@ def byte_tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def token_pieces(docs: DataFrame, tokenizer_folder: str, window: int, end_id: int = 0) -> DataFrame:
-    """Every document's tokens and a closing ``end_id``, cut into whole windows and one rest."""
+def text_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the vocabulary ``byte_bpe_50k`` of a tokenizer folder.
+
+    The fast encoder gives up on about a million blanks in a row; such texts go to the
+    slower one, which gives the same ids.
+    """
+    fast, slow = byte_tokenizer(folder), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal slow
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            slow = slow or Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+            return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def token_pieces(docs: DataFrame, tokenizer_folder: str, window: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
+    """Every document's tokens and a closing ``end_id``, cut into whole windows and one rest; ``keep_ids`` adds the column ``ids``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(tokenizer_folder).encode
+        encode = text_encoder(tokenizer_folder)
         for batch in text_slices(batches):
-            pieces = []
+            pieces, kept = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text, allowed_special="all"), end_id], "<u4")
-                pieces += [(doc, i, len(p := ids[i : i + window]), zlib.crc32(p.tobytes()), len(ids)) for i in range(0, len(ids), window)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)], names)
+                ids = np.array([*encode(text), end_id], "<u4")
+                for i in range(0, len(ids), window):
+                    piece = ids[i : i + window]
+                    pieces.append((doc, i, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+                    kept += [piece.astype(np.int32)] if keep_ids else []
+            columns = [pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.list_(pa.int32()))] * keep_ids, names + ["ids"] * keep_ids)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, ", ".join(f"{n} long" for n in names))
+    return texts.mapInArrow(cut, ", ".join([f"{n} long" for n in names] + ["ids array<int>"] * keep_ids))
 
 
 def plan_windows(counts: dict[int, int], units: int) -> list[tuple[tuple[int, ...], int]]:
@@ -115,16 +139,22 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def pack_documents(docs: DataFrame, tokenizer_folder: str, window: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_folder: str, window: int = 1024, keep_ids: bool = False) -> DataFrame:
     """One row per piece of a document, with its ``sequence_id`` and ``offset`` there.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``window`` is a
     multiple of 8. A null or empty text is its closing token alone. Rows that repeat an id
     are packed as documents of their own. An empty table gives an empty result.
+    ``keep_ids`` adds each piece's token ids as ``ids``.
     """
-    pieces = token_pieces(docs, tokenizer_folder, window)
+    pieces = token_pieces(docs, tokenizer_folder, window, keep_ids=keep_ids)
     pieces = pieces.withColumn("_units", F.ceil(F.col("length") / STEP).cast("int"))
-    pieces = cut_lineage(pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)).cast("int")))
+    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)).cast("int"))
+    if keep_ids:
+        stored = cut_lineage(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+        pieces = stored.drop("ids")
+    else:
+        pieces = cut_lineage(pieces)
     sizes = pieces.groupBy("_units", "_group").count().orderBy("_units", "_group").collect()
 
     counts, firsts = Counter(), []
@@ -152,6 +182,15 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, window: int = 1024) -
         .withColumn("sequence_id", F.col("_slot._sequence") + F.col("_rank") - F.col("_slot._from"))
     )
     before = Window.partitionBy("sequence_id").orderBy("_slot._part").rowsBetween(Window.unboundedPreceding, -1)
-    return ranked.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    placed = ranked.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    if not keep_ids:
+        return placed.select(*columns)
+    # Ids are moved once, when every piece has its place.
+    return placed.join(stored.select("_piece", "ids"), "_piece").select(*columns, "ids")
+
+
+def training_sequences(pieces: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids`` of each window, from packed pieces that kept their ids; padding is left to the reader."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", F.flatten("parts.ids").alias("ids"))

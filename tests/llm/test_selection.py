@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stockyard.llm.decontamination import benchmark_leaks, tile
 from stockyard.llm.jobs import TOXIC_GRADE, URL_RULES
-from stockyard.llm.packing import nonnegative_least_squares, pack_documents, plan_windows
+from stockyard.llm.packing import nonnegative_least_squares, pack_documents, plan_windows, text_encoder
 from stockyard.llm.sharding import contiguous_shards
 from stockyard.llm.toxicity import expected_grade, fit_grades
 from stockyard.llm.url_filter import LABELLED_URLS, filter_urls, train_url_classifier
@@ -170,3 +170,10 @@ def test_packed_pieces_give_back_the_documents(docs, corpus):
             ends.append(offset + length)
         assert ends[-1] <= 1024
     assert pack_documents(docs.limit(0), folder).count() == 0
+
+
+def test_long_runs_of_blanks_are_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode, plain = text_encoder(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "end", "a" + "\n" * 1_200_000, "a b"):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids

@@ -1,11 +1,13 @@
 """Byte, word and line removal against plain definitions of the same rules."""
 
+import random
 import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from stockyard.llm.line_dedup import remove_repeated_lines
+from stockyard.llm.line_dedup import remove_repeated_lines, repeated_prefixes
 from stockyard.llm.suffix_index import SuffixIndex, remove_repeated_bytes
 from stockyard.llm.window_dedup import remove_repeated_passages
 
@@ -120,3 +122,23 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     assert sorted((r.n_words, r.n_removed) for r in remove_repeated_passages(rows, log2_cells=20).collect()) == wanted
     cut = {(r.n_bytes, r.n_removed) for r in remove_repeated_bytes(rows, log2_cells=20).collect()}
     assert cut == {(len(early), 0), (len(passage), 0), (len(own) + 1 + len(passage), len(passage)), (65, 0), (len(early), len(early))}
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_suffix_intervals_match_sorted_suffixes(spark, min_lines):
+    """Made-up line names, with whole copies and runs of one line."""
+    draw = random.Random(min_lines)
+    lines = {i: [draw.randint(0, 3) for _ in range(draw.randint(1, 12))] for i in range(8)} | {8: [2] * 9, 9: [1, 2, 3, 1, 2], 10: [1, 2, 3, 1, 2]}
+    rows = [(i, 0, place, 2 * place, name) for i, names in lines.items() for place, name in enumerate(names)]
+    suffixes = sorted((names[place:], i, place) for i, names in lines.items() for place in range(len(names)))
+    length = min_lines
+    for found in repeated_prefixes(spark.createDataFrame(rows, "id long, twin long, place int, line int, name long"), min_lines):
+        wanted = set()
+        for names, i, place in suffixes:
+            same = [(j, 0, p) for other, j, p in suffixes if other[:length] == names[:length]]
+            if len(names) >= length and len(same) > 1:
+                before = sum(other[:length] < names[:length] for other, _, _ in suffixes)
+                wanted.add((i, 0, place, 2 * place, 2 * (place + length - 1), before, len(same), min(same)))
+        assert {(*r[:7], tuple(r.origin)) for r in found.collect()} == wanted
+        length *= 2
+    assert length > 8
