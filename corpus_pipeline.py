@@ -54,8 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents' tokens into training sequences."""
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Packs the documents' tokens into training sequences; each piece comes with its ids."""
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"], keep_ids=True)
 
 
 STAGES = [
