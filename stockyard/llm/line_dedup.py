@@ -85,14 +85,12 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 2, min_words: int = 50)
     and ``first`` and ``last``, the run's line numbers from 0.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("twin"), _filled_lines(F.col("text")).alias("lines"))
-    short = F.transform("lines", lambda x: F.struct(x.line.alias("line"), x["name"].alias("name")))
-    names = cut_lineage(keyed.select("id", "twin", F.posexplode(short).alias("place", "item")).select(*PLACE, "item.line", "item.name"))
-
     # A line has no more words than characters, so most lines need no count.
-    many = (F.length("item.seen") >= min_words) & F.col("item.seen").rlike(f"^{WORD}{{{min_words}}}")
-    long = keyed.select("id", "twin", F.posexplode("lines").alias("place", "item")).filter(many).select(*PLACE, "item.line", "item.name")
-    found = _shared(long, ["name"]).select(*PLACE, "line", F.col("line").alias("last"), "origin")
-    for interval in repeated_prefixes(names, min_lines):
+    long = lambda x: (F.length(x.seen) >= min_words) & x.seen.rlike(f"^{WORD}{{{min_words}}}")
+    short = F.transform("lines", lambda x: F.struct(x.line.alias("line"), x["name"].alias("name"), long(x).alias("long")))
+    names = cut_lineage(keyed.select("id", "twin", F.posexplode(short).alias("place", "item")).select(*PLACE, "item.*"))
+    found = _shared(names.filter("long"), ["name"]).select(*PLACE, "line", F.col("line").alias("last"), "origin")
+    for interval in repeated_prefixes(names.drop("long"), min_lines):
         found = found.union(interval.select(*PLACE, "line", "last", "origin"))
     later = found.filter(F.struct(*PLACE) > F.col("origin")).groupBy(*PLACE, "line").agg(F.max("last").alias("last"))
     in_doc = Window.partitionBy("id", "twin").orderBy("place")
