@@ -31,7 +31,7 @@ from stockyard.session import fresh_run_root
 from stockyard.sources.staging_files import read_csv, write_csv, write_json_records
 from stockyard.sources.tables import TableStore
 from stockyard.streaming.history import current_history, start_history_stream
-from stockyard.streaming.prices import ingest_report, ingested_facts, start_price_ingest
+from stockyard.streaming.prices import ingest_report, start_price_ingest
 
 
 def _opened(spark: SparkSession, root: str, warehouse_dir: str | None) -> Warehouse:
@@ -96,8 +96,11 @@ def stage_watchlist_download(spark: SparkSession, root: str, warehouse_dir: str
     return read_csv(spark, path, schemas.STAGED_PRICE_CSV)
 
 
-def project_vendor_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return P.project_vendor_profiles(Warehouse(spark, root).landed.vendor_profiles())
+def project_vendor_profiles(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Staged profile rows from vendor payloads; how many could not be parsed is stored as ``vendor_payload_report``."""
+    vendor = Warehouse(spark, root).landed.vendor_profiles()
+    TableStore(spark, fresh_run_root(spark, warehouse_dir)).publish("vendor_payload_report", P.vendor_payload_skips(vendor))
+    return P.project_vendor_profiles(vendor)
 
 
 def vendor_profile_history(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -173,10 +176,12 @@ def company_change_diff(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd2_classify(history, latest).select("symbol", "status", "changed_columns")
 
 
-def apply_profile_amendments(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    history, _skipped = scd.apply_amendments(w.history, w.landed.profile_amendments())
-    return history.select(
+def apply_profile_amendments(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The history after all amendments, stored as ``amended_company`` beside the ``skipped_amendments`` and their reasons."""
+    w, store = Warehouse(spark, root), TableStore(spark, fresh_run_root(spark, warehouse_dir))
+    history, skipped = scd.apply_amendments(w.history, w.landed.profile_amendments())
+    store.publish_all({"amended_company": history, "skipped_amendments": skipped})
+    return store.read("amended_company").select(
         "symbol", "version", "effective_from", "effective_to", "is_current", "company_name", "sector", "industry",
         "market_cap", "market_cap_tier",
     )
@@ -339,24 +344,31 @@ def stored_warehouse_reports(spark: SparkSession, root: str, warehouse_dir: str
 # ---------------------------------------------------------------- stored summaries
 
 
+def _filled(spark: SparkSession, root: str, warehouse_dir: str | None) -> Warehouse:
+    """As ``_opened``, but a stored warehouse without facts is loaded first."""
+    if warehouse_dir:
+        _loaded(spark, root, warehouse_dir)
+    return _opened(spark, root, warehouse_dir)
+
+
 def _stored(spark, name: str, df: DataFrame, parts, warehouse_dir) -> DataFrame:
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
     return store.publish(name, df, partition_by=parts).select(*df.columns)
 
 
 def mv_sector_performance_daily(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = _opened(spark, root, warehouse_dir)
+    w = _filled(spark, root, warehouse_dir)
     return _stored(spark, "mv_sector_performance_daily", S.sector_performance_daily(w.facts), ["year"], warehouse_dir)
 
 
 def mv_stock_monthly_summary(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = _opened(spark, root, warehouse_dir)
+    w = _filled(spark, root, warehouse_dir)
     return _stored(spark, "mv_stock_monthly_summary", S.stock_monthly_summary(w.facts, w.history), ["year"],
                    warehouse_dir)
 
 
 def mv_market_cap_tier_quarterly(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
-    w = _opened(spark, root, warehouse_dir)
+    w = _filled(spark, root, warehouse_dir)
     return _stored(spark, "mv_market_cap_tier_quarterly", S.market_cap_tier_quarterly(w.facts, w.cap_tiers), None,
                    warehouse_dir)
 
@@ -470,7 +482,7 @@ def export_dashboard_charts(
     spark: SparkSession, root: str, as_of: dt.date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Chart series as label and value arrays, written as JSON objects."""
-    series = B.chart_series(Warehouse(spark, root).facts, as_of)
+    series = B.chart_series(_filled(spark, root, warehouse_dir).facts, as_of)
     path = fresh_run_root(spark, warehouse_dir) + "/dashboard_charts"
     write_json_records(series, path)
     return spark.read.schema("chart string, labels array<string>, data array<double>").json(path)
@@ -576,12 +588,16 @@ def _stored_facts(spark: SparkSession, root: str, store: TableStore) -> DataFram
 def remove_duplicate_facts(
     spark: SparkSession, root: str, dry_run: bool = True, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Facts left after keeping the earliest delivered row per stock-day; rewrites only when not a dry run."""
-    if dry_run:
-        return MT.keep_earliest(_opened(spark, root, warehouse_dir).keyed().facts).select(*DEDUP_COLUMNS)
+    """Facts left after keeping the earliest delivered row per stock-day; rewrites only when not a dry run.
+
+    The number of other rows is stored as ``dedup_report`` either way.
+    """
     store = TableStore(spark, fresh_run_root(spark, warehouse_dir))
-    kept, _removed = L.remove_duplicates(store, _stored_facts(spark, root, store))
-    return kept.select(*DEDUP_COLUMNS)
+    if dry_run and not store.exists("fact"):
+        facts = Warehouse(spark, root).keyed().facts
+    else:
+        facts = _stored_facts(spark, root, store)
+    return L.remove_duplicates(store, facts, dry_run)[0].select(*DEDUP_COLUMNS)
 
 
 def remove_duplicate_facts_report(
@@ -698,24 +714,24 @@ def load_log_and_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = dt
 
 
 def _drain_prices(spark: SparkSession, root: str, landing_dir, warehouse_dir, max_files_per_trigger: int = 1) -> str:
-    """Runs the ingest stream until all landed files are in; returns the folder of its output."""
+    """Runs the ingest stream until all landed files are in; returns the warehouse's folder."""
     w = Warehouse(spark, root)
     out = fresh_run_root(spark, warehouse_dir)
     landing = landing_dir or w.landed.arrivals("price_feed")
-    start_price_ingest(spark, landing, w.history, f"{out}/price_stream", f"{out}/_checkpoints/price_stream",
-                       max_files_per_trigger).awaitTermination()
-    return f"{out}/price_stream"
+    start_price_ingest(spark, landing, w.history, out, f"{out}/_checkpoints/price_stream", max_files_per_trigger).awaitTermination()
+    return out
 
 
 def price_feed_stream_ingest(
     spark: SparkSession, root: str, landing_dir: str | None = None, warehouse_dir: str | None = None,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Drain the landed price deliveries through the ingest stream; returns the ingested facts.
+    """Drain the landed price deliveries into the stored fact table; returns its facts.
 
     Calling it again with the same ``warehouse_dir`` resumes from the stream's checkpoint.
     """
-    return ingested_facts(spark, _drain_prices(spark, root, landing_dir, warehouse_dir, max_files_per_trigger))
+    out = _drain_prices(spark, root, landing_dir, warehouse_dir, max_files_per_trigger)
+    return TableStore(spark, out).read("fact").select(*FX.FACT_COLUMNS)
 
 
 def price_feed_stream_ingest_report(

@@ -196,7 +196,7 @@ def record_run(store: TableStore, runs: DataFrame, rows_inserted: int, as_of: dt
 
 def compact_facts(store: TableStore, facts: DataFrame) -> DataFrame:
     """Rewrite the facts clustered by (year, symbol, trade_date) into files of about the target size."""
-    size = data_files(store.spark, store.location("fact")).agg(F.sum("length")).first()[0] or 0
+    size = data_files(store.spark, *store.locations("fact")).agg(F.sum("length")).first()[0] or 0
     files = max(1, -(-size // MT.TARGET_FILE_BYTES))
     return store.publish("fact", MT.clustered(facts, files), partition_by=["year"])
 
@@ -214,12 +214,16 @@ def apply_retention(store: TableStore, facts: DataFrame, as_of: dt.date, retain_
     return facts, deleted
 
 
-def remove_duplicates(store: TableStore, facts: DataFrame) -> tuple[DataFrame, int]:
-    """Rewrite facts with one row per stock-day; returns (kept facts, removed count), which is also stored."""
-    kept = store.publish("fact", MT.keep_earliest(facts), partition_by=["year"])
-    removed = facts.count() - kept.count()
-    store.publish("dedup_report", store.spark.createDataFrame([(removed,)], "removed_rows long"))
-    return kept, removed
+def remove_duplicates(store: TableStore, facts: DataFrame, dry_run: bool = False) -> tuple[DataFrame, int]:
+    """Facts with one row per stock-day, and how many others there are; that count is also stored.
+
+    The fact table is rewritten only if there are any and this is not a dry run.
+    """
+    surplus = facts.groupBy("symbol", "trade_date").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("removed_rows"))
+    removed = store.publish("dedup_report", surplus).first()[0]
+    if removed and not dry_run:
+        return store.publish("fact", MT.keep_earliest(facts), partition_by=["year"]), removed
+    return (MT.keep_earliest(facts) if removed else facts), removed
 
 
 class LoadRun(NamedTuple):

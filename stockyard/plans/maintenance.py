@@ -46,7 +46,7 @@ def storage_report(store: TableStore, tables: list[str] = STORED_TABLES) -> Data
     found = store.row_counts([name for name in tables if store.exists(name)])
     stored = []
     for name, rows in found.items():
-        files = data_files(store.spark, store.location(name))
+        files = data_files(store.spark, *store.locations(name))
         stored.append((name, rows, *files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()))
     per_table = store.spark.createDataFrame(stored, "table_name string, row_count long, file_count long, total_bytes long")
     total = per_table.agg(
@@ -83,8 +83,7 @@ def run_maintenance(
     else:
         preview = MT.retention_preview(facts, as_of, retain_years).collect()[0]
         steps.append(("retention_preview", f"cutoff={preview['cutoff_date']}", preview["rows_to_delete"]))
-        removable = facts.count() - MT.keep_earliest(facts).count()
-        steps.append(("remove_duplicates", "dry_run", removable))
+        steps.append(("remove_duplicates", "dry_run", L.remove_duplicates(store, facts, dry_run=True)[1]))
     facts = optimize_facts(store)
     steps.append(("optimize", "clustered by (year, symbol, trade_date)", facts.count()))
     for row in L.refresh_summaries(store, facts, store.read("company"), store.read("cap_tier")).collect():

@@ -3,7 +3,8 @@
 Parquet files cannot be updated in place, so every write produces a new version
 folder. Versions become current only after they are written and validated, by one entry
 in the warehouse's log, so a failed write leaves the previous tables readable and tables
-published together appear together. One writer per warehouse is assumed.
+published together appear together. Rows can also be appended: the table then consists of the folders
+of several versions until it is next written as a whole. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +58,16 @@ class TableStore:
             self._current = self._published()
         return name in self._current
 
-    def location(self, name: str) -> str | None:
-        return f"{self.root}/{name}/{self._current[name][0]}" if self.exists(name) else None
+    def locations(self, name: str) -> list[str]:
+        """Folders of the table's current version; several if rows were appended."""
+        return [f"{self.root}/{name}/{v}" for v in self._current[name][0].split(",")] if self.exists(name) else []
 
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         # The stored schema also reads a table without rows, which may have no files.
         schema = StructType.fromJson(json.loads(self._current[name][1]))
-        return self.spark.read.schema(schema).parquet(self.location(name))
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(path) for path in self.locations(name)])
 
     def write_version(
         self,
@@ -85,6 +88,11 @@ class TableStore:
             validate(self.spark.read.schema(df.schema).parquet(path))
         return version, df.schema.json()
 
+    def append_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str]:
+        """Write ``df`` as more rows of ``name``, not yet current; returns the version that has old and new rows."""
+        version, schema = self.write_version(name, df, partition_by)
+        return (f"{self._current[name][0]},{version}" if self.exists(name) else version), schema
+
     def commit(self, versions: dict[str, tuple[str, str]], dropped: list[str] | None = None) -> None:
         """Make written versions current and drop other tables, all by one log entry."""
         with self._appending:
@@ -122,8 +130,8 @@ class TableStore:
         """
         freed = {}
         for name, paths in self._written.items():
-            current = self.location(name)
-            old = [path for path in paths if path != current]
+            current = self.locations(name)
+            old = [path for path in paths if path not in current]
             sizes = [data_files(self.spark, path).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first() for path in old]
             for path in old:
                 folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -151,7 +159,7 @@ def run_concurrently(tasks: dict, workers: int = 8) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``length`` of every Parquet file below a folder, from the listing alone."""
+def data_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``path`` and ``length`` of every Parquet file below some folders, from the listing alone."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-    return files.load(path).select("path", "length")
+    return files.load(list(folders)).select("path", "length")

@@ -1,17 +1,15 @@
 """Continuous price ingest into the fact table.
 
 Landed delivery files are read as a stream in arrival order. Each micro-batch is
-staged, resolved against the company history as a static lookup, and written as facts
-(partitioned by year) and quarantined rows. Progress is kept in the stream's
-checkpoint; each batch's output becomes visible through one commit, so a stop and
-restart at any point neither loses nor repeats rows. Late bars are loaded like the
-others: nothing is dropped for lateness.
+staged, resolved against the company history as a static lookup, and appended to the
+warehouse's fact table and its rejected prices. The batch's number is stored by the same log
+entry that makes its rows current, so a stop and restart at any point neither loses nor
+repeats rows, and reports over the stored warehouse see each row once. Late bars are loaded
+like the others: nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,52 +17,61 @@ from pyspark.sql.streaming import StreamingQuery
 from stockyard import schemas
 from stockyard.operators import facts as FX
 from stockyard.operators import prepare as P
-from stockyard.streaming import commits as C
+from stockyard.session import cut_lineage
+from stockyard.sources.tables import TableStore
 
 # Bits of a streamed row's key that hold its position inside its file.
 ROW_BITS = 40
 
 
-def _file_ordinals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int):
-    """Ordinals for this batch's files, after those of the committed earlier batches.
+REPORT_COLUMNS = ["input_rows", "loaded_rows", "rejected_rows", "unpriced_rows", "replayed_rows"]
+BATCH_SCHEMA = f"batch_id long, next_file long, {', '.join(f'{c} long' for c in REPORT_COLUMNS)}"
+
+
+def _batches(store: TableStore) -> DataFrame:
+    """One row per micro-batch that is part of the warehouse."""
+    return store.read("price_batches") if store.exists("price_batches") else store.spark.createDataFrame([], BATCH_SCHEMA)
 
-    A batch names at most ``maxFilesPerTrigger`` files, so the listing is small.
+
+def _with_keys(batch: DataFrame, first_file: int) -> tuple[DataFrame, int]:
+    """The batch with a key per row, from the number of its file and its place there; and the next file's number.
+
+    A batch names at most ``maxFilesPerTrigger`` files, so the listing is small. Files count
+    from 1, which keeps the keys above those of facts that were loaded at once.
     """
-    prev = C.last_commit_before(spark, out_dir, batch_id)
-    start = json.loads(prev["detail"])["next_ordinal"] if prev is not None else 0
     files = sorted(r[0] for r in batch.select("_file").distinct().collect())
-    listing = spark.createDataFrame([(f, start + i) for i, f in enumerate(files)], "_file string, _ordinal long")
-    return listing, start + len(files)
+    listing = batch.sparkSession.createDataFrame([(f, first_file + i) for i, f in enumerate(files)], "_file string, _ordinal long")
+    key = F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
+    keyed = batch.join(F.broadcast(listing), "_file", "left").withColumn("landing_key", key)
+    return keyed.drop("_file", "_row", "_ordinal"), first_file + len(files)
 
 
-def _process(spark: SparkSession, history: DataFrame, out_dir: str):
+def _process(spark: SparkSession, history: DataFrame, warehouse_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if C.is_committed(spark, out_dir, batch_id):
+        store = TableStore(spark, warehouse_dir)
+        done = _batches(store)
+        if done.filter(F.col("batch_id") == batch_id).count():
             return
-        listing, next_ordinal = _file_ordinals(spark, out_dir, batch, batch_id)
-        keyed = batch.join(F.broadcast(listing), "_file", "left").withColumn(
-            "landing_key", F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
-        ).drop("_file", "_row", "_ordinal")
+        keyed, next_file = _with_keys(batch, done.agg(F.coalesce(F.max("next_file"), F.lit(1))).first()[0])
         classified = FX.classify_staged(P.stage_prices(keyed), history).cache()
-        attempt = C.new_attempt(batch_id)
         try:
-            FX.facts_from_classified(classified).write.partitionBy("year").parquet(
-                C.attempt_path(out_dir, "fact", attempt)
-            )
-            FX.rejected_from_classified(classified).write.parquet(C.attempt_path(out_dir, "rejected_prices", attempt))
+            versions = {
+                "fact": store.append_version("fact", FX.facts_from_classified(classified), ["year"]),
+                "rejected_prices": store.append_version("rejected_prices", FX.rejected_from_classified(classified)),
+            }
             loaded, staged = classified.agg(F.count_if(F.col("reason").isNull()), F.count("*")).first()
         finally:
             classified.unpersist()
-        rows = batch.count()
         # Every row beyond the first of its record_id, in any batch, is a replay.
-        ids = C.attempt_path(out_dir, "record_ids", attempt)
-        seen = C.read_committed(spark, out_dir, "record_ids", "record_id long").withColumnRenamed("record_id", "_seen")
-        new = batch.select("record_id").distinct().join(seen, F.col("record_id").eqNullSafe(F.col("_seen")), "left_anti")
-        new.write.parquet(ids)
-        C.commit(spark, out_dir, batch_id, attempt, json.dumps({
-            "next_ordinal": next_ordinal, "input_rows": rows, "loaded_rows": loaded, "rejected_rows": staged - loaded,
-            "unpriced_rows": rows - staged, "replayed_rows": rows - spark.read.parquet(ids).count(),
-        }))
+        new = batch.select("record_id").distinct()
+        if store.exists("streamed_records"):
+            new = new.join(store.read("streamed_records"), "record_id", "left_anti")
+        new = cut_lineage(new)
+        versions["streamed_records"] = store.append_version("streamed_records", new)
+        rows = batch.count()
+        counts = (batch_id, next_file, rows, loaded, staged - loaded, rows - staged, rows - new.count())
+        versions["price_batches"] = store.write_version("price_batches", done.union(spark.createDataFrame([counts], BATCH_SCHEMA)).coalesce(1))
+        store.commit(versions)
 
     return run
 
@@ -73,7 +80,7 @@ def start_price_ingest(
     spark: SparkSession,
     landing_dir: str,
     history: DataFrame,
-    out_dir: str,
+    warehouse_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
@@ -87,29 +94,13 @@ def start_price_ingest(
     )
     # The lookup is the open company versions: one row per company, held by each task.
     lookup = history.cache()
-    writer = source.writeStream.foreachBatch(_process(spark, lookup, out_dir)).option(
+    writer = source.writeStream.foreachBatch(_process(spark, lookup, warehouse_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def ingested_facts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Facts of every committed micro-batch."""
-    return C.read_committed(spark, out_dir, "fact", FX.FACT_SCHEMA).select(*FX.FACT_COLUMNS)
-
-
-def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rejected rows of every committed micro-batch."""
-    return C.read_committed(
-        spark, out_dir, "rejected_prices", "record_id long, symbol string, trade_date date, reason string"
-    ).select("record_id", "symbol", "trade_date", "reason")
-
-
-REPORT_COLUMNS = ["input_rows", "loaded_rows", "rejected_rows", "unpriced_rows", "replayed_rows"]
-
-
-def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per committed micro-batch: rows read, loaded, rejected, without a usable close, and replayed."""
-    counts = F.from_json("detail", ", ".join(f"{c} long" for c in REPORT_COLUMNS)).alias("_counts")
-    return C.commits(spark, out_dir).select("batch_id", counts).select("batch_id", "_counts.*").orderBy("batch_id")
+def ingest_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per micro-batch: rows read, loaded, rejected, without a usable close, and replayed."""
+    return _batches(TableStore(spark, warehouse_dir)).select("batch_id", *REPORT_COLUMNS).orderBy("batch_id")

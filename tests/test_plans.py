@@ -139,7 +139,7 @@ def test_staged_table_files_are_in_symbol_and_day_order(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     w = Warehouse(spark, data("sf0.01"))
     store.publish("staged_prices", L.sorted_by_symbol_and_day(w.staged))
-    files = sorted(glob.glob(store.location("staged_prices").replace("file:", "") + "/part-*.parquet"))
+    files = sorted(glob.glob(store.locations("staged_prices")[0].replace("file:", "") + "/part-*.parquet"))
     assert len(files) > 1
     keys = []
     for f in files:

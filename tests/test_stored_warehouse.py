@@ -58,7 +58,7 @@ def test_checks_see_damage_to_a_stored_table(spark, warehouse):
 def test_only_replaced_versions_of_the_same_run_are_removed(spark, tmp_path):
     earlier = TableStore(spark, str(tmp_path))
     earlier.publish("t", spark.range(9))
-    old = earlier.location("t")
+    old = earlier.locations("t")[0]
     store = TableStore(spark, str(tmp_path))
     store.publish("t", spark.range(5))
     assert store.remove_superseded() == {"t": (0, 0)} and data_files(spark, old).count() > 0
