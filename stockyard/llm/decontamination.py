@@ -8,11 +8,12 @@ the order of the runs in the document.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,55 +24,88 @@ from stockyard.session import cut_lineage
 BLOCK_BYTES = 16 << 20
 
 
-def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(batch.column("text"))
+#: Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: Separators beyond ASCII, such as curly quotes and long dashes.
+WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word and the row it is in; case and forms of the same character make no difference."""
+    if text_bytes(texts)[0].max(initial=0) > 127:
+        texts = pc.utf8_lower(pc.utf8_normalize(texts, "NFKC"))
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+        texts = pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " ")
+    data, offsets = text_bytes(texts)
     starts, _, rows = words(data, offsets, PUNCTUATION)
     return word_hashes(data, starts, PUNCTUATION, fold_case=True), rows
 
 
+def _open_run(free: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many free words follow each other from each word on, itself included."""
+    stops = np.flatnonzero(np.append(~free[1:] | (np.diff(places) != 1), True))
+    here = np.arange(len(free))
+    return (stops[np.searchsorted(stops, here)] + 1 - here) * free
+
+
 def tile(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (place in text, place in item, length) of at least ``shortest`` equal words.
+    """Greedy tiles (place in text, place in item, length) of at least ``shortest`` equal words, longest first.
 
-    Candidates come from Karp-Rabin: hashes of all windows of the search length in the item
-    are looked up for the text's windows. The search length starts at the item's whole
-    length and halves while nothing is found, then every hit is extended as far as it goes.
+    Candidates come from Karp-Rabin: hashes of all free windows of one length are compared.
+    If a length has a common window, so has each smaller one, so bisection finds the longest.
+    All its windows that do not overlap are marked before the next smaller length is sought.
+    Long texts of few different words therefore cost no more than others.
     """
+    if min(len(text), len(item)) < shortest:
+        return []
+    shared = np.flatnonzero(np.isin(window_hashes(text, shortest), window_hashes(item, shortest)))
+    edges = np.zeros(len(text) + 1, np.int64)
+    np.add.at(edges, shared, 1)
+    np.add.at(edges, shared + shortest, -1)
+    # Only words in a shared window can be marked; the rest of a long text is left out.
+    places = np.flatnonzero(np.cumsum(edges[:-1]))
+    text = text[places]
     tiles, free_text, free_item = [], np.ones(len(text), bool), np.ones(len(item), bool)
-    length = max(shortest, len(item))
-    while True:
-        longest, found = length - 1, []
-        if len(text) >= length and len(item) >= length:
-            places = defaultdict(list)
-            open_item = np.lib.stride_tricks.sliding_window_view(free_item, length).all(1)
-            open_text = np.lib.stride_tricks.sliding_window_view(free_text, length).all(1)
-            item_hashes, text_hashes = window_hashes(item, length), window_hashes(text, length)
-            for j in np.flatnonzero(open_item):
-                places[item_hashes[j]].append(int(j))
-            for i in np.flatnonzero(open_text & np.isin(text_hashes, item_hashes[open_item])):
-                for j in places[text_hashes[i]]:
-                    n = length
-                    while i + n < len(text) and j + n < len(item) and free_text[i + n] and free_item[j + n] and text[i + n] == item[j + n]:
-                        n += 1
-                    longest = max(longest, n)
-                    found.append((int(i), j, n))
-        marked = False
-        for i, j, n in found:
-            if n == longest and free_text[i : i + n].all() and free_item[j : j + n].all():
-                tiles.append((i, j, n))
-                free_text[i : i + n] = free_item[j : j + n] = False
-                marked = True
-        if not marked:
-            if length == shortest:
-                return tiles
-            length = max(shortest, length // 2)
+    most = min(len(text), len(item))
+    while most >= shortest:
+        text_runs, item_runs = _open_run(free_text, places), _open_run(free_item, np.arange(len(item)))
+
+        def common(length, text_runs=text_runs, item_runs=item_runs):
+            ours, theirs = window_hashes(text, length), window_hashes(item, length)
+            open_item = np.flatnonzero(item_runs[: len(theirs)] >= length)
+            hits = np.flatnonzero((text_runs[: len(ours)] >= length) & np.isin(ours, theirs[open_item]))
+            return hits, ours[hits], open_item, theirs[open_item]
+
+        low, high = shortest - 1, most
+        while low < high:
+            length = (low + high + 1) // 2
+            low, high = (length, high) if len(common(length)[0]) else (low, length - 1)
+        if low < shortest:
+            break
+        hits, hashes, open_item, item_hashes = common(low)
+        waiting = defaultdict(deque)
+        for j, h in zip(open_item.tolist(), item_hashes.tolist(), strict=True):
+            waiting[h].append(j)
+        for i, h in zip(hits.tolist(), hashes.tolist(), strict=True):
+            # Tiles of this step are as long as the window, so one that overlaps it covers one of its ends.
+            if free_text[i] and free_text[i + low - 1]:
+                spots = waiting[h]
+                while spots and not (free_item[spots[0]] and free_item[spots[0] + low - 1]):
+                    spots.popleft()
+                if spots:
+                    j = spots.popleft()
+                    tiles.append((int(places[i]), j, low))
+                    free_text[i : i + low] = free_item[j : j + low] = False
+        most = low - 1
+    return tiles
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` whose coverage reaches ``threshold``.
 
     Also returns ``item_words``, ``covered_words``, ``coverage`` and ``tiles`` (first word
-    in the document, first word in the item, words). Words are runs of letters and digits,
-    in any case. An item with fewer words than ``seed_words`` is compared as a whole. Null
+    in the document, first word in the item, words). Words are runs of letters and digits of
+    any script, in any case; in scripts without spaces each character is a word. An item with fewer words than ``seed_words`` is compared as a whole. Null
     and empty texts match nothing. The benchmark is read in blocks of bounded size, each
     compared with all documents.
     """
@@ -95,8 +129,7 @@ _LEAKS = "doc_id long, item_id long, item_words int, covered_words int, coverage
 
 def _seeds(rows: list, seed_words: int):
     """Sorted seed hashes by seed length, the item of each, and the items' words."""
-    texts = pa.RecordBatch.from_arrays([pa.array([r.text for r in rows], pa.string())], ["text"])
-    hashes, owner = _hashed_words(texts)
+    hashes, owner = _hashed_words(pa.array([r.text for r in rows], pa.string()))
     cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
     items = [(r.item_id, hashes[a:b]) for r, a, b in zip(rows, cuts, cuts[1:], strict=False) if b > a]
     seeds = defaultdict(list)
@@ -111,15 +144,16 @@ def _tiler(table, seed_words: int, threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, items = table.value
         for batch in text_slices(batches):
-            hashes, owner = _hashed_words(batch)
+            hashes, owner = _hashed_words(batch.column("text"))
             pairs = set()
             for size, (known, item_of) in seeds.items():
                 windows = window_hashes(hashes, size)
                 whole = owner[: len(windows)] == owner[size - 1 :] if len(windows) else np.empty(0, bool)
                 first = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-                for i in np.flatnonzero(whole & (known[first] == windows)):
-                    last = np.searchsorted(known, windows[i], "right")
-                    pairs.update((int(owner[i]), int(k)) for k in item_of[first[i] : last])
+                hits = np.flatnonzero(whole & (known[first] == windows))
+                for row, seed in np.unique(np.stack([owner[hits], first[hits]], 1), axis=0).tolist():
+                    last = np.searchsorted(known, known[seed], "right")
+                    pairs.update((row, k) for k in item_of[seed:last].tolist())
             out = []
             for row, k in sorted(pairs):
                 item_id, item = items[k]

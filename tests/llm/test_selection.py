@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -68,6 +69,50 @@ def test_tiles_are_longest_first_and_do_not_overlap():
     assert tile(text, item, 6) == []
 
 
+def longest_common_run(text, item, free_text, free_item):
+    best = 0
+    for i in range(len(text)):
+        for j in range(len(item)):
+            n = 0
+            while i + n < len(text) and j + n < len(item) and free_text[i + n] and free_item[j + n] and text[i + n] == item[j + n]:
+                n += 1
+            best = max(best, n)
+    return best
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_each_tile_is_the_longest_common_run_left(seed):
+    draw = random.Random(seed)
+    text, item = (np.array([draw.randrange(1, 2 + seed % 5) for _ in range(draw.randrange(most))], np.uint64) for most in (50, 25))
+    shortest = draw.choice([1, 2, 3])
+    free_text, free_item = [True] * len(text), [True] * len(item)
+    for i, j, n in tile(text, item, shortest):
+        assert n == longest_common_run(text, item, free_text, free_item)
+        assert all(free_text[i : i + n]) and all(free_item[j : j + n]) and list(text[i : i + n]) == list(item[j : j + n])
+        free_text[i : i + n] = free_item[j : j + n] = [False] * n
+    assert longest_common_run(text, item, free_text, free_item) < shortest
+
+
+def test_texts_of_one_repeated_word_are_tiled_fast():
+    start = time.monotonic()
+    assert tile(np.ones(1_000_000, np.uint64), np.ones(5_000, np.uint64), 5) == [(0, 0, 5_000)]
+    pattern = np.arange(1_000_000, dtype=np.uint64) % 3
+    assert sum(n for _, _, n in tile(pattern, np.arange(5_000, dtype=np.uint64) % 4, 3)) == 3 * 1_250
+    assert time.monotonic() - start < 60
+
+
+def test_items_in_any_script_are_caught(spark):
+    docs = {
+        1: "前言：今天的天气非常好我们去公园散步吧。",
+        2: "He said “quick brown foxes jump over dogs”—twice.",
+        3: "Le CAFÉ\u0301 DE LA GARE EST FERMÉ".replace("É\u0301", "E\u0301"),
+        4: "今天的新闻",
+    }
+    items = {10: "今天的天气非常好我们去公园", 11: "Quick brown foxes jump over dogs", 12: "café de la gare est fermé"}
+    found = benchmark_leaks(spark.createDataFrame([*docs.items()], "doc_id long, text string"), spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(1, 10, 1.0), (2, 11, 1.0), (3, 12, 1.0)]
+
+
 def test_reordered_items_are_caught(spark):
     item = [f"w{i}" for i in range(40)]
     docs = {
