@@ -82,7 +82,29 @@ def facts_from_classified(classified: DataFrame) -> DataFrame:
 
 def rejected_from_classified(classified: DataFrame) -> DataFrame:
     """Skipped rows of a classified staging frame with their reason."""
-    return classified.filter(F.col("reason").isNotNull()).select("record_id", "symbol", "trade_date", "reason")
+    return classified.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+
+
+#: Columns of the rejected rows as stored.
+REJECTED_COLUMNS = ["record_id", "symbol", "trade_date", "reason"]
+
+
+def routed_rows(classified: DataFrame) -> DataFrame:
+    """Loaded and skipped rows of a classified, keyed staging frame, each with the table it belongs to.
+
+    Skipped rows have no year, since their dates may be anything.
+    """
+    loaded = F.col("reason").isNull()
+    return classified.select(
+        F.when(loaded, "fact").otherwise("rejected_prices").alias("table_name"),
+        F.col("landing_key").alias("price_key"),
+        "record_id",
+        "symbol",
+        "trade_date",
+        F.when(loaded, F.year("trade_date")).alias("year"),
+        *FACT_COLUMNS[5:],
+        "reason",
+    )
 
 
 def load_report(facts: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -137,26 +159,24 @@ def _duplicates_beyond_first(df: DataFrame, table: str, key: list[str]) -> DataF
 
 
 def constraint_violations(history: DataFrame, facts: DataFrame) -> DataFrame:
-    """Rows breaking the declared constraints; any row means the load must not publish."""
+    """Rows breaking the declared constraints; any row means the load must not publish.
+
+    Values and references of the facts are checked in one scan, repeated keys in another.
+    """
     company_checks = [("not_null", c, F.col(c).isNull()) for c in COMPANY_NOT_NULL]
     company_checks += [
         ("max_length", c, F.char_length(c) > F.lit(n)) for c, n in MAX_LENGTHS.items() if c in history.columns
     ]
     fact_checks = [("not_null", c, F.col(c).isNull()) for c in FACT_NOT_NULL]
     fact_checks += [("max_length", "symbol", F.char_length("symbol") > F.lit(MAX_LENGTHS["symbol"]))]
-    refs = facts.join(
-        history.select("symbol", "version").withColumn("_known", F.lit(True)), ["symbol", "version"], "left"
-    )
-    reference = refs.agg(F.count_if(F.col("_known").isNull()).alias("violations")).select(
-        F.lit("fact").alias("table_name"), F.lit("reference").alias("rule"),
-        F.lit("symbol,version").alias("column_name"), "violations",
-    )
+    fact_checks += [("reference", "symbol,version", F.col("_known").isNull())]
+    known = history.select("symbol", "version").distinct().withColumn("_known", F.lit(True))
+    referenced = facts.join(known, ["symbol", "version"], "left")
     parts = [
         _violations(history, "company", company_checks),
         _duplicates_beyond_first(history, "company", ["symbol", "version"]),
-        _violations(facts, "fact", fact_checks),
+        _violations(referenced, "fact", fact_checks),
         _duplicates_beyond_first(facts, "fact", ["price_key"]),
-        reference,
     ]
     out = parts[0]
     for p in parts[1:]:

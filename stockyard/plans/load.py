@@ -151,17 +151,15 @@ def load_feeds_one_by_one(store: TableStore, w: Warehouse) -> DataFrame:
     return w.spark.createDataFrame(loads, "feed_date date, table_name string, rows_added long, rows_closed long, row_count long")
 
 
-def _reject_on_violations(history: DataFrame):
-    def check(written: DataFrame) -> None:
-        bad = FX.constraint_violations(history, written).collect()
-        if bad:
-            raise LoadRejected("fact load breaks constraints: " + "; ".join(
-                f"{r['table_name']}.{r['column_name']} {r['rule']} x{r['violations']}" for r in bad))
-    return check
+def _reject_violations(history: DataFrame, facts: DataFrame) -> None:
+    bad = FX.constraint_violations(history, facts).collect()
+    if bad:
+        raise LoadRejected("fact load breaks constraints: " + "; ".join(
+            f"{r['table_name']}.{r['column_name']} {r['rule']} x{r['violations']}" for r in bad))
 
 
 def load_facts(store: TableStore, w: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Write facts by year and their rejects; publish the facts only when they pass every constraint.
+    """Write facts by year and their rejects in one pass over the feed; publish the facts only when they pass every constraint.
 
     Prices are resolved against the stored companies, or, if there are none yet, against the landed profiles.
     The counts of loaded and skipped rows are stored as ``fact_load_report``. Returns the published facts and the rejected rows, both read back from storage.
@@ -169,9 +167,10 @@ def load_facts(store: TableStore, w: Warehouse) -> tuple[DataFrame, DataFrame]:
     w = w.keyed()
     if store.exists("company"):
         w.history = store.read("company").select(*HISTORY_COLUMNS)
-    version = store.write_version("fact", w.facts, partition_by=["year"], validate=_reject_on_violations(w.history))
-    rejected_version = store.write_version("rejected_prices", w.rejected)
-    store.commit({"fact": version, "rejected_prices": rejected_version})
+    columns = {"fact": FX.FACT_COLUMNS, "rejected_prices": FX.REJECTED_COLUMNS}
+    versions = store.write_together(FX.routed_rows(w.classified), columns, ["year"])
+    _reject_violations(w.history, store.read_version(versions["fact"]))
+    store.commit(versions)
     facts, rejected = store.read("fact"), store.read("rejected_prices")
     store.publish("fact_load_report", FX.load_report(facts, rejected))
     return facts, rejected

@@ -4,7 +4,8 @@ Parquet files cannot be updated in place, so every write produces a new version
 folder. Versions become current only after they are written and validated, by one entry
 in the warehouse's log, so a failed write leaves the previous tables readable and tables
 published together appear together. Rows can also be appended: the table then consists of the folders
-of several versions until it is next written as a whole. One writer per warehouse is assumed.
+of several versions until it is next written as a whole. Several tables can be written in one pass;
+their versions then lie side by side in a shared folder. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -60,14 +61,17 @@ class TableStore:
 
     def locations(self, name: str) -> list[str]:
         """Folders of the table's current version; several if rows were appended."""
-        return [f"{self.root}/{name}/{v}" for v in self._current[name][0].split(",")] if self.exists(name) else []
+        if not self.exists(name):
+            return []
+        return [f"{self.root}/{v}" if "/" in v else f"{self.root}/{name}/{v}" for v in self._current[name][0].split(",")]
 
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         # The stored schema also reads a table without rows, which may have no files.
         schema = StructType.fromJson(json.loads(self._current[name][1]))
-        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(path) for path in self.locations(name)])
+        parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in self.locations(name)]
+        return reduce(DataFrame.unionByName, parts)
 
     def write_version(
         self,
@@ -77,7 +81,7 @@ class TableStore:
         validate: Callable[[DataFrame], None] | None = None,
     ) -> tuple[str, str]:
         """Write ``df`` as a new, not yet current, version of ``name``; returns the version and its schema."""
-        version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = new_version()
         path = f"{self.root}/{name}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -88,11 +92,39 @@ class TableStore:
             validate(self.spark.read.schema(df.schema).parquet(path))
         return version, df.schema.json()
 
+    def write_together(self, rows: DataFrame, columns: dict[str, list[str]], partition_by: list[str]) -> dict[str, tuple[str, str]]:
+        """Write new, not yet current, versions of several tables in one pass over ``rows``.
+
+        The column ``table_name`` says which table a row goes to, and ``columns`` which
+        columns each table has. Rows are first gathered by table and ``partition_by``, in
+        partitions of even size, so that the number of files follows the data.
+        """
+        shared = f"_together/{new_version()}"
+        keys = ["table_name", *partition_by]
+        rows.hint("rebalance", *[F.col(k) for k in keys]).write.partitionBy(*keys).parquet(f"{self.root}/{shared}")
+        versions = {}
+        for name, chosen in columns.items():
+            versions[name] = (f"{shared}/table_name={name}", rows.select(chosen).schema.json())
+            path = f"{self.root}/{versions[name][0]}"
+            # A table without rows has no folder yet.
+            self._file_system(path).mkdirs(self.spark._jvm.org.apache.hadoop.fs.Path(path))
+            self._written[name].append(path)
+        return versions
+
+    def _file_system(self, path: str):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
     def append_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, str]:
         """Write ``df`` as more rows of ``name``, not yet current; returns the version that has old and new rows."""
         version, schema = self.write_version(name, df, partition_by)
         return (f"{self._current[name][0]},{version}" if self.exists(name) else version), schema
 
+    def read_version(self, version: tuple[str, str]) -> DataFrame:
+        """Rows of a version that ``write_together`` wrote, current or not."""
+        schema = StructType.fromJson(json.loads(version[1]))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{version[0]}").select(schema.names)
+
     def commit(self, versions: dict[str, tuple[str, str]], dropped: list[str] | None = None) -> None:
         """Make written versions current and drop other tables, all by one log entry."""
         with self._appending:
@@ -134,8 +166,7 @@ class TableStore:
             old = [path for path in paths if path not in current]
             sizes = [data_files(self.spark, path).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first() for path in old]
             for path in old:
-                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+                self._file_system(path).delete(self.spark._jvm.org.apache.hadoop.fs.Path(path), True)
                 paths.remove(path)
             freed[name] = (sum(s[0] for s in sizes), sum(s[1] for s in sizes))
         return freed
@@ -150,6 +181,10 @@ class TableStore:
         return {name: counts.get(name, 0) for name in names}
 
 
+def new_version() -> str:
+    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def run_concurrently(tasks: dict, workers: int = 8) -> dict:
     """Run independent Spark actions from threads so small jobs share the cluster's cores."""
     from concurrent.futures import ThreadPoolExecutor

@@ -108,3 +108,19 @@ def test_vendor_fetches_build_a_history(spark):
     assert sorted((r.profile_id, r.company_name) for r in profiles.collect()) == [(1, "Old"), (5, "Néw"), (6, "Néw")]
     history = jobs.scd.build_history(P.clean_profiles(profiles), keep=["profile_id"]).orderBy("version").collect()
     assert [(r.version, r.company_name, r.profile_id) for r in history] == [(1, "Old", 1), (2, "Néw", 5)]
+
+
+def test_tables_written_together_are_separate_and_may_be_empty(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    columns = {"fact": ["id", "year"], "rejected": ["id", "reason"], "unused": ["id"]}
+    rows = spark.createDataFrame(
+        [("fact", 1, 2023, None), ("fact", 2, 2024, None), ("rejected", 3, None, "late")], "table_name string, id long, year int, reason string")
+    store.commit(store.write_together(rows, columns, ["year"]))
+    again = TableStore(spark, str(tmp_path))
+    assert sorted(map(tuple, again.read("fact").collect())) == [(1, 2023), (2, 2024)]
+    assert [tuple(r) for r in again.read("rejected").collect()] == [(3, "late")]
+    assert again.read("unused").columns == ["id"] and again.read("unused").count() == 0
+    # Replacing one table leaves the others that were written with it.
+    store.publish("fact", store.read("fact").filter("year = 2024"), ["year"])
+    store.remove_superseded()
+    assert store.read("fact").count() == 1 and store.read("rejected").count() == 1
