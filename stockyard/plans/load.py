@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,28 +201,40 @@ def compact_facts(store: TableStore, facts: DataFrame) -> DataFrame:
     return store.publish("fact", MT.clustered(facts, files), partition_by=["year"])
 
 
+def _replace_years(store: TableStore, years: list[int | None], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the stored facts of some years; files of the other years are neither read nor written."""
+    chosen = F.col("year").isin([y for y in years if y is not None])
+    if None in years:
+        chosen = F.coalesce(chosen, F.lit(True))
+    return store.replace_partitions("fact", change(store.read("fact").filter(chosen)), "year", years)
+
+
 def apply_retention(store: TableStore, facts: DataFrame, as_of: dt.date, retain_years: int = 5) -> tuple[DataFrame, int]:
-    """Rewrite facts without expired rows; returns (kept facts, deleted count).
+    """Drop expired rows from the stored facts; returns (kept facts, deleted count).
 
-    The count is also stored, as ``retention_report``. Without expired rows nothing is rewritten.
+    The count is also stored, as ``retention_report``. Years that expire whole leave the table
+    without being read, and only the year of the cutoff is rewritten. Without expired rows nothing is.
     """
     preview = MT.retention_preview(facts, as_of, retain_years)
     report = store.publish("retention_report", preview.withColumnRenamed("rows_to_delete", "deleted_rows"))
-    deleted = report.first()["deleted_rows"]
+    cutoff, deleted = report.select("cutoff_date", "deleted_rows").first()
     if deleted:
-        facts = store.publish("fact", MT.retained(facts, as_of, retain_years), partition_by=["year"])
+        years = [r.year for r in facts.filter(F.col("year") <= cutoff.year).select("year").distinct().collect()]
+        facts = _replace_years(store, years, lambda rows: MT.retained(rows, as_of, retain_years))
     return facts, deleted
 
 
 def remove_duplicates(store: TableStore, facts: DataFrame, dry_run: bool = False) -> tuple[DataFrame, int]:
     """Facts with one row per stock-day, and how many others there are; that count is also stored.
 
-    The fact table is rewritten only if there are any and this is not a dry run.
+    Only years that hold such rows are rewritten, and none in a dry run.
     """
-    surplus = facts.groupBy("symbol", "trade_date").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("removed_rows"))
-    removed = store.publish("dedup_report", surplus).first()[0]
+    copies = facts.groupBy("year", "symbol", "trade_date").count().filter("count > 1")
+    surplus = {r.year: r.surplus for r in copies.groupBy("year").agg(F.sum(F.col("count") - 1).alias("surplus")).collect()}
+    removed = sum(surplus.values())
+    store.publish("dedup_report", store.spark.createDataFrame([(removed,)], "removed_rows long"))
     if removed and not dry_run:
-        return store.publish("fact", MT.keep_earliest(facts), partition_by=["year"]), removed
+        return _replace_years(store, list(surplus), MT.keep_earliest), removed
     return (MT.keep_earliest(facts) if removed else facts), removed
 
 

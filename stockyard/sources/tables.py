@@ -4,7 +4,8 @@ Parquet files cannot be updated in place, so every write produces a new version
 folder. Versions become current only after they are written and validated, by one entry
 in the warehouse's log, so a failed write leaves the previous tables readable and tables
 published together appear together. Rows can also be appended: the table then consists of the folders
-of several versions until it is next written as a whole. Several tables can be written in one pass;
+of several versions until it is next written as a whole. Likewise single partitions can be replaced:
+the others stay the files that they were. Several tables can be written in one pass;
 their versions then lie side by side in a shared folder. One writer per warehouse is assumed.
 """
 
@@ -24,6 +25,10 @@ from pyspark.sql.types import StructType
 
 #: One row per table that an entry makes current; a NULL version drops the table.
 LOG_SCHEMA = "table_name string, version string, table_schema string, published_ns long"
+#: Between a version and the one partition of it that is meant.
+PARTITION_MARK = "//"
+#: How Spark names the folder of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -59,18 +64,34 @@ class TableStore:
             self._current = self._published()
         return name in self._current
 
+    def _folders(self, name: str) -> dict[str, list[str]]:
+        """Version folders that hold the table's rows, each with its current partitions, or none if all are current."""
+        folders = defaultdict(list)
+        for entry in self._current[name][0].split(","):
+            version, _, partition = entry.partition(PARTITION_MARK)
+            folders[version] += [partition] if partition else []
+        return folders
+
+    def _path(self, name: str, version: str) -> str:
+        return f"{self.root}/{version}" if "/" in version else f"{self.root}/{name}/{version}"
+
     def locations(self, name: str) -> list[str]:
-        """Folders of the table's current version; several if rows were appended."""
+        """Folders of the table's current rows; several if rows were appended or partitions replaced."""
         if not self.exists(name):
             return []
-        return [f"{self.root}/{v}" if "/" in v else f"{self.root}/{name}/{v}" for v in self._current[name][0].split(",")]
+        found = [(self._path(name, version), partitions) for version, partitions in self._folders(name).items()]
+        return [location for path, partitions in found for location in ([f"{path}/{p}" for p in partitions] or [path])]
 
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         # The stored schema also reads a table without rows, which may have no files.
         schema = StructType.fromJson(json.loads(self._current[name][1]))
-        parts = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in self.locations(name)]
+        parts = []
+        for version, partitions in self._folders(name).items():
+            path = self._path(name, version)
+            reader = self.spark.read.schema(schema).option("basePath", path)
+            parts.append(reader.parquet(*([f"{path}/{p}" for p in partitions] or [path])).select(schema.names))
         return reduce(DataFrame.unionByName, parts)
 
     def write_version(
@@ -120,6 +141,29 @@ class TableStore:
         version, schema = self.write_version(name, df, partition_by)
         return (f"{self._current[name][0]},{version}" if self.exists(name) else version), schema
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: list) -> DataFrame:
+        """Make ``df`` the table's rows in the partitions whose ``column`` is one of ``values``; the others keep their files.
+
+        The table must be partitioned by ``column`` alone. Partitions without rows in ``df`` go.
+        """
+        if not self.exists(name):
+            raise FileNotFoundError(f"table {name} has no published version under {self.root}")
+        replaced = {f"{column}={NULL_PARTITION if v is None else v}" for v in values}
+        kept = []
+        for version, partitions in self._folders(name).items():
+            found = partitions or self._partitions(self._path(name, version))
+            left = [p for p in found if p not in replaced]
+            kept += [version] if not partitions and left == found else [f"{version}{PARTITION_MARK}{p}" for p in left]
+        schema = StructType.fromJson(json.loads(self._current[name][1]))
+        version, _ = self.write_version(name, df.select(schema.names), [column])
+        self.commit({name: (",".join([*kept, version]), self._current[name][1])})
+        return self.read(name)
+
+    def _partitions(self, path: str) -> list[str]:
+        """Names of the partition folders in a version folder."""
+        listed = self._file_system(path).listStatus(self.spark._jvm.org.apache.hadoop.fs.Path(path))
+        return sorted(f.getPath().getName() for f in listed if f.isDirectory() and "=" in f.getPath().getName())
+
     def read_version(self, version: tuple[str, str]) -> DataFrame:
         """Rows of a version that ``write_together`` wrote, current or not."""
         schema = StructType.fromJson(json.loads(version[1]))
@@ -161,13 +205,18 @@ class TableStore:
         Versions written by other runs stay: a reader may still use them.
         """
         freed = {}
-        for name, paths in self._written.items():
-            current = self.locations(name)
-            old = [path for path in paths if path not in current]
+        for name, paths in list(self._written.items()):
+            current, old = self.locations(name), []
+            for path in paths:
+                if any(location.startswith(f"{path}/") for location in current):
+                    # Only some of its partitions were replaced.
+                    old += [f"{path}/{p}" for p in self._partitions(path) if f"{path}/{p}" not in current]
+                elif path not in current:
+                    old.append(path)
             sizes = [data_files(self.spark, path).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first() for path in old]
             for path in old:
                 self._file_system(path).delete(self.spark._jvm.org.apache.hadoop.fs.Path(path), True)
-                paths.remove(path)
+            self._written[name] = [path for path in paths if path not in old]
             freed[name] = (sum(s[0] for s in sizes), sum(s[1] for s in sizes))
         return freed
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockyard import jobs, schemas
 from stockyard.operators import prepare as P
+from stockyard.plans import load as L
 from stockyard.plans import maintenance as M
 from stockyard.plans.warehouse import Warehouse
 from stockyard.sources.tables import TableStore, data_files
@@ -124,3 +125,44 @@ def test_tables_written_together_are_separate_and_may_be_empty(spark, tmp_path):
     store.publish("fact", store.read("fact").filter("year = 2024"), ["year"])
     store.remove_superseded()
     assert store.read("fact").count() == 1 and store.read("rejected").count() == 1
+
+
+def stored_files(spark, store, name="fact"):
+    return {r.path for r in data_files(spark, *store.locations(name)).collect()}
+
+
+def test_replaced_partitions_leave_the_files_of_others(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [(1, 2022), (2, 2023), (3, 2024), (4, None)]
+    store.publish("t", spark.createDataFrame(rows, "id long, year int"), ["year"])
+    store.commit({"t": store.append_version("t", spark.createDataFrame([(5, 2023), (6, 2024)], "id long, year int"), ["year"])})
+    before = stored_files(spark, store, "t")
+    new = spark.createDataFrame([(7, 2023)], "id long, year int")
+    assert sorted(r.id for r in store.replace_partitions("t", new, "year", [2023, None]).collect()) == [1, 3, 6, 7]
+    assert {f for f in before if "year=2022" in f or "year=2024" in f} < stored_files(spark, store, "t")
+    # Another run reads the same rows, and may replace and append again.
+    again = TableStore(spark, str(tmp_path))
+    assert sorted(map(tuple, again.read("t").collect())) == [(1, 2022), (3, 2024), (6, 2024), (7, 2023)]
+    again.replace_partitions("t", new.limit(0), "year", [2022, 2023])
+    again.commit({"t": again.append_version("t", new, ["year"])})
+    assert sorted(map(tuple, again.read("t").collect())) == [(3, 2024), (6, 2024), (7, 2023)]
+    # The first run removes only files that it wrote and that no table needs.
+    store.tables()
+    assert store.remove_superseded()["t"][0] == 5
+    assert sorted(r.id for r in TableStore(spark, str(tmp_path)).read("t").collect()) == [3, 6, 7]
+
+
+def test_retention_and_dedup_rewrite_only_years_that_lose_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    days = [dt.date(year, month, 1) for year in range(2018, 2024) for month in (1, 6, 12)]
+    rows = [(i, "AA", day, day.year) for i, day in enumerate(days)] + [(99, "AA", dt.date(2022, 6, 1), 2022)]
+    facts = store.publish("fact", spark.createDataFrame(rows, "record_id long, symbol string, trade_date date, year int"), ["year"])
+    whole = stored_files(spark, store)
+    facts, deleted = L.apply_retention(store, facts, dt.date(2025, 6, 1))
+    assert deleted == 8 and facts.agg(F.min("trade_date")).first()[0] == dt.date(2020, 12, 1)
+    assert {f for f in whole if int(f.split("year=")[1][:4]) > 2020} == whole & stored_files(spark, store)
+    kept = stored_files(spark, store)
+    facts, removed = L.remove_duplicates(store, facts)
+    assert removed == 1 and sorted(r.record_id for r in facts.collect()) == list(range(8, 18))
+    assert {f for f in kept if "year=2022" not in f} == kept & stored_files(spark, store)
+    assert L.remove_duplicates(store, facts)[1] == 0 and L.apply_retention(store, facts, dt.date(2025, 6, 1))[1] == 0
