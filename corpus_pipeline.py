@@ -27,8 +27,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose expected toxicity grade is too high."""
-    graded = with_toxicity(docs, table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return graded.filter(F.col("expected_grade") < TOXIC_GRADE).select(docs.columns)
+    # Whole rows travel in one column, so that a document column may have any name.
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    graded = with_toxicity(rows, table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return graded.filter(F.col("expected_grade") < TOXIC_GRADE).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
