@@ -17,8 +17,9 @@ def contiguous_shards(rows: DataFrame, order: str, size: Column, shards: int) ->
     than one row at each end. ``slot`` numbers a shard's rows from 0 without gaps.
 
     Rows with a null in ``order`` come first; equal values may fall in either order but
-    each row gets its own slot. An empty table gives an empty result. ``rows`` should hold
-    only the columns that the caller needs, since all are sorted; its column names may not
+    each row gets its own slot. An empty table gives an empty result; rows that all have size
+    0 go to shard 0. ``rows`` should hold only the columns that the caller needs, since all
+    are sorted; its own columns of the three new names are replaced, and no column name may
     begin with an underscore.
     """
     ranges = rows.withColumn("size", size.cast("long")).repartitionByRange(order).withColumn("_range", F.spark_partition_id())
@@ -40,9 +41,9 @@ def contiguous_shards(rows: DataFrame, order: str, size: Column, shards: int) ->
         .withColumn("_rows_inside", F.coalesce(F.count("*").over(inside), F.lit(0)))
         .join(starts, "_range")
         .withColumn("_middle", F.col("_bytes_before") + F.col("_bytes_inside") + F.col("size") / 2)
-        .withColumn("shard", F.least(F.floor(F.col("_middle") * shards / F.col("_total")), F.lit(shards - 1)).cast("int"))
+        .withColumn("shard", F.least(F.floor(F.col("_middle") * shards / F.greatest("_total", F.lit(1))), F.lit(shards - 1)).cast("int"))
         .withColumn("_row", F.col("_rows_before") + F.col("_rows_inside"))
     )
     firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
-    kept = [c for c in ranges.columns if c != "_range"]
+    kept = [c for c in ranges.columns if c not in ("_range", "shard", "slot")]
     return placed.join(F.broadcast(firsts), "shard").select(*kept, "shard", (F.col("_row") - F.col("_first")).alias("slot"))

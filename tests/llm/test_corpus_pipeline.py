@@ -3,7 +3,7 @@
 import os
 import random
 
-from corpus_pipeline import drop_benchmark_leaks, keep_one_near_copy, run
+from corpus_pipeline import drop_benchmark_leaks, keep_harmless, keep_one_near_copy, run
 from stockyard.llm.packing import byte_tokenizer, training_sequences
 
 COLUMNS = "doc_id long, text string, source string"
@@ -20,6 +20,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(found, key=str) == sorted([(None, a), (None, b), (3, c), (3, d), (7, e)], key=str)
 
 
+def test_grading_leaves_other_columns_alone(spark, scratch_dir):
+    rows = [(1, "calm words", 0.9, None), (None, None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected_grade double, row string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = keep_harmless(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_only_leaked_rows_go(spark, scratch_dir):
     a, b = map(made_up, "ab")
     spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")

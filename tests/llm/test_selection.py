@@ -173,6 +173,14 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert contiguous_shards(table.limit(0), "doc_id", F.col("n"), 8).count() == 0
 
 
+def test_shards_of_odd_tables(spark):
+    named = spark.createDataFrame([(1, 7, 9, 9), (2, 7, 9, 9)], "doc_id long, size long, shard int, slot int")
+    found = contiguous_shards(named, "doc_id", F.lit(1), 2)
+    assert found.columns == ["doc_id", "size", "shard", "slot"]
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 0), (2, 1, 1, 0)]
+    assert sorted((r.shard, r.slot) for r in contiguous_shards(named, "doc_id", F.lit(0), 2).collect()) == [(0, 0), (0, 1)]
+
+
 def test_least_squares_matches_an_exact_solution():
     a = np.array([[2.0, 1, 0, 1], [0, 1, 3, 0], [1, 0, 0, 2]])
     x = np.array([1.0, 0, 2, 3])
