@@ -21,24 +21,10 @@ STORED_TABLES = [
 ]
 
 
-def refresh_statistics(store: TableStore, name: str) -> DataFrame:
-    """Row count and column ranges of the current version, stored beside it as a small table."""
-    df = store.read(name)
-    numeric = [c for c, t in df.dtypes if t.startswith(("decimal", "bigint", "int", "date", "double"))]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.min(c).cast("string").alias(f"{c}__min") for c in numeric],
-        *[F.max(c).cast("string").alias(f"{c}__max") for c in numeric],
-    )
-    return store.publish(f"{name}_stats", stats)
-
-
 def optimize_facts(store: TableStore) -> DataFrame:
-    """Compact and cluster the fact table, then refresh its statistics; rows are unchanged."""
-    facts = store.read("fact")
-    out = L.compact_facts(store, facts)
-    refresh_statistics(store, "fact")
-    return out
+    """Compact and cluster the fact table, then gather its statistics for Spark's planner; rows are unchanged."""
+    L.compact_facts(store, store.read("fact"))
+    return store.analyze("fact", ["year"])
 
 
 def storage_report(store: TableStore, tables: list[str] = STORED_TABLES) -> DataFrame:

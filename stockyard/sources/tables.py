@@ -11,6 +11,7 @@ their versions then lie side by side in a shared folder. One writer per warehous
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import time
@@ -36,6 +37,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_published"
+        self._database = f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         # Version and schema of the tables looked up or committed so far.
         self._current: dict[str, tuple[str, str]] = {}
         # Version folders that this store wrote itself and may remove once superseded.
@@ -87,6 +89,8 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         # The stored schema also reads a table without rows, which may have no files.
         schema = StructType.fromJson(json.loads(self._current[name][1]))
+        if self._is_analyzed(name):
+            return self.spark.table(self._catalog_name(name, self._current[name][0])).select(schema.names)
         parts = []
         for version, partitions in self._folders(name).items():
             path = self._path(name, version)
@@ -216,10 +220,44 @@ class TableStore:
             sizes = [data_files(self.spark, path).agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first() for path in old]
             for path in old:
                 self._file_system(path).delete(self.spark._jvm.org.apache.hadoop.fs.Path(path), True)
+                if path in paths and "=" not in path.rsplit("/", 1)[1]:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name, path.rsplit('/', 1)[1])}")
             self._written[name] = [path for path in paths if path not in old]
             freed[name] = (sum(s[0] for s in sizes), sum(s[1] for s in sizes))
         return freed
 
+    def _catalog_name(self, name: str, version: str) -> str:
+        """Name of a version in Spark's catalog; the database stands for this warehouse's folder alone."""
+        return f"{self._database}.{name}_{version.replace('-', '_')}"
+
+    def _is_analyzed(self, name: str) -> bool:
+        version = self._current[name][0]
+        return not set(version) & set(",/") and self.spark.catalog.tableExists(self._catalog_name(name, version))
+
+    def _quoted(self, path: str) -> str:
+        """An absolute path as a SQL string."""
+        full = self._file_system(path).makeQualified(self.spark._jvm.org.apache.hadoop.fs.Path(path)).toString()
+        return "'" + full.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def analyze(self, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Gather row counts and column statistics of a table for Spark's planner, and read the table with them.
+
+        The current version is entered in Spark's catalog, where its statistics are kept; later
+        reads of this version use them, in any session that shares the catalog. The table must have been
+        published as a whole, with the same ``partition_by``. Its next version starts without statistics.
+        """
+        if not self._is_analyzed(name):
+            (path,), version = self.locations(name), self._current[name][0]
+            schema = StructType.fromJson(json.loads(self._current[name][1]))
+            table, columns = self._catalog_name(name, version), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {self._quoted(f'{self.root}/_catalog')}")
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION {self._quoted(path)}")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+        return self.read(name)
+
     def row_counts(self, names: list[str]) -> dict[str, int]:
         """Rows of each current table, counted in one job."""
         parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]

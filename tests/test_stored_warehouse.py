@@ -166,3 +166,26 @@ def test_retention_and_dedup_rewrite_only_years_that_lose_rows(spark, tmp_path):
     assert removed == 1 and sorted(r.record_id for r in facts.collect()) == list(range(8, 18))
     assert {f for f in kept if "year=2022" not in f} == kept & stored_files(spark, store)
     assert L.remove_duplicates(store, facts)[1] == 0 and L.apply_retention(store, facts, dt.date(2025, 6, 1))[1] == 0
+
+
+def test_planner_knows_the_rows_of_analyzed_tables(spark, tmp_path, capsys):
+    stores = [TableStore(spark, str(tmp_path / name)) for name in ("it's one", "two")]
+    for n, store in enumerate(stores):
+        rows = spark.range(10 + n).selectExpr("id", "cast(id / 10 as decimal(12,4)) close", "cast(2020 + id % 3 as int) year")
+        store.publish("fact", rows, ["year"])
+        store.analyze("fact", ["year"])
+    spark.conf.set("spark.sql.cbo.planStats.enabled", True)
+    try:
+        for n, store in enumerate(stores):
+            facts = TableStore(spark, store.root).read("fact")
+            facts.explain("cost")
+            assert f"rowCount={10 + n}" in capsys.readouterr().out
+            assert facts.columns == ["id", "close", "year"] and sorted(r.id for r in facts.collect()) == list(range(10 + n))
+            assert facts.filter("year = 2021").count() == len(range(1, 10 + n, 3))
+    finally:
+        spark.conf.unset("spark.sql.cbo.planStats.enabled")
+    # A later version, whole or in part, is read as it is.
+    store = stores[0]
+    assert store.replace_partitions("fact", store.read("fact").limit(0), "year", [2020]).count() == 6
+    store.publish("fact", store.read("fact").limit(2), ["year"])
+    assert store.remove_superseded()["fact"][0] > 0 and store.read("fact").count() == 2
