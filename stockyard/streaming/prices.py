@@ -65,7 +65,10 @@ def _process(spark: SparkSession, history: DataFrame, warehouse_dir: str):
         # Every row beyond the first of its record_id, in any batch, is a replay.
         new = batch.select("record_id").distinct()
         if store.exists("streamed_records"):
-            new = new.join(store.read("streamed_records"), "record_id", "left_anti")
+            # Ids mostly rise from delivery to delivery, so the range lets the scan skip files of earlier batches.
+            first, last = new.agg(F.min("record_id"), F.max("record_id")).first()
+            seen = store.read("streamed_records").filter(F.col("record_id").between(F.lit(first), F.lit(last)))
+            new = new.join(seen, "record_id", "left_anti")
         new = cut_lineage(new)
         versions["streamed_records"] = store.append_version("streamed_records", new)
         rows = batch.count()
