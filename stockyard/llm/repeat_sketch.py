@@ -1,10 +1,14 @@
 """A count-min sketch that tells which hashes may occur more than once in a corpus.
 
-Counters stop at two. Every partition sketches its own hashes; partial sketches are added
-up block by block; the cells that reach two are broadcast. Their size is fixed by ``log2_cells``, whatever the corpus
-holds. Counts are never underestimated: a hash that occurs twice is always reported.
-Others are reported by chance when their cells are shared, which costs the caller work
-but never changes its result.
+The sketch has one row of so many cells that few hashes share one, even in a corpus of
+many gigabytes. Nearly all cells are empty, so partitions pass on only the cells they
+filled, as sorted lists. Counts stop at two. The cells that reach two are then marked in
+a table of bits, two for each, which is broadcast. Text found once leaves no mark, so the
+table fills with what repeats and not with the size of the corpus.
+
+Counts are never underestimated: a hash that occurs twice is always reported. Others are
+reported by chance when their marks are shared, which costs the caller work but never
+changes its result.
 """
 
 from __future__ import annotations
@@ -17,98 +21,102 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-ROWS = 2
-BLOCK_CELLS = 1 << 17
+#: Leading bits of a hash that name its cell, and leading bits of a cell that name its section.
+CELL_BITS, SECTION_BITS = 36, 9
 #: Hashes that a task gathers before it passes on a partial sketch.
-FLUSH = 8_000_000
+FLUSH = 2_000_000
 
 
 class RepeatSketch:
     """Answers ``maybe_repeated`` inside tasks; unpacked once in each."""
 
-    def __init__(self, blocks: Broadcast, log2_cells: int):
-        self.blocks, self.log2_cells, self.bits = blocks, log2_cells, None
+    def __init__(self, sections: Broadcast, log2_cells: int):
+        self.sections, self.log2_cells, self.bits = sections, log2_cells, None
 
     def __getstate__(self):
-        return {"blocks": self.blocks, "log2_cells": self.log2_cells, "bits": None}
+        return {"sections": self.sections, "log2_cells": self.log2_cells, "bits": None}
 
     def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
         if self.bits is None:
-            self.bits = np.zeros((ROWS << self.log2_cells) // 8, np.uint8)
-            for block, packed in self.blocks.value.items():
-                flags = np.zeros(BLOCK_CELLS, bool)
-                flags[_unpack(packed)] = True
-                start = block * BLOCK_CELLS // 8
-                self.bits[start : start + BLOCK_CELLS // 8] = np.packbits(flags, bitorder="little")
+            size = 1 << self.log2_cells - SECTION_BITS - 3
+            self.bits = np.zeros(size << SECTION_BITS, np.uint8)
+            for section, packed in self.sections.value.items():
+                self.bits[section * size : (section + 1) * size] = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
         found = np.ones(len(hashes), bool)
-        for row in range(ROWS):
-            cells = _cells(hashes, row, self.log2_cells)
-            found &= (self.bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+        for marks in _marks(_cells(hashes), self.log2_cells):
+            found &= (self.bits[marks >> 3] >> (marks & 7).astype(np.uint8) & 1).astype(bool)
         return found
 
 
 def sketch_repeats(
     df: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], log2_cells: int
 ) -> RepeatSketch:
-    """Sketches the arrays of 64-bit hashes that ``hashes`` draws from the rows of ``df``."""
+    """Sketches the arrays of 64-bit hashes that ``hashes`` draws from the rows of ``df``.
 
-    def partial(batches):
+    The broadcast table has 2 to the power of ``log2_cells`` bits.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
         for found in hashes(batches):
-            gathered.append(found)
+            gathered.append(_cells(found))
             n += len(found)
             if n >= FLUSH:
-                yield from _blocks(np.concatenate(gathered), log2_cells)
+                yield _counted(np.concatenate(gathered))
                 gathered, n = [], 0
         if n:
-            yield from _blocks(np.concatenate(gathered), log2_cells)
-
-    def merged(batches):
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, *found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                seen = counts.setdefault(block, np.zeros(BLOCK_CELLS, np.uint8))
-                for cells in found:
-                    seen[_unpack(cells)] += 1
-                np.minimum(seen, 2, out=seen)
-        kept = {k: _pack(np.flatnonzero(seen == 2)) for k, seen in counts.items() if seen.max() == 2}
-        yield pa.RecordBatch.from_pydict({"block": pa.array(list(kept), pa.int32()), "again": pa.array(list(kept.values()), pa.binary())})
-
-    parts = df.mapInArrow(partial, "block int, once binary, again binary")
-    blocks = parts.repartition("block").mapInArrow(merged, "block int, again binary").collect()
-    return RepeatSketch(df.sparkSession.sparkContext.broadcast({r.block: bytes(r.again) for r in blocks}), log2_cells)
-
-
-def _cells(hashes: np.ndarray, row: int, log2_cells: int) -> np.ndarray:
-    """Cell of each hash in one row of the sketch; rows lie one after another."""
-    shift = np.uint64(64 - log2_cells)
-    picked = hashes >> shift if row == 0 else hashes * np.uint64(0xD6E8FEB86659FD93) >> shift
-    return picked.astype(np.int64) + (row << log2_cells)
-
-
-def _blocks(hashes: np.ndarray, log2_cells: int) -> Iterator[pa.RecordBatch]:
-    for row in range(ROWS):
-        cells = np.sort(_cells(hashes, row, log2_cells))
-        same = cells[1:] == cells[:-1]
-        once, again = cells[np.concatenate([[True], ~same])], np.unique(cells[1:][same])
-        numbers = np.unique(once // BLOCK_CELLS)
-        cuts = [(np.searchsorted(x, numbers * BLOCK_CELLS), np.searchsorted(x, (numbers + 1) * BLOCK_CELLS)) for x in (once, again)]
-        columns = [
-            pa.array([_pack(x[a:b] % BLOCK_CELLS) for a, b in zip(*cut, strict=True)], pa.binary())
-            for x, cut in zip((once, again), cuts, strict=True)
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *columns], ["block", "once", "again"])
+            yield _counted(np.concatenate(gathered))
+
+    def merged(section: pa.Table) -> pa.Table:
+        number = section["section"][0].as_py()
+        once, again = (np.concatenate([_unpack(x) for x in section[name].to_pylist()]) for name in ("once", "again"))
+        once.sort()
+        repeated = np.concatenate([once[1:][once[1:] == once[:-1]], again]) + (number << CELL_BITS - SECTION_BITS)
+        flags = np.zeros(1 << log2_cells - SECTION_BITS, bool)
+        for marks in _marks(repeated, log2_cells):
+            flags[marks % len(flags)] = True
+        packed = zstandard.ZstdCompressor(level=1).compress(np.packbits(flags, bitorder="little").tobytes())
+        return pa.table({"section": pa.array([number], pa.int32()), "bits": pa.array([packed], pa.binary())})
+
+    parts = df.mapInArrow(partial, "section int, once binary, again binary")
+    sections = parts.groupBy("section").applyInArrow(merged, "section int, bits binary").collect()
+    return RepeatSketch(df.sparkSession.sparkContext.broadcast({r.section: bytes(r.bits) for r in sections}), log2_cells)
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _marks(cells: np.ndarray, log2_cells: int) -> Iterator[np.ndarray]:
+    """The two bits that stand for each cell; both lie in the part of the table that belongs to its section."""
+    width = log2_cells - SECTION_BITS
+    sections = cells >> CELL_BITS - SECTION_BITS << width
+    for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):
+        yield sections + (cells.astype(np.uint64) * np.uint64(factor) >> np.uint64(64 - width)).astype(np.int64)
+
+
+def _counted(cells: np.ndarray) -> pa.RecordBatch:
+    """For each section the cells found, and those found more than once."""
+    cells.sort()
+    same = cells[1:] == cells[:-1]
+    once, again = cells[np.concatenate([[True], ~same])], np.unique(cells[1:][same])
+    width = CELL_BITS - SECTION_BITS
+    numbers = np.unique(once >> width)
+    packed = []
+    for found in (once, again):
+        begins, ends = np.searchsorted(found, numbers << width), np.searchsorted(found, numbers + 1 << width)
+        packed.append(pa.array([_pack(found[a:b] - (n << width)) for n, a, b in zip(numbers, begins, ends, strict=True)], pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *packed], ["section", "once", "again"])
 
 
 def _pack(cells: np.ndarray) -> bytes:
-    """Ascending cells as gaps of one byte each; a byte of 255 only widens the next gap."""
-    gaps = np.diff(cells, prepend=0)
-    ends = np.cumsum(gaps // 255 + 1)
-    coded = np.full(int(ends[-1]) if len(ends) else 0, 255, np.uint8)
-    coded[ends - 1] = gaps % 255
-    return zstandard.ZstdCompressor(level=1).compress(coded.tobytes())
+    """Ascending cells as gaps, all lowest bytes first, then the next ones, so that the zeros lie together."""
+    gaps = np.diff(cells, prepend=0).astype("<u4")
+    return zstandard.ZstdCompressor(level=1).compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes()) if len(gaps) else b""
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    coded = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.cumsum(coded, dtype=np.int64)[coded != 255]
+    if not packed:
+        return np.empty(0, np.int64)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)

@@ -27,7 +27,7 @@ from stockyard.llm.text_arrays import BYTE_CODES, binary_array, joined, text_byt
 #: Bytes of the strings whose smallest hash anchors a window.
 ANCHOR = 16
 #: Bytes of corpus text per partition of the index.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Pieces that an index takes in at a time.
 BATCH_PIECES = 50_000
 NO_ID = -(1 << 63)
@@ -150,8 +150,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, log2_cells: int = 29)
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, the other bytes. Texts are compared as UTF-8, so a cut may fall inside a
     character. A byte goes if any ``size`` bytes over it also start in a document with a
-    smaller id; strings are those of the input. ``log2_cells`` sets the size of the sketch
-    that spares text found only once; it never changes the result.
+    smaller id; strings are those of the input. ``log2_cells`` sets the size of the table
+    of bits that spares text found only once; it never changes the result.
 
     ``size`` is at least 48. A null text is empty. A null id counts as smaller than all
     others. Rows that repeat an id are never earlier than one another.

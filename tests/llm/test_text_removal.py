@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stockyard.llm.line_dedup import remove_repeated_lines, repeated_prefixes
+from stockyard.llm.repeat_sketch import sketch_repeats
 from stockyard.llm.suffix_index import SuffixIndex, remove_repeated_bytes
 from stockyard.llm.window_dedup import remove_repeated_passages
 
@@ -46,6 +47,21 @@ def test_result_does_not_depend_on_the_sketch(docs):
     assert sorted(small.collect()) == sorted(large.collect())
 
 
+def test_hashes_found_once_do_not_fill_the_sketch(spark):
+    """Far more different hashes than the sketch has bits; only those that occur twice are passed on."""
+    def drawn(number, n):
+        return np.random.default_rng(number).integers(0, 1 << 64, n, dtype=np.uint64)
+
+    def hashes(batches):
+        for batch in batches:
+            for number in batch.column("id").to_pylist():
+                yield np.concatenate([drawn(number, 100_000), drawn(99, 500)])
+
+    sketch = sketch_repeats(spark.range(10, numPartitions=3), hashes, 17)
+    assert sketch.maybe_repeated(drawn(99, 500)).all()
+    assert sketch.maybe_repeated(np.concatenate([drawn(n, 100_000) for n in range(10)])).mean() < 0.01
+
+
 def test_suffix_index_finds_repeats_over_many_batches():
     draw = np.random.default_rng(3)
     texts = [bytes(draw.integers(97, 99, 40, dtype=np.uint8)) for _ in range(120)]
