@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
-from stockyard.llm.neighbours import nearest_vectors
+from stockyard.llm.neighbours import Nearest, nearest_vectors
 from stockyard.llm.simhash import GolayCode, fingerprint, fingerprint_links, near_copies
 
 
@@ -87,6 +87,18 @@ def test_few_vectors_are_compared_exactly(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_of_many_batches_are_those_of_all_vectors():
+    draw = np.random.default_rng(6)
+    vectors, targets = draw.normal(size=(3000, 8)).round(1), draw.normal(size=(40, 8)).round(1)
+    nearest = Nearest(targets, 5)
+    for rows in [*np.array_split(draw.permutation(3000), 60), np.arange(100)]:
+        nearest.compare(np.arange(40), rows, 7 * rows, vectors[rows])
+    target, scores, ids, _ = nearest.best()
+    for t in range(40):
+        wanted = sorted((float(np.sqrt(sum((a - b) ** 2 for a, b in zip(targets[t], v, strict=True)))), 7 * i) for i, v in enumerate(vectors))[:5]
+        assert list(zip(scores[target == t], ids[target == t], strict=True)) == wanted
+
+
 def test_recall_on_many_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(10, 32))
