@@ -10,6 +10,7 @@ like the others: nothing is dropped for lateness.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ from stockyard.sources.tables import TableStore
 
 # Bits of a streamed row's key that hold its position inside its file.
 ROW_BITS = 40
+# Micro-batches that take in all files found at the start, unless a number of files is given.
+BACKLOG_BATCHES = 8
 
 
 REPORT_COLUMNS = ["input_rows", "loaded_rows", "rejected_rows", "unpriced_rows", "replayed_rows"]
@@ -79,19 +82,33 @@ def _process(spark: SparkSession, history: DataFrame, warehouse_dir: str):
     return run
 
 
+def _files_per_batch(spark: SparkSession, landing_dir: str) -> int:
+    """Files to take at a time, so that a backlog of any size costs few micro-batches."""
+    try:
+        files = len(spark.read.schema(schemas.PRICE_FEED).parquet(landing_dir).inputFiles())
+    except AnalysisException as exc:  # nothing has landed yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = 0
+    return max(1, -(-files // BACKLOG_BATCHES))
+
+
 def start_price_ingest(
     spark: SparkSession,
     landing_dir: str,
     history: DataFrame,
     warehouse_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once the landed files are drained."""
+    """Start the ingest stream; with ``available_now`` it stops once the landed files are drained.
+
+    Every micro-batch has a fixed cost, so by default it takes a share of the landed files, one at least.
+    """
     source = (
         spark.readStream.schema(schemas.PRICE_FEED)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or _files_per_batch(spark, landing_dir))
         .parquet(landing_dir)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     )

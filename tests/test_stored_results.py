@@ -60,3 +60,12 @@ def test_reports_count_streamed_facts_once(spark, tmp_path):
 def test_summaries_fill_a_new_warehouse(spark, tmp_path):
     found = jobs.mv_market_cap_tier_quarterly(spark, data(SMALL), str(tmp_path)).count()
     assert found == TableStore(spark, str(tmp_path)).read("mv_market_cap_tier_quarterly").count() > 0
+
+
+def test_backlog_of_many_files_is_drained_in_few_batches(spark, tmp_path):
+    landing, feed = str(tmp_path / "landing"), spark.read.parquet(f"{data(SMALL)}/price_feed.parquet")
+    feed.repartition(20).write.parquet(landing)
+    report = jobs.price_feed_stream_ingest_report(spark, data(SMALL), landing, str(tmp_path / "warehouse")).collect()
+    assert 1 < len(report) <= 8
+    assert sum(r.input_rows for r in report) == feed.count()
+    assert sum(r.replayed_rows for r in report) == feed.count() - feed.select("record_id").distinct().count()
