@@ -3,9 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from stockyard import schemas
 from stockyard.operators import prepare as P
+from stockyard.plans.warehouse import Warehouse
 from stockyard.sources.raw import quote_grid_tickers
+from stockyard.sources.tables import TableStore
+from tests.conftest import data
 
 NAN = float("nan")
 
@@ -139,6 +144,21 @@ def test_unpivot_drops_missing_closes(spark):
     assert [(r["symbol"], r["close"]) for r in out] == [("AB", 1.5)]
 
 
+def test_landed_rows_stay_where_they_are_on_their_way_into_the_facts(spark, tmp_path):
+    """Neither the landing key nor the write moves the feed, whatever the planner thinks of its size."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Warehouse(spark, data("sf0.001"), with_keys=True).staged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    rows = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 as year", "'t' as table_name", "spark_partition_id() as part")
+    store = TableStore(spark, str(tmp_path))
+    written = store.read_version(store.write_together(rows, {"t": ["year", "part"]}, ["year"])["t"])
+    assert written.groupBy(F.input_file_name()).agg(F.count_distinct("part").alias("n")).filter("n > 1").count() == 0
+
+
 def test_landing_keys_are_unique_and_stable_over_many_files(spark, tmp_path):
     from stockyard.sources.raw import with_landing_key
 
