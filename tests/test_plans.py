@@ -133,6 +133,16 @@ def test_chart_export_arrays_line_up(spark):
         assert len(r["labels"]) == len(r["data"])
 
 
+def test_long_feeds_are_sorted_in_as_many_parts_as_other_shuffles(spark):
+    rows = spark.range(5000).selectExpr("cast(id as string) as symbol", "current_date() as trade_date", "id as record_id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert L.sorted_by_symbol_and_day(rows).rdd.getNumPartitions() == 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_staged_table_files_are_in_symbol_and_day_order(spark, tmp_path):
     import glob
 
