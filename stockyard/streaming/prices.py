@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stockyard import schemas
 from stockyard.operators import facts as FX
 from stockyard.operators import prepare as P
-from stockyard.session import cut_lineage
 from stockyard.sources.tables import TableStore
 
 # Bits of a streamed row's key that hold its position inside its file.
@@ -36,46 +35,44 @@ def _batches(store: TableStore) -> DataFrame:
     return store.read("price_batches") if store.exists("price_batches") else store.spark.createDataFrame([], BATCH_SCHEMA)
 
 
-def _with_keys(batch: DataFrame, first_file: int) -> tuple[DataFrame, int]:
-    """The batch with a key per row, from the number of its file and its place there; and the next file's number.
+def _with_keys(batch: DataFrame, files: list[str], first_file: int) -> DataFrame:
+    """The batch with a key per row, from the number of its file and its place there.
 
-    A batch names at most ``maxFilesPerTrigger`` files, so the listing is small. Files count
+    A batch names at most ``maxFilesPerTrigger`` files, so their list is small. Files count
     from 1, which keeps the keys above those of facts that were loaded at once.
     """
-    files = sorted(r[0] for r in batch.select("_file").distinct().collect())
     listing = batch.sparkSession.createDataFrame([(f, first_file + i) for i, f in enumerate(files)], "_file string, _ordinal long")
     key = F.shiftleft(F.col("_ordinal"), ROW_BITS) + F.col("_row")
     keyed = batch.join(F.broadcast(listing), "_file", "left").withColumn("landing_key", key)
-    return keyed.drop("_file", "_row", "_ordinal"), first_file + len(files)
+    return keyed.drop("_file", "_row", "_ordinal")
 
 
 def _process(spark: SparkSession, history: DataFrame, warehouse_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, warehouse_dir)
         done = _batches(store)
-        if done.filter(F.col("batch_id") == batch_id).count():
+        repeated, first_file = done.agg(F.count_if(F.col("batch_id") == batch_id), F.coalesce(F.max("next_file"), F.lit(1))).first()
+        if repeated:
             return
-        keyed, next_file = _with_keys(batch, done.agg(F.coalesce(F.max("next_file"), F.lit(1))).first()[0])
-        classified = FX.classify_staged(P.stage_prices(keyed), history).cache()
-        try:
-            versions = {
-                "fact": store.append_version("fact", FX.facts_from_classified(classified), ["year"]),
-                "rejected_prices": store.append_version("rejected_prices", FX.rejected_from_classified(classified)),
-            }
-            loaded, staged = classified.agg(F.count_if(F.col("reason").isNull()), F.count("*")).first()
-        finally:
-            classified.unpersist()
+        # Counts and the range of ids need one column only; whole rows are read once, by the write.
+        found = batch.groupBy("_file").agg(F.count("*").alias("rows"), F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+        files = {r["_file"]: r for r in found.collect()}
+        rows, next_file = sum(r["rows"] for r in files.values()), first_file + len(files)
+        classified = FX.classify_staged(P.stage_prices(_with_keys(batch, sorted(files), first_file)), history)
+        written = store.write_together(FX.routed_rows(classified), {"fact": FX.FACT_COLUMNS, "rejected_prices": FX.REJECTED_COLUMNS}, ["year"])
+        loaded, rejected = (store.read_version(written[name]).count() for name in ("fact", "rejected_prices"))
+        versions = {name: store.appended(name, version) for name, version in written.items()}
         # Every row beyond the first of its record_id, in any batch, is a replay.
         new = batch.select("record_id").distinct()
-        if store.exists("streamed_records"):
+        ids = [i for r in files.values() for i in (r["first"], r["last"]) if i is not None]
+        if ids and store.exists("streamed_records"):
             # Ids mostly rise from delivery to delivery, so the range lets the scan skip files of earlier batches.
-            first, last = new.agg(F.min("record_id"), F.max("record_id")).first()
-            seen = store.read("streamed_records").filter(F.col("record_id").between(F.lit(first), F.lit(last)))
+            seen = store.read("streamed_records").filter(F.col("record_id").between(min(ids), max(ids)))
             new = new.join(seen, "record_id", "left_anti")
-        new = cut_lineage(new)
-        versions["streamed_records"] = store.append_version("streamed_records", new)
-        rows = batch.count()
-        counts = (batch_id, next_file, rows, loaded, staged - loaded, rows - staged, rows - new.count())
+        added = store.write_version("streamed_records", new)
+        versions["streamed_records"] = store.appended("streamed_records", added)
+        replayed = rows - store.read_version(added, "streamed_records").count()
+        counts = (batch_id, next_file, rows, loaded, rejected, rows - loaded - rejected, replayed)
         versions["price_batches"] = store.write_version("price_batches", done.union(spark.createDataFrame([counts], BATCH_SCHEMA)).coalesce(1))
         store.commit(versions)
 

@@ -69,3 +69,16 @@ def test_backlog_of_many_files_is_drained_in_few_batches(spark, tmp_path):
     assert 1 < len(report) <= 8
     assert sum(r.input_rows for r in report) == feed.count()
     assert sum(r.replayed_rows for r in report) == feed.count() - feed.select("record_id").distinct().count()
+
+
+def test_micro_batches_write_facts_and_rejects_in_one_pass(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    spark.read.parquet(f"{data(SMALL)}/price_feed.parquet").repartition(3).write.parquet(landing)
+    facts = jobs.price_feed_stream_ingest(spark, data(SMALL), landing, warehouse)
+    store = TableStore(spark, warehouse)
+    writes = [{path.rsplit("/", 1)[0] for path in store.locations(name)} for name in ("fact", "rejected_prices")]
+    assert writes[0] == writes[1] and len(writes[0]) == 3
+    assert facts.count() == jobs.load_price_facts(spark, data(SMALL)).count()
+    rejected = jobs.rejected_prices(spark, data(SMALL))
+    streamed = store.read("rejected_prices").select(rejected.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, rejected.collect()))
